@@ -286,8 +286,7 @@ def scd6_hybrid(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------ catalog and files
 def scan_catalog_table(spark: SparkSession, folder: str) -> DataFrame:
     """Read dw.customer_dim by its qualified name, exactly as stored."""
-    wh = provision(spark, folder, dimensions=(), declared={})
-    wh.register_files(DIM, f"{folder.rstrip('/')}/customer_dim.parquet")
+    wh = provision(spark, folder, dimensions=("customer_dim",), declared={}, writable=False)
     return wh.read(DIM)
 
 

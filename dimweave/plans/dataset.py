@@ -66,15 +66,22 @@ def landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def provision(spark: SparkSession, folder: str, dimensions: tuple[str, ...] = DIMENSIONS,
               partition_by: dict[str, list[str]] | None = None,
-              declared: dict[str, T.StructType] | None = None) -> Warehouse:
-    """A fresh warehouse environment over the landing ``folder``."""
+              declared: dict[str, T.StructType] | None = None, writable: bool = True) -> Warehouse:
+    """A fresh warehouse environment over the landing ``folder``.
+
+    ``writable=False`` declares the dimensions as external tables over the landed files
+    instead of copying them, for jobs that only read them.
+    """
     use_utc(spark)
     wh = Warehouse(spark, namespace=fresh_namespace())
     partition_by = partition_by or {}
     for name in STAGED:
         wh.register_files(f"stage.{name}", f"{folder.rstrip('/')}/{name}.parquet")
     for name in dimensions:
-        wh.create_as(f"dw.{name}", landed(spark, folder, name), partition_by.get(f"dw.{name}"))
+        if writable:
+            wh.create_as(f"dw.{name}", landed(spark, folder, name), partition_by.get(f"dw.{name}"))
+        else:
+            wh.register_files(f"dw.{name}", f"{folder.rstrip('/')}/{name}.parquet")
     for name, schema in (declared if declared is not None else DECLARED_TARGETS).items():
         wh.create(name, schema, partition_by.get(name))
     return wh

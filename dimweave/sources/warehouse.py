@@ -91,7 +91,7 @@ class Warehouse:
 
     def exists(self, name: str) -> bool:
         db, table = split_name(name)
-        return self.spark.catalog.tableExists(table.lower(), self.database(db))
+        return self.spark.catalog.tableExists(f"`{self.database(db)}`.`{table.lower()}`")
 
     # ----------------------------------------------------------------- reads
     def read(self, name: str) -> DataFrame:
@@ -161,8 +161,7 @@ class Warehouse:
 
     def has_staged(self, name: str, batch_id: str) -> bool:
         staged = self.staged_name(name, batch_id)
-        db, table = [p.strip("`") for p in staged.split(".")]
-        return self.spark.catalog.tableExists(table, db)
+        return self.spark.catalog.tableExists(staged)
 
     def overwrite_from_self(self, name: str, df: DataFrame, batch_id: str) -> None:
         """Replace a table with a result derived from it, through a durable staged copy."""
