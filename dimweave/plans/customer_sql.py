@@ -250,3 +250,7 @@ SELECT CASE WHEN n = 0 THEN 'missing' WHEN n > 1 THEN 'multiple' WHEN eq THEN 'o
        CAST(count(DISTINCT cust_id) AS BIGINT) AS keys
 FROM per_key GROUP BY 1
 """
+
+CURRENT_BUSINESS_ROWS = f"SELECT {', '.join(BUSINESS)} FROM customer_dim WHERE currind = 'Y'"
+
+STORED_DIMENSION = "SELECT * FROM customer_dim"
