@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from dimweave.context import LoadContext
 from dimweave.functions.compare import key_match, resolve
 from dimweave.functions.fingerprint import fingerprint_of
-from dimweave.operators.scd import scd2
+from dimweave.operators.scd import guard, scd2
 from dimweave.operators.versions import is_current
 
 
@@ -30,11 +30,8 @@ def unique_batch(batch: DataFrame, keys: list[str]) -> DataFrame:
     keys = resolve(batch, keys)
     rows = batch.distinct()
     per_key = Window.partitionBy(*[_c(k) for k in keys])
-    key_text = F.concat_ws(", ", *[F.coalesce(_c(k).cast("string"), F.lit("NULL")) for k in keys])
-    check = F.when(F.count(F.lit(1)).over(per_key) > 1,
-                   F.raise_error(F.concat(F.lit("conflicting batch rows for key: "), key_text)))
-    first = rows.columns[0]
-    return rows.select(*[F.coalesce(check, _c(c)).alias(c) if c == first else _c(c) for c in rows.columns])
+    counted = rows.withColumn("__rows", F.count(F.lit(1)).over(per_key))
+    return counted.filter(guard(F.col("__rows") > 1, "conflicting batch rows for key", keys)).drop("__rows")
 
 
 def scd3(target: DataFrame, batch: DataFrame, keys: list[str], column: str,

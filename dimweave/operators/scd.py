@@ -54,6 +54,15 @@ def _conflict(message: str, keys: list[str]) -> Column:
     return F.raise_error(F.concat(F.lit(message + ": "), key_text))
 
 
+def guard(bad: Column, message: str, keys: list[str]) -> Column:
+    """A filter condition that fails the job on rows where ``bad`` holds and keeps the rest.
+
+    Being part of a filter, the check survives column pruning (a projected check would be
+    dropped by, for example, a count of the result).
+    """
+    return F.when(bad, _conflict(message, keys)).otherwise(F.lit(True))
+
+
 def scd2(target: DataFrame, batch: DataFrame, keys: list[str], ctx: LoadContext,
          tracked: list[str] | None = None, full: bool = False,
          formats: dict[str, str] | None = None) -> DataFrame:
@@ -112,10 +121,11 @@ def scd2(target: DataFrame, batch: DataFrame, keys: list[str], ctx: LoadContext,
     open_new = ~is_existing & ~unchanged & (F.col("__any_tsame") == 0)
     keep = is_existing & ~update_in_place & ~expire
 
-    both = both.filter(keep | update_in_place | expire | open_new).select(
+    conflict = guard(F.col("__incoming_rows") > 1, "conflicting batch rows for key", keys)
+    both = both.filter(conflict & (keep | update_in_place | expire | open_new)).select(
         *[F.when(update_in_place, F.col("__incoming").getField(n)).otherwise(_c(n)).alias(n) if n in values
           else _c(n) for n in names],
-        *[_c(n) for n in audit_names], "__incoming_rows",
+        *[_c(n) for n in audit_names],
         expire.alias("__expire"), open_new.alias("__open"), update_in_place.alias("__update"))
 
     # The fingerprint is computed after the projection above, so updated rows hash new values.
@@ -125,8 +135,7 @@ def scd2(target: DataFrame, batch: DataFrame, keys: list[str], ctx: LoadContext,
         *[_c(n) for n in names],
         F.when(open_c | update_c, fingerprint).otherwise(_c(a.fingerprint)).alias(a.fingerprint),
         F.when(open_c, F.lit(ctx.batch_id)).otherwise(_c(a.batch)).alias(a.batch),
-        F.when(F.col("__incoming_rows") > 1, _conflict("conflicting batch rows for key", keys))
-        .when(open_c, F.lit(CURRENT_FLAG)).when(expire_c, F.lit(HISTORY_FLAG)).otherwise(_c(a.flag)).alias(a.flag),
+        F.when(open_c, F.lit(CURRENT_FLAG)).when(expire_c, F.lit(HISTORY_FLAG)).otherwise(_c(a.flag)).alias(a.flag),
         F.when(open_c, ctx.as_of_lit()).otherwise(_c(a.start)).alias(a.start),
         F.when(open_c, ctx.open_end_lit()).when(expire_c, ctx.as_of_lit()).otherwise(_c(a.end)).alias(a.end),
         F.when(open_c | expire_c | update_c, ctx.as_of_lit()).otherwise(_c(a.updated)).alias(a.updated),
@@ -207,10 +216,10 @@ def scd2_transactional(target: DataFrame, batch: DataFrame, keys: list[str], ord
     both = both.withColumn("__clash", clash).filter(~repeat | F.col("__clash"))
 
     start_of = F.col("__eff") if eff_col else ctx.as_of_lit()
+    both = both.filter(guard(F.col("__clash"), "two different batch rows share key and order", keys))
     both = both.withColumns({
         "__survivors": F.sum(F.col(ROLE)).over(per_key),
         "__first_start": F.min(F.when(~is_existing, start_of)).over(per_key),
-        "__clashes": F.max(F.col("__clash").cast("int")).over(per_key),
     })
 
     if tracked:
@@ -220,13 +229,12 @@ def scd2_transactional(target: DataFrame, batch: DataFrame, keys: list[str], ord
     next_start = F.lead(start_of).over(ordered)
     has_survivors = F.col("__survivors") > 0
     fingerprint = fingerprint_of(biz.fields)
-    clash_check = F.when(F.col("__clashes") > 0, _conflict("two different batch rows share key and order", keys))
     is_last = next_start.isNull()
     out = both.select(
         *[_c(n) for n in names],
         F.when(is_existing, _c(a.fingerprint)).otherwise(fingerprint).alias(a.fingerprint),
         F.when(is_existing, _c(a.batch)).otherwise(F.lit(ctx.batch_id)).alias(a.batch),
-        clash_check.when(is_existing & ~has_survivors, _c(a.flag))
+        F.when(is_existing & ~has_survivors, _c(a.flag))
         .when(is_existing, F.lit(HISTORY_FLAG))
         .when(is_last, F.lit(CURRENT_FLAG)).otherwise(F.lit(HISTORY_FLAG)).alias(a.flag),
         F.when(is_existing, _c(a.start)).otherwise(start_of).alias(a.start),
@@ -270,12 +278,11 @@ def _transactional_tracked(both: DataFrame, history: DataFrame, target: DataFram
     untouched = F.col("__run_existing") & ~has_survivors
     closes_only = F.col("__run_existing") & is_existing & has_survivors
     fingerprint = fingerprint_of(biz.fields)
-    clash_check = F.when(F.col("__clashes") > 0, _conflict("two different batch rows share key and order", keys))
     out = runs.select(
         *[_c(n) for n in names],
         F.when(untouched | closes_only, F.col("__run_fp")).otherwise(fingerprint).alias(a.fingerprint),
         F.when(F.col("__run_existing"), F.col("__run_batch")).otherwise(F.lit(ctx.batch_id)).alias(a.batch),
-        clash_check.when(untouched, F.col("__run_flag"))
+        F.when(untouched, F.col("__run_flag"))
         .when(is_last, F.lit(CURRENT_FLAG)).otherwise(F.lit(HISTORY_FLAG)).alias(a.flag),
         F.col("__run_start").alias(a.start),
         F.when(untouched, F.col("__run_end"))
