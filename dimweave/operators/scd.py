@@ -13,6 +13,8 @@ output column, so column pruning cannot drop the check.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +23,7 @@ from dimweave.context import CURRENT_FLAG, HISTORY_FLAG, LoadContext
 from dimweave.functions.compare import key_match, resolve, row_struct
 from dimweave.functions.conform import conform
 from dimweave.functions.fingerprint import fingerprint_of
+from dimweave.operators.skew import BUCKET, MIN_HOT_ROWS, HotKeys, attach, find_hot_keys, order_value, split_rows
 from dimweave.operators.versions import business_schema, current_rows, history_rows
 
 ROLE = "__role"          # 0: a current version of the target, 1: a batch row
@@ -145,7 +148,8 @@ def scd2(target: DataFrame, batch: DataFrame, keys: list[str], ctx: LoadContext,
 
 def scd2_transactional(target: DataFrame, batch: DataFrame, keys: list[str], order_by: list[str],
                        ctx: LoadContext, effective: str | None = None,
-                       tracked: list[str] | None = None, formats: dict[str, str] | None = None) -> DataFrame:
+                       tracked: list[str] | None = None, formats: dict[str, str] | None = None,
+                       split_hot_keys: bool = True, hot_key_rows: int = MIN_HOT_ROWS) -> DataFrame:
     """Type 2 load of a batch holding several changes per key, in ``order_by`` order.
 
     Per key, the current version comes first, then the batch rows in order. With
@@ -160,6 +164,11 @@ def scd2_transactional(target: DataFrame, batch: DataFrame, keys: list[str], ord
     ``tracked``: consecutive survivors equal in the tracked columns form one version, which
     takes the values of its last row; a run that continues the current version updates it in
     place, keeping its start and batch id.
+
+    ``split_hot_keys``: keys holding more than a fair share of the batch are cut into ranges of
+    the first order column and sequenced range by range (see ``operators.skew``), so that no
+    single task orders a hot key's rows alone; ``hot_key_rows`` is the least row count that
+    makes a key hot. Not applied with ``tracked``.
     """
     a = ctx.audit
     biz = business_schema(target, a)
@@ -177,8 +186,75 @@ def scd2_transactional(target: DataFrame, batch: DataFrame, keys: list[str], ord
 
     existing = current_rows(target, a)
     history = history_rows(target, a)
+    all_names = target.columns
+    plan = _Sequence(target=target, biz=biz, keys=keys, values=values, order_cols=order_cols, eff_col=eff_col,
+                     ctx=ctx, tracked=resolve(target, tracked) if tracked else None)
+    hot = None
+    if split_hot_keys and not tracked:
+        raw = conform(batch, biz, formats, ctx.window_start, keep=extra)
+        hot = find_hot_keys(raw, keys, order_cols[0], min_rows=hot_key_rows)
+    if hot is None:
+        out = _sequence(plan, existing, incoming)
+    else:
+        cold_in, hot_in = split_rows(incoming, hot)
+        cold_ex = attach(existing, hot.bounds, keys, [], "left_anti")
+        hot_ex = attach(existing, hot.bounds, keys, [], "left_semi")
+        out = _sequence(plan, cold_ex, cold_in).unionByName(_sequence_hot(plan, hot_ex, hot_in, hot))
+    return history.select(*[_c(n) for n in all_names]).unionByName(out.select(*[_c(n) for n in all_names]))
+
+
+@dataclass(frozen=True)
+class _Sequence:
+    """What the ordered passes of a transactional load need to know about it."""
+
+    target: DataFrame
+    biz: T.StructType
+    keys: list[str]
+    values: list[str]
+    order_cols: list[str]
+    eff_col: str | None
+    ctx: LoadContext
+    tracked: list[str] | None
+
+    @property
+    def names(self) -> list[str]:
+        return [f.name for f in self.biz.fields]
+
+    def start_of(self) -> Column:
+        return F.col("__eff") if self.eff_col else self.ctx.as_of_lit()
+
+    def new_versions(self, rows: DataFrame, next_start: Column) -> DataFrame:
+        """Survivors as versions: closed by ``next_start``, open and current when it is NULL."""
+        a, ctx = self.ctx.audit, self.ctx
+        is_last = next_start.isNull()
+        return rows.select(
+            *[_c(n) for n in self.names],
+            fingerprint_of(self.biz.fields).alias(a.fingerprint),
+            F.lit(ctx.batch_id).alias(a.batch),
+            F.when(is_last, F.lit(CURRENT_FLAG)).otherwise(F.lit(HISTORY_FLAG)).alias(a.flag),
+            self.start_of().alias(a.start),
+            F.coalesce(next_start, ctx.open_end_lit()).alias(a.end),
+            ctx.as_of_lit().alias(a.updated))
+
+    def closed_current(self, rows: DataFrame, survivors: Column, first_start: Column) -> DataFrame:
+        """Current versions: unchanged without survivors, else closed where the first one starts."""
+        a, ctx = self.ctx.audit, self.ctx
+        moved = survivors > 0
+        return rows.select(
+            *[_c(n) for n in self.names], _c(a.fingerprint), _c(a.batch),
+            F.when(moved, F.lit(HISTORY_FLAG)).otherwise(_c(a.flag)).alias(a.flag),
+            _c(a.start),
+            F.when(moved, first_start).otherwise(_c(a.end)).alias(a.end),
+            F.when(moved, ctx.as_of_lit()).otherwise(_c(a.updated)).alias(a.updated))
+
+
+def _sequence(plan: _Sequence, existing: DataFrame, incoming: DataFrame) -> DataFrame:
+    """One ordered pass per key over the current versions and the batch rows."""
+    a, ctx, keys, values = plan.ctx.audit, plan.ctx, plan.keys, plan.values
+    target, names = plan.target, plan.names
     audit_names = a.names()
     all_names = target.columns
+    order_cols, eff_col = plan.order_cols, plan.eff_col
     ord_alias = [f"__o{i}" for i in range(len(order_cols))]
     order_types = {f.name: f.dataType for f in incoming.schema.fields}
 
@@ -215,38 +291,75 @@ def scd2_transactional(target: DataFrame, batch: DataFrame, keys: list[str], ord
     repeat = ~is_existing & row.eqNullSafe(F.col("__prev_row"))
     both = both.withColumn("__clash", clash).filter(~repeat | F.col("__clash"))
 
-    start_of = F.col("__eff") if eff_col else ctx.as_of_lit()
+    start_of = plan.start_of()
     both = both.filter(guard(F.col("__clash"), "two different batch rows share key and order", keys))
     both = both.withColumns({
         "__survivors": F.sum(F.col(ROLE)).over(per_key),
         "__first_start": F.min(F.when(~is_existing, start_of)).over(per_key),
     })
 
-    if tracked:
-        return _transactional_tracked(both, history, target, biz, keys, values, resolve(target, tracked),
-                                      ordered, start_of, ctx)
+    if plan.tracked:
+        return _transactional_tracked(both, target, plan.biz, keys, values, plan.tracked, ordered, start_of, ctx)
 
-    next_start = F.lead(start_of).over(ordered)
-    has_survivors = F.col("__survivors") > 0
-    fingerprint = fingerprint_of(biz.fields)
-    is_last = next_start.isNull()
-    out = both.select(
-        *[_c(n) for n in names],
-        F.when(is_existing, _c(a.fingerprint)).otherwise(fingerprint).alias(a.fingerprint),
-        F.when(is_existing, _c(a.batch)).otherwise(F.lit(ctx.batch_id)).alias(a.batch),
-        F.when(is_existing & ~has_survivors, _c(a.flag))
-        .when(is_existing, F.lit(HISTORY_FLAG))
-        .when(is_last, F.lit(CURRENT_FLAG)).otherwise(F.lit(HISTORY_FLAG)).alias(a.flag),
-        F.when(is_existing, _c(a.start)).otherwise(start_of).alias(a.start),
-        F.when(is_existing & ~has_survivors, _c(a.end))
-        .when(is_existing, F.col("__first_start"))
-        .when(is_last, ctx.open_end_lit()).otherwise(next_start).alias(a.end),
-        F.when(is_existing & ~has_survivors, _c(a.updated)).otherwise(ctx.as_of_lit()).alias(a.updated),
-    )
-    return history.select(*[_c(n) for n in all_names]).unionByName(out.select(*[_c(n) for n in all_names]))
+    both = both.withColumn("__next", F.lead(start_of).over(ordered))
+    current = plan.closed_current(both.filter(is_existing), F.col("__survivors"), F.col("__first_start"))
+    opened = plan.new_versions(both.filter(~is_existing), F.col("__next"))
+    return current.unionByName(opened)
 
 
-def _transactional_tracked(both: DataFrame, history: DataFrame, target: DataFrame, biz: T.StructType,
+def _sequence_hot(plan: _Sequence, existing: DataFrame, incoming: DataFrame, hot: HotKeys) -> DataFrame:
+    """The ordered pass for hot keys, each cut into ranges of its first order column.
+
+    Within a (key, range) partition, ``lag`` and ``lead`` are exact except at the range edges.
+    The first row of a range takes as its predecessor the last row of the previous range (or the
+    key's current version); the last survivor of a range is closed by the first survivor of
+    the next range that has one. Both come from per-range summaries, at most a few thousand
+    rows per hot key, broadcast back to the rows.
+    """
+    a, keys, values = plan.ctx.audit, plan.keys, plan.values
+    row = row_struct(values)
+    order_row = F.struct(*[_c(c) for c in plan.order_cols])
+    eff = _c(plan.eff_col).cast(T.TimestampType()) if plan.eff_col else F.lit(None).cast(T.TimestampType())
+    current = (existing.groupBy(*[_c(k) for k in keys])
+               .agg(F.max(_c(a.start)).alias("__cur_start"), F.max_by(row, _c(a.start)).alias("__cur_row")))
+    rows = incoming.withColumn("__eff", eff)
+    rows = attach(rows, current, keys, ["__cur_start", "__cur_row"])
+    if plan.eff_col:
+        rows = rows.filter(F.col("__cur_start").isNull() | (F.col("__eff") > F.col("__cur_start")))
+    first_order = plan.order_cols[0]
+    rows = rows.withColumn(BUCKET, hot.bucket(order_value(_c(first_order), incoming.schema[first_order].dataType)))
+
+    in_range = Window.partitionBy(*[_c(k) for k in keys], F.col(BUCKET)).orderBy(*[_c(c) for c in plan.order_cols])
+    by_range = Window.partitionBy(*[_c(k) for k in keys]).orderBy(BUCKET)
+    rows = rows.withColumns({
+        "__rn": F.row_number().over(in_range),
+        "__prev_row": F.lag(row).over(in_range),
+        "__prev_order": F.lag(order_row).over(in_range),
+    })
+    lasts = (rows.groupBy(*[_c(k) for k in keys], F.col(BUCKET)).agg(F.max_by(row, order_row).alias("__last"))
+             .withColumn("__carry", F.lag("__last").over(by_range)).drop("__last"))
+    rows = attach(rows, lasts, keys + [BUCKET], ["__carry"])
+    previous = F.when(F.col("__rn") == 1, F.coalesce(F.col("__carry"), F.col("__cur_row"))).otherwise(F.col("__prev_row"))
+    clash = (F.col("__rn") > 1) & order_row.eqNullSafe(F.col("__prev_order"))
+    survivors = rows.filter(guard(clash, "two different batch rows share key and order", keys)
+                            & ~row.eqNullSafe(previous))
+
+    start_of = plan.start_of()
+    survivors = survivors.withColumn("__next", F.lead(start_of).over(in_range))
+    firsts = (survivors.groupBy(*[_c(k) for k in keys], F.col(BUCKET))
+              .agg(F.min_by(start_of, order_row).alias("__first"), F.count(F.lit(1)).alias("__n"))
+              .withColumn("__next_range", F.lead("__first").over(by_range)))
+    survivors = attach(survivors, firsts, keys + [BUCKET], ["__next_range"])
+    opened = plan.new_versions(survivors, F.coalesce(F.col("__next"), F.col("__next_range")))
+
+    per_key = (firsts.groupBy(*[_c(k) for k in keys])
+               .agg(F.min_by("__first", BUCKET).alias("__first_start"), F.sum("__n").alias("__survivors")))
+    closed = attach(existing, per_key, keys, ["__first_start", "__survivors"])
+    current_out = plan.closed_current(closed, F.coalesce(F.col("__survivors"), F.lit(0)), F.col("__first_start"))
+    return current_out.unionByName(opened)
+
+
+def _transactional_tracked(both: DataFrame, target: DataFrame, biz: T.StructType,
                            keys: list[str], values: list[str], tracked: list[str], ordered: Window,
                            start_of: Column, ctx: LoadContext) -> DataFrame:
     """Runs of survivors equal in the tracked columns collapse into one version each."""
@@ -289,4 +402,4 @@ def _transactional_tracked(both: DataFrame, history: DataFrame, target: DataFram
         .when(is_last, ctx.open_end_lit()).otherwise(next_start).alias(a.end),
         F.when(untouched, F.col("__run_updated")).otherwise(ctx.as_of_lit()).alias(a.updated),
     )
-    return history.select(*[_c(n) for n in all_names]).unionByName(out.select(*[_c(n) for n in all_names]))
+    return out.select(*[_c(n) for n in all_names])

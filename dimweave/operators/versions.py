@@ -89,25 +89,52 @@ def combine(*parts: DataFrame, columns: list[str] | None = None) -> DataFrame:
 
 
 def sequence_versions(df: DataFrame, keys: list[str], order_by: list[str], ctx: LoadContext,
-                      effective: str | None = None) -> DataFrame:
+                      effective: str | None = None, split_hot_keys: bool = True,
+                      hot_key_rows: int | None = None) -> DataFrame:
     """Chain the rows of each key into versions: each closed by its successor, the last open.
 
     Exact repeat rows count once. Rows are ordered per key by ``order_by`` (which should make
     the order unique); ``startdate`` is the row's ``effective`` value, or the load time when
     none is given; ``enddate`` is the next row's start, or the open end for the last row,
     which alone is flagged current. No row is dropped.
+
+    Keys holding more than a fair share of the rows are cut into ranges of the first order
+    column (see ``operators.skew``); the last row of a range is closed by the first row of the
+    next range, taken from a per-range summary.
     """
+    from dimweave.operators import skew
+
     a = ctx.audit
     keys, order_by = resolve(df, keys), resolve(df, order_by)
     rows = df.distinct()
-    w = Window.partitionBy(*[F.col(f"`{k}`") for k in keys]).orderBy(*[F.col(f"`{c}`") for c in order_by])
-    start = F.col(f"`{resolve(df, [effective])[0]}`") if effective else ctx.as_of_lit()
-    following = F.lead(start).over(w) if effective else F.lead(F.lit(1)).over(w)
-    is_last = following.isNull()
-    end = F.when(is_last, ctx.open_end_lit()).otherwise(F.lead(start).over(w) if effective else ctx.as_of_lit())
-    return rows.select(
-        "*",
+    eff = resolve(df, [effective])[0] if effective else None
+    start = F.col(f"`{eff}`").cast(T.TimestampType()) if eff else ctx.as_of_lit()
+    order_row = F.struct(*[F.col(f"`{c}`") for c in order_by])
+
+    def chained(part: DataFrame, extra_partition: list[str]) -> DataFrame:
+        w = Window.partitionBy(*[F.col(f"`{k}`") for k in keys + extra_partition]).orderBy(
+            *[F.col(f"`{c}`") for c in order_by])
+        return part.withColumns({"__start": start, "__next": F.lead(start).over(w)})
+
+    hot = None
+    if split_hot_keys:
+        hot = skew.find_hot_keys(df, keys, order_by[0], min_rows=hot_key_rows or skew.MIN_HOT_ROWS)
+    if hot is None:
+        linked = chained(rows, [])
+    else:
+        cold, warm = skew.split_rows(rows, hot)
+        value = skew.order_value(F.col(f"`{order_by[0]}`"), df.schema[order_by[0]].dataType)
+        warm = chained(warm.withColumn(skew.BUCKET, hot.bucket(value)), [skew.BUCKET])
+        by_range = Window.partitionBy(*[F.col(f"`{k}`") for k in keys]).orderBy(skew.BUCKET)
+        firsts = (warm.groupBy(*keys, skew.BUCKET).agg(F.min_by("__start", order_row).alias("__first"))
+                  .withColumn("__next_range", F.lead("__first").over(by_range)))
+        warm = skew.attach(warm, firsts, keys + [skew.BUCKET], ["__next_range"])
+        warm = warm.withColumn("__next", F.coalesce("__next", "__next_range"))
+        linked = chained(cold, []).unionByName(warm.select(*rows.columns, "__start", "__next"))
+    is_last = F.col("__next").isNull()
+    return linked.select(
+        *[F.col(f"`{c}`") for c in rows.columns],
         F.when(is_last, F.lit(CURRENT_FLAG)).otherwise(F.lit(HISTORY_FLAG)).alias(a.flag),
-        start.cast(T.TimestampType()).alias(a.start),
-        end.cast(T.TimestampType()).alias(a.end),
+        F.col("__start").alias(a.start),
+        F.when(is_last, ctx.open_end_lit()).otherwise(F.col("__next")).alias(a.end),
     )

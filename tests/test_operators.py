@@ -295,3 +295,41 @@ def test_type6_current_value_on_every_version(spark):
     out = hybrid.scd6(versioned_people(spark), people_batch(spark), ["id"], "city", CTX)
     two = {r["current_city"] for r in out.filter("id = 2").collect()}
     assert two == {"Rome"}
+
+
+def skewed_feed(spark, n=4000):
+    """Key 1 holds nine rows in ten; states repeat in runs, timestamps tie now and then."""
+    from datetime import timedelta
+
+    data = []
+    for i in range(n):
+        key = 1 if i % 10 else 2 + (i // 10) % 7
+        state = "ABBCCC"[(i // 3) % 6]
+        data.append((key, state, i, datetime(2024, 1, 10) + timedelta(minutes=(i // 2) * 7)))
+    return spark.createDataFrame(data, "id int, state string, seq int, ts timestamp").repartition(8)
+
+
+def test_hot_key_split_matches_single_pass(spark):
+    batch = skewed_feed(spark)
+    target = accounts(spark)
+    split = scd.scd2_transactional(target, batch, ["id"], ["ts", "seq"], CTX, effective="ts", hot_key_rows=100)
+    plain = scd.scd2_transactional(target, batch, ["id"], ["ts", "seq"], CTX, effective="ts", split_hot_keys=False)
+    all_cols = TX_COLS + ["batchid", "updatedate", "md5value"]
+    assert rows(split, all_cols) == rows(plain, all_cols)
+    again = scd.scd2_transactional(split, batch, ["id"], ["ts", "seq"], CTX, effective="ts", hot_key_rows=100)
+    assert rows(again, all_cols) == rows(split, all_cols)
+
+
+def test_hot_key_split_without_effective(spark):
+    batch = skewed_feed(spark)
+    split = scd.scd2_transactional(accounts(spark), batch, ["id"], ["ts", "seq"], CTX, hot_key_rows=100)
+    plain = scd.scd2_transactional(accounts(spark), batch, ["id"], ["ts", "seq"], CTX, split_hot_keys=False)
+    assert rows(split, TX_COLS) == rows(plain, TX_COLS)
+
+
+def test_hot_key_split_sequence_versions(spark):
+    batch = skewed_feed(spark)
+    split = versions.sequence_versions(batch, ["id"], ["ts", "seq"], CTX, effective="ts", hot_key_rows=100)
+    plain = versions.sequence_versions(batch, ["id"], ["ts", "seq"], CTX, effective="ts", split_hot_keys=False)
+    cols = ["id", "seq", "currind", "startdate", "enddate"]
+    assert rows(split, cols) == rows(plain, cols)
