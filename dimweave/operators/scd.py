@@ -301,10 +301,22 @@ def _sequence(plan: _Sequence, existing: DataFrame, incoming: DataFrame) -> Data
     if plan.tracked:
         return _transactional_tracked(both, target, plan.biz, keys, values, plan.tracked, ordered, start_of, ctx)
 
-    both = both.withColumn("__next", F.lead(start_of).over(ordered))
-    current = plan.closed_current(both.filter(is_existing), F.col("__survivors"), F.col("__first_start"))
-    opened = plan.new_versions(both.filter(~is_existing), F.col("__next"))
-    return current.unionByName(opened)
+    # One projection emits both the closed current versions and the new ones, so the sorted,
+    # windowed rows are computed once.
+    next_start = F.lead(start_of).over(ordered)
+    moved = F.col("__survivors") > 0
+    is_last = next_start.isNull()
+    return both.select(
+        *[_c(n) for n in names],
+        F.when(is_existing, _c(a.fingerprint)).otherwise(fingerprint_of(plan.biz.fields)).alias(a.fingerprint),
+        F.when(is_existing, _c(a.batch)).otherwise(F.lit(ctx.batch_id)).alias(a.batch),
+        F.when(is_existing, F.when(moved, F.lit(HISTORY_FLAG)).otherwise(_c(a.flag)))
+        .when(is_last, F.lit(CURRENT_FLAG)).otherwise(F.lit(HISTORY_FLAG)).alias(a.flag),
+        F.when(is_existing, _c(a.start)).otherwise(start_of).alias(a.start),
+        F.when(is_existing, F.when(moved, F.col("__first_start")).otherwise(_c(a.end)))
+        .otherwise(F.coalesce(next_start, ctx.open_end_lit())).alias(a.end),
+        F.when(is_existing & ~moved, _c(a.updated)).otherwise(ctx.as_of_lit()).alias(a.updated),
+    )
 
 
 def _sequence_hot(plan: _Sequence, existing: DataFrame, incoming: DataFrame, hot: HotKeys) -> DataFrame:
