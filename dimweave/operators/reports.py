@@ -175,12 +175,10 @@ def hot_keys(df: DataFrame, key: str, top: int = 10, count_name: str = "events")
     """The ``top`` keys with the most rows, ties to the smaller key, with their share of all rows."""
     key = resolve(df, [key])[0]
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias(count_name))
-    total = counts.agg(F.sum(count_name).alias("__total"))
+    total = counts.agg(F.sum(count_name)).scalar()
     leaders = counts.orderBy(F.col(count_name).desc(), _c(key).asc()).limit(top)
-    # ``total`` is a single row, so this join pairs each leader with one row only.
-    return (leaders.crossJoin(F.broadcast(total))
-            .select(_c(key), F.col(count_name).cast("bigint").alias(count_name),
-                    (F.col(count_name) / F.col("__total")).alias("share")))
+    return leaders.select(_c(key), F.col(count_name).cast("bigint").alias(count_name),
+                          (F.col(count_name) / total).alias("share"))
 
 
 def lag_quantiles(df: DataFrame, by: str, lag: Column, probabilities=(0.5, 0.9, 0.99),
@@ -197,7 +195,8 @@ def approx_distinct(df: DataFrame, column: str, rsd: float = 0.01) -> Column:
 
 
 def as_of_join(facts: DataFrame, versions: DataFrame, keys: list[str], at: str,
-               take: list[str], audit: AuditColumns | None = None) -> DataFrame:
+               take: list[str], audit: AuditColumns | None = None, split_hot_keys: bool = True,
+               hot_key_rows: int | None = None) -> DataFrame:
     """Attach to each fact the version of its key valid at the fact's ``at`` time.
 
     A fact matches the version with the latest start at or before ``at``, when ``at`` is
@@ -205,11 +204,18 @@ def as_of_join(facts: DataFrame, versions: DataFrame, keys: list[str], at: str,
     Facts and versions are unioned and ordered by key and time, and a running "last version
     seen" carries each version to the facts after it: a sort per key, never a pairing of each
     fact with every version of its key. Versions are assumed not to overlap.
+
+    Keys with more than a fair share of the facts are cut into ranges of ``at`` (see
+    ``operators.skew``); each range starts from the version in force at its lower edge, taken
+    from a per-range summary of the versions.
     """
+    from dimweave.operators import skew
+
     audit = audit or AuditColumns()
     keys = resolve(facts, keys)
     vkeys = resolve(versions, keys)
     take = resolve(versions, take)
+    at = resolve(facts, [at])[0]
     fact_cols = facts.columns
     fact_types = {f.name: f.dataType for f in facts.schema.fields}
     ver_types = {f.name: f.dataType for f in versions.schema.fields}
@@ -222,11 +228,39 @@ def as_of_join(facts: DataFrame, versions: DataFrame, keys: list[str], at: str,
         *[_c(c) for c in fact_cols],
         F.lit(None).cast(ver.schema["__v"].dataType).alias("__v"),
         _c(at).cast(T.TimestampType()).alias("__t"), F.lit(1).alias("__side"))
-    both = ver.unionByName(fac)
-    w = (Window.partitionBy(*[_c(k) for k in keys]).orderBy(F.col("__t").asc_nulls_first(), "__side")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    last = F.last("__v", ignorenulls=True).over(w)
-    seen = both.withColumn("__m", last).filter(F.col("__side") == 1)
+
+    def matched(both: DataFrame, extra_partition: list[str]) -> DataFrame:
+        w = (Window.partitionBy(*[_c(k) for k in keys + extra_partition])
+             .orderBy(F.col("__t").asc_nulls_first(), "__side")
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        return both.withColumn("__m", F.last("__v", ignorenulls=True).over(w)).filter(F.col("__side") == 1)
+
+    hot = None
+    if split_hot_keys:
+        hot = skew.find_hot_keys(facts, keys, at, min_rows=hot_key_rows or skew.MIN_HOT_ROWS)
+    if hot is None:
+        seen = matched(ver.unionByName(fac), [])
+    else:
+        cold_f, hot_f = skew.split_rows(fac, hot)
+        cold_v, hot_v = skew.split_rows(ver, hot)
+        value = F.unix_micros(F.col("__t"))
+        hot_f = hot_f.withColumn(skew.BUCKET, hot.bucket(value)).drop(skew.BOUNDS)
+        hot_v = hot_v.withColumn(skew.BUCKET, hot.bucket(value)).drop(skew.BOUNDS)
+        # The version in force where each range starts: the latest-starting version of all
+        # earlier ranges, from one summary row per (key, range).
+        ranges = (hot_v.groupBy(*keys, skew.BUCKET).agg(F.max_by("__v", "__t").alias("__last"))
+                  .unionByName(hot_f.select(*keys, skew.BUCKET).distinct().withColumn(
+                      "__last", F.lit(None).cast(ver.schema["__v"].dataType)))
+                  .groupBy(*keys, skew.BUCKET).agg(F.max_by("__last", F.col("__last.__start")).alias("__last")))
+        earlier = (Window.partitionBy(*[_c(k) for k in keys]).orderBy(skew.BUCKET)
+                   .rowsBetween(Window.unboundedPreceding, -1))
+        carried = ranges.withColumn("__carry", F.last("__last", ignorenulls=True).over(earlier))
+        seeds = carried.filter(F.col("__carry").isNotNull()).select(
+            *keys, *[F.lit(None).cast(fact_types[c]).alias(c) for c in fact_cols if c not in keys],
+            F.col("__carry").alias("__v"), F.lit(None).cast(T.TimestampType()).alias("__t"),
+            F.lit(0).alias("__side"), skew.BUCKET)
+        hot_seen = matched(hot_v.unionByName(seeds).unionByName(hot_f), [skew.BUCKET]).drop(skew.BUCKET)
+        seen = matched(cold_v.unionByName(cold_f), []).unionByName(hot_seen)
     valid = F.col("__t").isNotNull() & (F.col("__t") < F.col("__m.__end")) & (F.col("__m.__start") <= F.col("__t"))
     return seen.select(*[_c(c) for c in fact_cols],
                        *[F.when(valid, F.col("__m").getField(c)).cast(ver_types[c]).alias(c) for c in take])

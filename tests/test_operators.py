@@ -333,3 +333,24 @@ def test_hot_key_split_sequence_versions(spark):
     plain = versions.sequence_versions(batch, ["id"], ["ts", "seq"], CTX, effective="ts", split_hot_keys=False)
     cols = ["id", "seq", "currind", "startdate", "enddate"]
     assert rows(split, cols) == rows(plain, cols)
+
+
+def test_as_of_join_hot_key_split(spark):
+    from datetime import timedelta
+
+    from dimweave.operators import reports
+
+    # Made-up postings: account 1 holds most of them, some fall before any version or in a gap.
+    facts = spark.createDataFrame(
+        [(i, 1 if i % 8 else 2, datetime(2024, 1, 1) + timedelta(hours=i)) for i in range(3000)]
+        + [(9000, 3, None), (9001, 1, datetime(2023, 1, 1))],
+        "posting_id int, acct_id int, posted_at timestamp")
+    starts = [datetime(2024, 1, 1) + timedelta(hours=37 * j) for j in range(60)]
+    versions_rows = [(1, f"S{j}", starts[j], starts[j + 1] if j + 1 < len(starts) else END) for j in range(len(starts))]
+    versions_rows += [(2, "only", datetime(2024, 2, 1), datetime(2024, 3, 1))]
+    dim = spark.createDataFrame(versions_rows, "acct_id int, status string, startdate timestamp, enddate timestamp")
+    split = reports.as_of_join(facts, dim, ["acct_id"], "posted_at", ["status", "startdate"], hot_key_rows=100)
+    plain = reports.as_of_join(facts, dim, ["acct_id"], "posted_at", ["status", "startdate"], split_hot_keys=False)
+    cols = ["posting_id", "acct_id", "posted_at", "status", "startdate"]
+    assert rows(split, cols) == rows(plain, cols)
+    assert split.count() == facts.count()
