@@ -254,3 +254,41 @@ FROM per_key GROUP BY 1
 CURRENT_BUSINESS_ROWS = f"SELECT {', '.join(BUSINESS)} FROM customer_dim WHERE currind = 'Y'"
 
 STORED_DIMENSION = "SELECT * FROM customer_dim"
+
+
+def profile_key(prefix: str = "") -> str:
+    return f"md5(concat_ws('|', {part(f'{prefix}segment')}, {part(f'CAST({prefix}credit_limit AS VARCHAR)')}))"
+
+
+PROFILE_MINI_DIMENSION = f"""
+WITH pairs AS (
+  SELECT segment, credit_limit FROM customer_dim WHERE currind = 'Y'
+  UNION SELECT segment, credit_limit FROM ({CONVERTED_EXTRACT}))
+SELECT {profile_key()} AS profile_key, segment, credit_limit FROM pairs
+"""
+
+CURRENT_PROFILE_BASE = f"""
+WITH b AS ({DISTINCT_CONVERTED}),
+     t AS (SELECT {', '.join(BUSINESS)} FROM customer_dim WHERE currind = 'Y'),
+     latest AS (SELECT * FROM t WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.cust_id IS NOT DISTINCT FROM t.cust_id)
+                UNION ALL SELECT * FROM b)
+SELECT cust_id, full_name, city, signup_date, last_seen, branch_code, {profile_key()} AS current_profile_key
+FROM latest
+"""
+
+CHANGED_COLUMNS = """
+WITH o AS (
+  SELECT *, lag(struct_pack(full_name, city, segment, credit_limit, signup_date, last_seen, branch_code))
+            OVER (PARTITION BY cust_id ORDER BY startdate, enddate, full_name, city, segment, credit_limit,
+                                             signup_date, last_seen, branch_code) AS p
+  FROM customer_dim)
+SELECT cust_id, startdate, list_filter([
+    CASE WHEN full_name IS DISTINCT FROM p.full_name THEN 'full_name' END,
+    CASE WHEN city IS DISTINCT FROM p.city THEN 'city' END,
+    CASE WHEN segment IS DISTINCT FROM p.segment THEN 'segment' END,
+    CASE WHEN credit_limit IS DISTINCT FROM p.credit_limit THEN 'credit_limit' END,
+    CASE WHEN signup_date IS DISTINCT FROM p.signup_date THEN 'signup_date' END,
+    CASE WHEN last_seen IS DISTINCT FROM p.last_seen THEN 'last_seen' END,
+    CASE WHEN branch_code IS DISTINCT FROM p.branch_code THEN 'branch_code' END], lambda x: x IS NOT NULL) AS changed
+FROM o WHERE p IS NOT NULL
+"""

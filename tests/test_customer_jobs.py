@@ -35,6 +35,9 @@ CASES = [
     (customer.scd1_upsert, customer_sql.TYPE1_UPSERT),
     (customer.scd3_previous_value, customer_sql.PREVIOUS_SEGMENT),
     (customer.post_load_reconcile, customer_sql.RECONCILE_AFTER_MERGE),
+    (customer.scd4_mini_dimension, customer_sql.PROFILE_MINI_DIMENSION),
+    (customer.scd5_current_profile, customer_sql.CURRENT_PROFILE_BASE),
+    (customer.version_change_columns, customer_sql.CHANGED_COLUMNS),
 ]
 
 

@@ -354,3 +354,20 @@ def test_as_of_join_hot_key_split(spark):
     cols = ["posting_id", "acct_id", "posted_at", "status", "startdate"]
     assert rows(split, cols) == rows(plain, cols)
     assert split.count() == facts.count()
+
+
+def test_transactional_tracked_status_runs(spark):
+    schema = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("status", T.StringType()),
+                           T.StructField("reason", T.StringType())] + AUDIT_FIELDS)
+    target = spark.createDataFrame([(1, "A", "r0", "h", "7", "Y", T0, OPEN_END, T0)], schema)
+    day = [datetime(2024, 2, d) for d in range(1, 6)]
+    batch = spark.createDataFrame([(1, "A", "r1", day[0]), (1, "A", "r2", day[1]), (1, "B", "r3", day[2]),
+                                   (1, "B", "r4", day[3]), (1, "A", "r5", day[4])],
+                                  "id int, status string, reason string, ts timestamp")
+    out = scd.scd2_transactional(target, batch, ["id"], ["ts"], CTX, effective="ts", tracked=["status"])
+    got = rows(out, ["status", "reason", "batchid", "currind", "startdate", "enddate", "updatedate"])
+    assert got == order([
+        ("A", "r2", "7", "N", t0, day[2], now),
+        ("B", "r4", "3", "N", day[2], day[4], now),
+        ("A", "r5", "3", "Y", day[4], END, now),
+    ])
