@@ -94,16 +94,15 @@ def find_hot_keys(rows: DataFrame, keys: list[str], order_col: str, partitions:
     if value is None:
         return None
     partitions = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).persist()
-    try:
-        total = counts.agg(F.sum("__n")).first()[0] or 0
-        threshold = max(min_rows, total / (2 * partitions))
-        # At most 2 * partitions keys can pass the threshold: a bounded list.
-        hot = counts.filter(F.col("__n") > threshold).collect()
-    finally:
-        counts.unpersist()
-    if not hot:
+    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+    # One job for the common case: the total and the largest key tell whether any key is hot.
+    total, largest = counts.agg(F.sum("__n"), F.max("__n")).first()
+    total, largest = total or 0, largest or 0
+    threshold = max(min_rows, total / (2 * partitions))
+    if largest <= threshold:
         return None
+    # At most 2 * partitions keys can pass the threshold: a bounded list.
+    hot = counts.filter(F.col("__n") > threshold).collect()
     largest = max(r["__n"] for r in hot)
     ranges = min(MAX_RANGES, max(2, math.ceil(2 * largest * partitions / total)))
     probabilities = [i / ranges for i in range(1, ranges)]

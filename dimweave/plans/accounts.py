@@ -84,9 +84,10 @@ def replay_by_day(wh: Warehouse, source: str, arrival: str) -> DataFrame:
     # One row per arrival day: metadata that orders the loads, small next to the feed.
     days = sorted(r[0] for r in src.select(F.to_date(arrival).alias("d")).distinct().collect() if r[0] is not None)
     base = context()
+    finished = wh.loaded_batches(DIM)
     for day in days:
         batch_id = day.strftime("%Y%m%d")
-        if wh.loaded(DIM, batch_id):
+        if batch_id in finished:
             continue
         as_of = base.as_of.replace(year=day.year, month=day.month, day=day.day) + timedelta(days=1)
         ctx = base.with_(as_of=as_of, batch_id=batch_id)

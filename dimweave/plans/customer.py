@@ -231,9 +231,10 @@ def load_files_in_order(wh: Warehouse, table: str, source: str, file_column: str
     # The file list is one row per landed file: metadata, small next to the rows themselves.
     files = sorted(r[0] for r in src.select(file_column).distinct().collect() if r[0] is not None)
     base = context()
+    finished = wh.loaded_batches(table)
     for n, name in enumerate(files):
         batch_id = name[:-4] if name.endswith(".csv") else name
-        if wh.loaded(table, batch_id):
+        if batch_id in finished:
             continue
         ctx = base.with_(as_of=base.as_of + timedelta(hours=n), batch_id=batch_id)
         rows = wh.read(source).filter(F.col(file_column) == name)

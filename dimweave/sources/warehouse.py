@@ -189,6 +189,13 @@ class Warehouse:
         row = [(target, str(batch_id), strategy, int(rows_out), datetime.now(timezone.utc))]
         self.append(self._log_name(), self.spark.createDataFrame(row, LOG_SCHEMA))
 
+    def loaded_batches(self, target: str) -> set[str]:
+        """Batch ids recorded as loaded into ``target`` (one row per finished load)."""
+        if not self.exists(self._log_name()):
+            return set()
+        log = self.read(self._log_name()).filter(F.col("target") == target).select("batch_id").distinct()
+        return {r[0] for r in log.collect()}
+
     def loaded(self, target: str, batch_id: str) -> bool:
         if not self.exists(self._log_name()):
             return False

@@ -32,9 +32,14 @@ LATEST = "dw.account_latest_status"
 
 
 def file_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A landed table read as a stream of the landing folder's files of that table."""
-    schema = landed(spark, folder, name).schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    """A landed table read as a stream of the landing folder's files of that table.
+
+    Files named ``<name>*.parquet`` are picked up in arrival order, one per micro-batch; the
+    schema is the one stored in the files already landed.
+    """
+    pattern = f"{name}*.parquet"
+    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
+    return (spark.readStream.schema(schema).option("pathGlobFilter", pattern)
             .option("maxFilesPerTrigger", 1).parquet(folder))
 
 

@@ -68,3 +68,27 @@ def test_type2_properties(spark, current, batch):
     upsert = scd.scd1(target.select("k", "v"), incoming, ["k"]).collect()
     assert sorted(map(tuple, cur), key=str) == sorted(map(tuple, upsert), key=str)
     assert out.count() >= target.count()
+
+
+@settings(max_examples=5, deadline=None)
+@given(changes=st.lists(st.tuples(st.integers(min_value=1, max_value=2), st.sampled_from(["a", "b", None])),
+                        min_size=1, max_size=5))
+def test_transactional_equals_type2_one_change_at_a_time(spark, changes):
+    schema = T.StructType([T.StructField("k", T.IntegerType()), T.StructField("v", T.StringType()),
+                           T.StructField("md5value", T.StringType()), T.StructField("batchid", T.StringType()),
+                           T.StructField("currind", T.StringType()), T.StructField("startdate", T.TimestampType()),
+                           T.StructField("enddate", T.TimestampType()), T.StructField("updatedate", T.TimestampType())])
+    t0 = utc(2024, 1, 1)
+    target = spark.createDataFrame([(1, "a", "h", "0", "Y", t0, OPEN_END, t0)], schema)
+    batch = spark.createDataFrame([(k, v, i) for i, (k, v) in enumerate(changes)], "k int, v string, seq int")
+    at_once = scd.scd2_transactional(target, batch, ["k"], ["seq"], CTX)
+    stepwise = target
+    for i, (k, v) in enumerate(changes):
+        one = spark.createDataFrame([(k, v)], "k int, v string")
+        stepwise = scd.scd2(stepwise, one, ["k"], CTX)
+    cols = ["k", "v", "currind", "startdate", "enddate", "md5value"]
+
+    def shape(df):
+        return sorted((tuple(r[c] for c in cols) for r in df.collect()), key=str)
+
+    assert shape(at_once) == shape(stepwise)
