@@ -197,13 +197,16 @@ def approx_distinct(df: DataFrame, column: str, rsd: float = 0.01) -> Column:
 def as_of_join(facts: DataFrame, versions: DataFrame, keys: list[str], at: str,
                take: list[str], audit: AuditColumns | None = None, split_hot_keys: bool = True,
                hot_key_rows: int | None = None) -> DataFrame:
-    """Attach to each fact the version of its key valid at the fact's ``at`` time.
+    """Attach to each fact every version of its key valid at the fact's ``at`` time.
 
-    A fact matches the version with the latest start at or before ``at``, when ``at`` is
-    before that version's end; facts without one (unknown key, NULL ``at``, a gap) keep NULLs.
-    Facts and versions are unioned and ordered by key and time, and a running "last version
-    seen" carries each version to the facts after it: a sort per key, never a pairing of each
-    fact with every version of its key. Versions are assumed not to overlap.
+    One row per fact and matching version (start <= at < end); a fact without one (unknown
+    key, NULL ``at``, a gap) keeps one row with NULLs. Facts and versions are unioned and
+    ordered by key and time, and a running "last version seen" carries each version to the
+    facts after it: a sort per key, never a pairing of each fact with every version of its key.
+
+    Overlapping versions are found without pairing either: each version knows whether it
+    overlaps its successor and the latest end of the versions before it. Only facts that an
+    older version still covers are joined, on the key, with the overlapping versions.
 
     Keys with more than a fair share of the facts are cut into ranges of ``at`` (see
     ``operators.skew``); each range starts from the version in force at its lower edge, taken
@@ -219,11 +222,17 @@ def as_of_join(facts: DataFrame, versions: DataFrame, keys: list[str], at: str,
     fact_cols = facts.columns
     fact_types = {f.name: f.dataType for f in facts.schema.fields}
     ver_types = {f.name: f.dataType for f in versions.schema.fields}
-    ver = versions.select(
-        *[_c(k).alias(n) for k, n in zip(vkeys, keys)],
-        *[F.lit(None).cast(fact_types[c]).alias(c) for c in fact_cols if c not in keys],
-        F.struct(*[_c(c).alias(c) for c in take], _c(audit.start).alias("__start"), _c(audit.end).alias("__end")).alias("__v"),
-        _c(audit.start).cast(T.TimestampType()).alias("__t"), F.lit(0).alias("__side"))
+    start, end = _c(audit.start).cast(T.TimestampType()), _c(audit.end).cast(T.TimestampType())
+    by_start = Window.partitionBy(*[_c(k) for k in vkeys]).orderBy(start, end, *[_c(c) for c in take])
+    marked = versions.select(
+        *[_c(k).alias(n) for k, n in zip(vkeys, keys)], *[_c(c) for c in take],
+        start.alias("__start"), end.alias("__end"),
+        F.max(end).over(by_start.rowsBetween(Window.unboundedPreceding, -1)).alias("__before"),
+        F.coalesce(end > F.lead(start).over(by_start), F.lit(False)).alias("__overlaps"))
+    ver = marked.select(
+        *keys, *[F.lit(None).cast(fact_types[c]).alias(c) for c in fact_cols if c not in keys],
+        F.struct(*[_c(c) for c in take], "__start", "__end", "__before", "__overlaps").alias("__v"),
+        F.col("__start").alias("__t"), F.lit(0).alias("__side"))
     fac = facts.select(
         *[_c(c) for c in fact_cols],
         F.lit(None).cast(ver.schema["__v"].dataType).alias("__v"),
@@ -261,6 +270,36 @@ def as_of_join(facts: DataFrame, versions: DataFrame, keys: list[str], at: str,
             F.lit(0).alias("__side"), skew.BUCKET)
         hot_seen = matched(hot_v.unionByName(seeds).unionByName(hot_f), [skew.BUCKET]).drop(skew.BUCKET)
         seen = matched(cold_v.unionByName(cold_f), []).unionByName(hot_seen)
-    valid = F.col("__t").isNotNull() & (F.col("__t") < F.col("__m.__end")) & (F.col("__m.__start") <= F.col("__t"))
-    return seen.select(*[_c(c) for c in fact_cols],
-                       *[F.when(valid, F.col("__m").getField(c)).cast(ver_types[c]).alias(c) for c in take])
+
+    t = F.col("__t")
+    valid = t.isNotNull() & (t < F.col("__m.__end")) & (F.col("__m.__start") <= t)
+    in_zone = t.isNotNull() & F.coalesce((F.col("__m.__before") > t) | F.col("__m.__overlaps"), F.lit(False))
+    taken = [F.when(valid, F.col("__m").getField(c)).cast(ver_types[c]).alias(c) for c in take]
+    plain = seen.filter(~in_zone).select(*[_c(c) for c in fact_cols], *taken)
+
+    # Facts an older version still covers: repeated facts are counted, matched once, then
+    # repeated again, so that no fact needs an identity of its own.
+    zone = (seen.filter(in_zone).groupBy(*[_c(c) for c in fact_cols], "__t", "__m")
+            .agg(F.count(F.lit(1)).alias("__copies")))
+    from_window = zone.filter(valid & ~F.col("__m.__overlaps")).select(
+        *[_c(c) for c in fact_cols], "__copies", *[F.col("__m").getField(c).alias(c) for c in take])
+    overlapping = marked.filter("__overlaps").select(
+        *[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)],
+        *[F.col(c).alias(f"__take_{c}") for c in take], "__start", "__end")
+    cond = F.col("__t").isNotNull() & (F.col("__start") <= F.col("__t")) & (F.col("__t") < F.col("__end"))
+    for i, k in enumerate(keys):
+        cond = cond & _c(k).eqNullSafe(F.col(f"__k{i}"))
+    from_overlaps = zone.join(overlapping, cond, "inner").select(
+        *[_c(c) for c in fact_cols], "__copies", *[F.col(f"__take_{c}").alias(c) for c in take])
+    found = from_window.unionByName(from_overlaps)
+    missing_cond = None
+    found_keys = found.select(*[F.col(f"`{c}`").alias(f"__f{i}") for i, c in enumerate(fact_cols)]).distinct()
+    for i, c in enumerate(fact_cols):
+        eq = _c(c).eqNullSafe(F.col(f"__f{i}"))
+        missing_cond = eq if missing_cond is None else missing_cond & eq
+    unmatched = zone.join(found_keys, missing_cond, "left_anti").select(
+        *[_c(c) for c in fact_cols], "__copies", *[F.lit(None).cast(ver_types[c]).alias(c) for c in take])
+    repeated = (found.unionByName(unmatched)
+                .withColumn("__copy", F.explode(F.array_repeat(F.lit(1), F.col("__copies").cast("int"))))
+                .select(*[_c(c) for c in fact_cols], *[_c(c) for c in take]))
+    return plain.unionByName(repeated)

@@ -371,3 +371,25 @@ def test_transactional_tracked_status_runs(spark):
         ("B", "r4", "3", "N", day[2], day[4], now),
         ("A", "r5", "3", "Y", day[4], END, now),
     ])
+
+
+def test_as_of_join_returns_every_overlapping_version(spark):
+    from dimweave.operators import reports
+
+    dim = spark.createDataFrame([
+        (1, "A", datetime(2024, 1, 1), datetime(2024, 1, 20)),
+        (1, "B", datetime(2024, 1, 10), datetime(2024, 1, 15)),
+        (1, "C", datetime(2024, 1, 15), datetime(2024, 2, 1)),
+        (2, "X", datetime(2024, 1, 1), datetime(2024, 1, 5)),
+        (2, "Y", datetime(2024, 1, 8), END),
+    ], "acct_id int, status string, startdate timestamp, enddate timestamp")
+    # Made-up postings, one repeated, one before any version, one in a gap, one without a time.
+    facts = spark.createDataFrame([
+        (1, 1, datetime(2024, 1, 12)), (1, 1, datetime(2024, 1, 12)), (2, 1, datetime(2024, 1, 16)),
+        (3, 1, datetime(2024, 1, 25)), (4, 1, datetime(2023, 12, 1)), (5, 2, datetime(2024, 1, 6)),
+        (6, 2, datetime(2024, 1, 9)), (7, 2, None), (8, 9, datetime(2024, 1, 9)),
+    ], "posting_id int, acct_id int, posted_at timestamp")
+    out = reports.as_of_join(facts, dim, ["acct_id"], "posted_at", ["status"])
+    got = rows(out, ["posting_id", "status"])
+    assert got == order([(1, "A"), (1, "A"), (1, "B"), (1, "B"), (2, "A"), (2, "C"), (3, "C"), (4, None),
+                         (5, None), (6, "Y"), (7, None), (8, None)])
