@@ -303,3 +303,45 @@ def as_of_join(facts: DataFrame, versions: DataFrame, keys: list[str], at: str,
                 .withColumn("__copy", F.explode(F.array_repeat(F.lit(1), F.col("__copies").cast("int"))))
                 .select(*[_c(c) for c in fact_cols], *[_c(c) for c in take]))
     return plain.unionByName(repeated)
+
+
+def compact_versions(dim: DataFrame, keys: list[str], audit: AuditColumns | None = None) -> DataFrame:
+    """Merge consecutive versions of a key that are equal in every business column and touch.
+
+    Versions are ordered per key by (start, end); a version continues the previous one when
+    its business values are equal (null-safe, text exact) and it starts where the previous one
+    ends. A run of such versions becomes one version from the first start to the last end,
+    carrying the last version's other audit values. One window pass and one aggregation, both
+    partitioned by the key.
+    """
+    audit = audit or AuditColumns()
+    keys = resolve(dim, keys)
+    names = business_names(dim, audit)
+    values = [n for n in names if n not in keys]
+    start, end = _c(audit.start), _c(audit.end)
+    w = Window.partitionBy(*[_c(k) for k in keys]).orderBy(start, end, *[_c(v) for v in values])
+    row = row_struct(values)
+    continues = row.eqNullSafe(F.lag(row).over(w)) & (F.lag(end).over(w) == start)
+    runs = dim.withColumn("__new", F.when(continues, 0).otherwise(1))
+    runs = runs.withColumn("__run", F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    order = F.struct(start, end)
+    others = [c for c in dim.columns if c not in keys and c != audit.start]
+    merged = runs.groupBy(*[_c(k) for k in keys], "__run").agg(
+        F.min(start).alias(audit.start),
+        *[F.max_by(_c(c), order).alias(c) for c in others])
+    return merged.select(*[_c(c) for c in dim.columns])
+
+
+def repair_overlaps(dim: DataFrame, keys: list[str], audit: AuditColumns | None = None) -> DataFrame:
+    """End every version that overlaps its successor at the successor's start.
+
+    Versions are ordered per key by (start, end); all other columns stay as they are, and
+    versions that touch or leave a gap are unchanged.
+    """
+    audit = audit or AuditColumns()
+    keys = resolve(dim, keys)
+    values = [n for n in business_names(dim, audit) if n not in keys]
+    start, end = _c(audit.start), _c(audit.end)
+    w = Window.partitionBy(*[_c(k) for k in keys]).orderBy(start, end, *[_c(v) for v in values])
+    following = F.lead(start).over(w)
+    return dim.withColumn(audit.end, F.when(following.isNotNull() & (end > following), following).otherwise(end))

@@ -303,3 +303,14 @@ def export_partitioned(rows: DataFrame, path: str, partition_by: list[str]) -> D
     rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     spark = rows.sparkSession
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+# ------------------------------------------------------------------ maintenance
+def dimension_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer dimension with consecutive, touching, identical versions merged into one."""
+    return reports.compact_versions(dimension(spark, folder), CUSTOMER_KEY)
+
+
+def dimension_overlap_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer dimension with each overlapping version ended where its successor starts."""
+    return reports.repair_overlaps(dimension(spark, folder), CUSTOMER_KEY)

@@ -292,3 +292,28 @@ SELECT cust_id, startdate, list_filter([
     CASE WHEN branch_code IS DISTINCT FROM p.branch_code THEN 'branch_code' END], lambda x: x IS NOT NULL) AS changed
 FROM o WHERE p IS NOT NULL
 """
+
+_VALUES = ["full_name", "city", "segment", "credit_limit", "signup_date", "last_seen", "branch_code"]
+_ORDER = f"startdate, enddate, {', '.join(_VALUES)}"
+
+COMPACTED_VERSIONS = f"""
+WITH o AS (
+  SELECT *, lag(struct_pack({', '.join(_VALUES)})) OVER w AS pv, lag(enddate) OVER w AS pe
+  FROM customer_dim WINDOW w AS (PARTITION BY cust_id ORDER BY {_ORDER})),
+r AS (
+  SELECT *, sum(CASE WHEN pv IS NOT DISTINCT FROM struct_pack({', '.join(_VALUES)}) AND pe = startdate THEN 0 ELSE 1 END)
+              OVER (PARTITION BY cust_id ORDER BY {_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+  FROM o)
+SELECT cust_id, {', '.join(f'arg_max_null({c}, (startdate, enddate)) AS {c}' for c in _VALUES)},
+       arg_max_null(md5value, (startdate, enddate)) AS md5value, arg_max_null(batchid, (startdate, enddate)) AS batchid,
+       arg_max_null(currind, (startdate, enddate)) AS currind, min(startdate) AS startdate,
+       arg_max_null(enddate, (startdate, enddate)) AS enddate, arg_max_null(updatedate, (startdate, enddate)) AS updatedate
+FROM r GROUP BY cust_id, run
+"""
+
+REPAIRED_OVERLAPS = f"""
+SELECT {', '.join(BUSINESS)}, md5value, batchid, currind, startdate,
+       CASE WHEN lead(startdate) OVER w IS NOT NULL AND enddate > lead(startdate) OVER w THEN lead(startdate) OVER w
+            ELSE enddate END AS enddate, updatedate
+FROM customer_dim WINDOW w AS (PARTITION BY cust_id ORDER BY {_ORDER})
+"""

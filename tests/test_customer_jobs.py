@@ -38,6 +38,8 @@ CASES = [
     (customer.scd4_mini_dimension, customer_sql.PROFILE_MINI_DIMENSION),
     (customer.scd5_current_profile, customer_sql.CURRENT_PROFILE_BASE),
     (customer.version_change_columns, customer_sql.CHANGED_COLUMNS),
+    (customer.dimension_compaction, customer_sql.COMPACTED_VERSIONS),
+    (customer.dimension_overlap_repair, customer_sql.REPAIRED_OVERLAPS),
 ]
 
 

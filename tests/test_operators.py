@@ -393,3 +393,27 @@ def test_as_of_join_returns_every_overlapping_version(spark):
     got = rows(out, ["posting_id", "status"])
     assert got == order([(1, "A"), (1, "A"), (1, "B"), (1, "B"), (2, "A"), (2, "C"), (3, "C"), (4, None),
                          (5, None), (6, "Y"), (7, None), (8, None)])
+
+
+def test_compaction_and_overlap_repair(spark):
+    from dimweave.operators import reports
+
+    d = [datetime(2024, 1, day) for day in (1, 5, 9, 12, 20)]
+    dim = spark.createDataFrame([
+        (1, "Ann", None, "h1", "1", "N", d[0], d[1], d[1]),
+        (1, "Ann", None, "h2", "2", "N", d[1], d[2], d[2]),
+        (1, "Ann", "Oslo", "h3", "3", "N", d[2], d[4], d[2]),
+        (1, "Ann", "Oslo", "h4", "4", "Y", d[3], OPEN_END, d[3]),
+        (2, "Bo", "Rome", "h5", "1", "N", d[0], d[1], d[0]),
+        (2, "Bo", "Rome", "h6", "2", "Y", d[2], OPEN_END, d[2]),
+    ], PEOPLE_VERSIONS)
+    compact = rows(reports.compact_versions(dim, ["id"]), ["id", "name", "city", "batchid", "startdate", "enddate"])
+    assert compact == order([
+        (1, "Ann", None, "2", naive(d[0]), naive(d[2])),
+        (1, "Ann", "Oslo", "3", naive(d[2]), naive(d[4])),
+        (1, "Ann", "Oslo", "4", naive(d[3]), END),
+        (2, "Bo", "Rome", "1", naive(d[0]), naive(d[1])),
+        (2, "Bo", "Rome", "2", naive(d[2]), END),
+    ])
+    repaired = rows(reports.repair_overlaps(dim, ["id"]), ["id", "batchid", "enddate"])
+    assert (1, "3", naive(d[3])) in repaired and (2, "1", naive(d[1])) in repaired
