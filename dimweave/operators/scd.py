@@ -23,8 +23,10 @@ from dimweave.context import CURRENT_FLAG, HISTORY_FLAG, LoadContext
 from dimweave.functions.compare import key_match, resolve, row_struct
 from dimweave.functions.conform import conform
 from dimweave.functions.fingerprint import fingerprint_of
-from dimweave.operators.skew import BUCKET, MIN_HOT_ROWS, HotKeys, attach, find_hot_keys, order_value, split_rows
-from dimweave.operators.versions import business_schema, current_rows, history_rows
+from dimweave.operators.skew import (
+    BUCKET, MIN_HOT_ROWS, HotKeys, attach, find_hot_keys, measured_keys, order_value, split_rows,
+)
+from dimweave.operators.versions import business_schema, current_rows, expire_versions, history_rows
 
 ROLE = "__role"          # 0: a current version of the target, 1: a batch row
 EXISTING, INCOMING = 0, 1
@@ -68,7 +70,7 @@ def guard(bad: Column, message: str, keys: list[str]) -> Column:
 
 def scd2(target: DataFrame, batch: DataFrame, keys: list[str], ctx: LoadContext,
          tracked: list[str] | None = None, full: bool = False,
-         formats: dict[str, str] | None = None) -> DataFrame:
+         formats: dict[str, str] | None = None, split_untouched: bool = True) -> DataFrame:
     """Type 2 merge of a batch into a versioned target; returns the whole new table.
 
     Per key of the batch (null-safe): if a current version equals the batch row in every
@@ -81,6 +83,10 @@ def scd2(target: DataFrame, batch: DataFrame, keys: list[str], ctx: LoadContext,
     overwrites the current version in place (new values, fingerprint and update time).
     ``full``: the batch is the complete set of live keys, so current versions of absent keys
     are expired too.
+
+    ``split_untouched``: when the batch's distinct keys provably fit the session's broadcast
+    threshold, current versions are split by a broadcast semi/anti-join on those keys first,
+    and only the touched ones are shuffled; a small daily batch then never moves the dimension.
     """
     a = ctx.audit
     biz = business_schema(target, a)
@@ -94,6 +100,16 @@ def scd2(target: DataFrame, batch: DataFrame, keys: list[str], ctx: LoadContext,
     incoming = conform(batch, biz, formats, ctx.window_start).distinct()
     existing = current_rows(target, a)
     history = history_rows(target, a)
+    passed = None
+    if split_untouched:
+        # Current versions of keys the batch does not touch need no shuffle: they pass as they
+        # are (or close, for a full snapshot) beside a map-side anti-join with the batch keys.
+        batch_keys = measured_keys(incoming, keys)
+        if batch_keys is not None:
+            untouched = attach(existing, batch_keys, keys, [], "left_anti")
+            existing = attach(existing, batch_keys, keys, [], "left_semi")
+            passed = expire_versions(untouched, ctx) if full else untouched
+            history = history.unionByName(passed.select(*[_c(n) for n in all_names]))
 
     both = (existing.select(*[_c(n) for n in all_names], F.lit(EXISTING).alias(ROLE))
             .unionByName(incoming.select(*[_c(n) for n in names],
@@ -149,7 +165,8 @@ def scd2(target: DataFrame, batch: DataFrame, keys: list[str], ctx: LoadContext,
 def scd2_transactional(target: DataFrame, batch: DataFrame, keys: list[str], order_by: list[str],
                        ctx: LoadContext, effective: str | None = None,
                        tracked: list[str] | None = None, formats: dict[str, str] | None = None,
-                       split_hot_keys: bool = True, hot_key_rows: int = MIN_HOT_ROWS) -> DataFrame:
+                       split_hot_keys: bool = True, hot_key_rows: int = MIN_HOT_ROWS,
+                       split_untouched: bool = True) -> DataFrame:
     """Type 2 load of a batch holding several changes per key, in ``order_by`` order.
 
     Per key, the current version comes first, then the batch rows in order. With
@@ -169,6 +186,9 @@ def scd2_transactional(target: DataFrame, batch: DataFrame, keys: list[str], ord
     the first order column and sequenced range by range (see ``operators.skew``), so that no
     single task orders a hot key's rows alone; ``hot_key_rows`` is the least row count that
     makes a key hot. Not applied with ``tracked``.
+
+    ``split_untouched``: as in ``scd2``, current versions of keys absent from a batch whose keys
+    fit the broadcast threshold pass through without a shuffle.
     """
     a = ctx.audit
     biz = business_schema(target, a)
@@ -187,6 +207,11 @@ def scd2_transactional(target: DataFrame, batch: DataFrame, keys: list[str], ord
     existing = current_rows(target, a)
     history = history_rows(target, a)
     all_names = target.columns
+    if split_untouched:
+        batch_keys = measured_keys(incoming, keys)
+        if batch_keys is not None:
+            history = history.unionByName(attach(existing, batch_keys, keys, [], "left_anti"))
+            existing = attach(existing, batch_keys, keys, [], "left_semi")
     plan = _Sequence(target=target, biz=biz, keys=keys, values=values, order_cols=order_cols, eff_col=eff_col,
                      ctx=ctx, tracked=resolve(target, tracked) if tracked else None)
     hot = None

@@ -119,3 +119,31 @@ def split_rows(rows: DataFrame, hot: HotKeys) -> tuple[DataFrame, DataFrame]:
     cold = attach(rows, hot.bounds, hot.keys, [], "left_anti")
     warm = attach(rows, hot.bounds, hot.keys, [BOUNDS], "inner")
     return cold, warm
+
+
+def broadcast_limit(spark) -> int:
+    """The session's broadcast threshold in bytes (``spark.sql.autoBroadcastJoinThreshold``)."""
+    text = str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")).strip().lower()
+    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+    for suffix in sorted(units, key=len, reverse=True):
+        if text.endswith(suffix) and text[: -len(suffix)].strip().lstrip("-").isdigit():
+            return int(text[: -len(suffix)]) * units[suffix]
+    return int(text)
+
+
+def measured_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
+    """The distinct keys of ``rows`` when they provably fit the broadcast threshold, else None.
+
+    The size is measured, not estimated: one aggregation counts the distinct keys and the bytes
+    of their text, stopping early once the row count alone rules a broadcast out.
+    """
+    limit = broadcast_limit(rows.sparkSession)
+    if limit <= 0:
+        return None
+    distinct = rows.select(*[F.col(f"`{k}`") for k in keys]).distinct()
+    # A key costs at least 16 bytes in a broadcast hash relation.
+    if distinct.limit(limit // 16 + 1).count() > limit // 16:
+        return None
+    text = F.concat_ws("|", *[F.coalesce(F.col(f"`{k}`").cast("string"), F.lit("")) for k in keys])
+    size = distinct.agg(F.sum(F.octet_length(text) + 16 * len(keys))).first()[0] or 0
+    return distinct if size <= limit else None

@@ -23,15 +23,24 @@ def exchanges(plan: str) -> int:
 
 
 def test_type2_merge_plan(spark, small):
-    df = scd.scd2(customer.dimension(spark, small), customer.extract(spark, small), ["cust_id"], CTX)
+    df = scd.scd2(customer.dimension(spark, small), customer.extract(spark, small), ["cust_id"], CTX,
+                  split_untouched=False)
     plan = plan_text(df)
     assert not any(word in plan for word in FORBIDDEN)
     assert "Join" not in plan
     assert exchanges(plan) == 2
 
 
+def test_type2_merge_with_small_batch_moves_only_touched_keys(spark, small):
+    df = scd.scd2(customer.dimension(spark, small), customer.extract(spark, small), ["cust_id"], CTX)
+    plan = plan_text(df)
+    assert not any(word in plan for word in FORBIDDEN)
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+
+
 def test_transactional_plan(spark, small):
-    df = accounts.transactional(accounts.dimension(spark, small), accounts.feed(spark, small), split_hot_keys=False)
+    df = accounts.transactional(accounts.dimension(spark, small), accounts.feed(spark, small),
+                                split_hot_keys=False, split_untouched=False)
     plan = plan_text(df)
     assert not any(word in plan for word in FORBIDDEN)
     assert "Join" not in plan
@@ -92,3 +101,17 @@ def test_transactional_equals_type2_one_change_at_a_time(spark, changes):
         return sorted((tuple(r[c] for c in cols) for r in df.collect()), key=str)
 
     assert shape(at_once) == shape(stepwise)
+
+
+def test_untouched_split_changes_no_result(spark, small):
+    from compare import spark_rows
+
+    dim, batch = customer.dimension(spark, small), customer.extract(spark, small)
+    for options in ({}, {"full": True}, {"tracked": ["city", "segment"]}):
+        split = scd.scd2(dim, batch, ["cust_id"], CTX, **options)
+        whole = scd.scd2(dim, batch, ["cust_id"], CTX, split_untouched=False, **options)
+        assert spark_rows(split) == spark_rows(whole)
+    acc, feed = accounts.dimension(spark, small), accounts.feed(spark, small)
+    split = accounts.transactional(acc, feed)
+    whole = accounts.transactional(acc, feed, split_untouched=False)
+    assert spark_rows(split) == spark_rows(whole)
