@@ -104,7 +104,7 @@ def scd2(target: DataFrame, batch: DataFrame, keys: list[str], ctx: LoadContext,
     if split_untouched:
         # Current versions of keys the batch does not touch need no shuffle: they pass as they
         # are (or close, for a full snapshot) beside a map-side anti-join with the batch keys.
-        batch_keys = measured_keys(incoming, keys)
+        batch_keys = measured_keys(incoming, keys, raw=batch)
         if batch_keys is not None:
             untouched = attach(existing, batch_keys, keys, [], "left_anti")
             existing = attach(existing, batch_keys, keys, [], "left_semi")
@@ -208,7 +208,7 @@ def scd2_transactional(target: DataFrame, batch: DataFrame, keys: list[str], ord
     history = history_rows(target, a)
     all_names = target.columns
     if split_untouched:
-        batch_keys = measured_keys(incoming, keys)
+        batch_keys = measured_keys(incoming, keys, raw=batch)
         if batch_keys is not None:
             history = history.unionByName(attach(existing, batch_keys, keys, [], "left_anti"))
             existing = attach(existing, batch_keys, keys, [], "left_semi")

@@ -131,19 +131,22 @@ def broadcast_limit(spark) -> int:
     return int(text)
 
 
-def measured_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
+def measured_keys(rows: DataFrame, keys: list[str], raw: DataFrame | None = None) -> DataFrame | None:
     """The distinct keys of ``rows`` when they provably fit the broadcast threshold, else None.
 
-    The size is measured, not estimated: one aggregation counts the distinct keys and the bytes
-    of their text, stopping early once the row count alone rules a broadcast out.
+    The size is measured, not estimated. A first probe counts rows of ``raw`` (the batch as
+    landed) only up to the most a broadcast could hold, so a large batch is ruled out after
+    reading that many rows; then one aggregation measures the distinct keys' bytes.
     """
     limit = broadcast_limit(rows.sparkSession)
     if limit <= 0:
         return None
-    distinct = rows.select(*[F.col(f"`{k}`") for k in keys]).distinct()
-    # A key costs at least 16 bytes in a broadcast hash relation.
-    if distinct.limit(limit // 16 + 1).count() > limit // 16:
+    # A key costs at least 16 bytes per column and 8 per row in a broadcast hash relation.
+    most = limit // (16 * len(keys) + 8)
+    probe = raw if raw is not None else rows
+    if probe.limit(most + 1).count() > most:
         return None
+    distinct = rows.select(*[F.col(f"`{k}`") for k in keys]).distinct()
     text = F.concat_ws("|", *[F.coalesce(F.col(f"`{k}`").cast("string"), F.lit("")) for k in keys])
     size = distinct.agg(F.sum(F.octet_length(text) + 16 * len(keys))).first()[0] or 0
     return distinct if size <= limit else None

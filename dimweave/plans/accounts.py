@@ -189,7 +189,8 @@ def postings(spark: SparkSession, folder: str) -> DataFrame:
 
 def ledger_status_as_of_join(spark: SparkSession, folder: str) -> DataFrame:
     """Each posting with the account status valid when it was posted, after the feed load."""
-    dim = transactional(dimension(spark, folder), feed(spark, folder))
+    # The loaded dimension feeds several branches of the join: materialize it once, durably.
+    dim = transactional(dimension(spark, folder), feed(spark, folder)).checkpoint()
     facts = postings(spark, folder).select("posting_id", "acct_id", "posted_at", "amount")
     return reports.as_of_join(facts, dim, ACCOUNT_KEY, "posted_at", ["status", "startdate"])
 
