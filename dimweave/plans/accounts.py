@@ -18,7 +18,7 @@ from dimweave.functions.conform import conform, parse_integer
 from dimweave.functions.fingerprint import fingerprint_of
 from dimweave.operators import reports, scd, versions
 from dimweave.plans.dataset import ACCOUNT_KEY, FEED_EFFECTIVE, FEED_ORDER, LEDGER_SCHEMA, context, landed, provision
-from dimweave.sources.warehouse import Warehouse
+from dimweave.sources.warehouse import Warehouse, durable
 
 DIM = "dw.account_dim"
 FEED = "stage.acct_status_feed"
@@ -190,7 +190,7 @@ def postings(spark: SparkSession, folder: str) -> DataFrame:
 def ledger_status_as_of_join(spark: SparkSession, folder: str) -> DataFrame:
     """Each posting with the account status valid when it was posted, after the feed load."""
     # The loaded dimension feeds several branches of the join: materialize it once, durably.
-    dim = transactional(dimension(spark, folder), feed(spark, folder)).checkpoint()
+    dim = durable(transactional(dimension(spark, folder), feed(spark, folder)))
     facts = postings(spark, folder).select("posting_id", "acct_id", "posted_at", "amount")
     return reports.as_of_join(facts, dim, ACCOUNT_KEY, "posted_at", ["status", "startdate"])
 

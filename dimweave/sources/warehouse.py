@@ -51,6 +51,21 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def durable(df: DataFrame) -> DataFrame:
+    """``df`` materialized on shared storage, with its lineage cut.
+
+    Uses the context's checkpoint directory when one is set; otherwise writes Parquet under the
+    shared work root and reads it back. Either way a lost executor does not force a recompute
+    of everything upstream.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    path = f"{work_root(spark)}/dimweave/materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _ident(name: str) -> str:
     if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", name):
         raise ValueError(f"not a plain identifier: {name!r}")
