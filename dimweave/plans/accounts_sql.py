@@ -27,9 +27,10 @@ def _sequenced(effective: bool) -> str:
     cs AS (SELECT acct_id, max(startdate) AS cur_start FROM cur GROUP BY acct_id),
     live AS (SELECT f.* FROM f LEFT JOIN cs ON f.acct_id = cs.acct_id {late}),
     seq AS (SELECT 0 AS role, acct_id, status, status_reason, startdate AS s0, CAST(NULL AS TIMESTAMPTZ) AS t,
-                   CAST(NULL AS BIGINT) AS fid FROM cur
+                   CAST(NULL AS BIGINT) AS fid, md5value, batchid, currind, enddate, updatedate FROM cur
             UNION ALL
-            SELECT 1, acct_id, status, status_reason, NULL, event_ts, feed_id FROM live),
+            SELECT 1, acct_id, status, status_reason, NULL, event_ts, feed_id, NULL, NULL, NULL, NULL, NULL
+            FROM live),
     o AS (SELECT *, lag(status) OVER w AS ps, lag(status_reason) OVER w AS pr, lag(role) OVER w AS prole
           FROM seq WINDOW w AS (PARTITION BY acct_id ORDER BY role, s0 NULLS FIRST, t, fid)),
     surv AS (SELECT * FROM o WHERE role = 1 AND NOT (prole IS NOT NULL AND status IS NOT DISTINCT FROM ps
@@ -136,3 +137,43 @@ WITH dim AS ({TRANSACTIONAL_LOAD}),
 SELECT p.posting_id, p.acct_id, p.posted_at, p.amount, d.status, d.startdate
 FROM p LEFT JOIN dim d ON d.acct_id = p.acct_id AND d.startdate <= p.posted_at AND p.posted_at < d.enddate
 """
+
+TRANSACTIONAL_TRACKED_STATUS = f"""
+WITH {_sequenced(True)},
+seq2 AS (
+  SELECT role, acct_id, status, status_reason, s0 AS st, s0, t, fid, md5value, batchid, currind, enddate, updatedate
+  FROM o WHERE role = 0
+  UNION ALL
+  SELECT role, acct_id, status, status_reason, t, s0, t, fid, NULL, NULL, NULL, NULL, NULL FROM surv),
+numbered AS (
+  SELECT *, row_number() OVER w AS rn, lag(status) OVER w AS prev_status
+  FROM seq2 WINDOW w AS (PARTITION BY acct_id ORDER BY role, s0 NULLS FIRST, t, fid)),
+r AS (
+  SELECT *, sum(CASE WHEN role = 0 OR status IS DISTINCT FROM prev_status THEN 1 ELSE 0 END)
+              OVER (PARTITION BY acct_id ORDER BY rn ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+  FROM numbered),
+runs AS (
+  SELECT acct_id, run, arg_min_null(role, rn) AS first_role, arg_min_null(st, rn) AS run_start,
+         arg_max_null(status, rn) AS status, arg_max_null(status_reason, rn) AS status_reason, count(*) AS n,
+         arg_min_null(md5value, rn) AS md5value, arg_min_null(batchid, rn) AS batchid,
+         arg_min_null(currind, rn) AS currind, arg_min_null(enddate, rn) AS enddate,
+         arg_min_null(updatedate, rn) AS updatedate
+  FROM r GROUP BY acct_id, run),
+k AS (SELECT acct_id, count(*) FILTER (WHERE role = 1) AS survivors FROM r GROUP BY acct_id),
+nx AS (SELECT runs.*, k.survivors, lead(run_start) OVER (PARTITION BY runs.acct_id ORDER BY run) AS next_start
+       FROM runs JOIN k ON k.acct_id = runs.acct_id)
+SELECT * FROM account_dim WHERE currind IS DISTINCT FROM 'Y'
+UNION ALL
+SELECT acct_id, status, status_reason, md5value, batchid, currind, run_start, enddate, updatedate
+FROM nx WHERE first_role = 0 AND survivors = 0
+UNION ALL
+SELECT acct_id, status, status_reason,
+       CASE WHEN n = 1 THEN md5value ELSE {account_fingerprint()} END,
+       batchid, CASE WHEN next_start IS NULL THEN 'Y' ELSE 'N' END, run_start,
+       coalesce(next_start, {OPEN_END}), {AS_OF}
+FROM nx WHERE first_role = 0 AND survivors > 0
+UNION ALL
+SELECT acct_id, status, status_reason, {account_fingerprint()}, '100', CASE WHEN next_start IS NULL THEN 'Y' ELSE 'N' END,
+       run_start, coalesce(next_start, {OPEN_END}), {AS_OF}
+FROM nx WHERE first_role = 1
+"""
