@@ -120,7 +120,7 @@ class Warehouse:
 
     def partition_columns(self, name: str) -> list[str]:
         db, table = split_name(name)
-        cols = self.spark.catalog.listColumns(table.lower(), self.database(db))
+        cols = self.spark.catalog.listColumns(f"`{self.database(db)}`.`{table.lower()}`")
         return [c.name for c in cols if c.isPartition]
 
     # ----------------------------------------------------------------- definitions
