@@ -113,7 +113,7 @@ def load_append(spark: SparkSession, folder: str) -> DataFrame:
     wh = provision(spark, folder, dimensions=(), declared={LEDGER: LEDGER_SCHEMA})
     rows = conform(wh.read("stage.ledger_extract"), LEDGER_SCHEMA, ledger_formats(spark, folder),
                    context().window_start)
-    wh.append(LEDGER, rows)
+    wh.append_once(LEDGER, rows, context().batch_id)
     return wh.read(LEDGER)
 
 

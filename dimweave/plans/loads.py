@@ -172,20 +172,22 @@ def finished(wh: Warehouse, spec: LoadSpec, ctx: LoadContext) -> bool:
 
 
 def apply_spec(wh: Warehouse, spec: LoadSpec, ctx: LoadContext) -> None:
-    """Convert the spec's source and load it into its target by its strategy."""
+    """Convert the spec's source, load it into its target by its strategy and log the load."""
     source = wh.read(spec.source)
     target = wh.read(spec.target)
     formats = spec.formats
     if spec.strategy in ("Append", "TruncateLoad"):
         converted = conform(source, target.schema, formats, ctx.window_start)
         if spec.strategy == "Append":
-            wh.append(spec.target, converted)
+            wh.append_once(spec.target, converted, ctx.batch_id, spec.strategy)
         else:
             wh.replace(spec.target, converted)
+            wh.record_load(spec.target, ctx.batch_id, spec.strategy, wh.read(spec.target).count())
         return
     if wh.has_staged(spec.target, ctx.batch_id):
         # A previous run staged this result but died before publishing it.
         wh.publish_staged(spec.target, ctx.batch_id)
+        wh.record_load(spec.target, ctx.batch_id, spec.strategy, wh.read(spec.target).count())
         return
     if spec.strategy == "Type1":
         result = scd1(target, conform(source, target.schema, formats, ctx.window_start), list(spec.keys))
@@ -197,6 +199,7 @@ def apply_spec(wh: Warehouse, spec: LoadSpec, ctx: LoadContext) -> None:
                                     effective=spec.effective,
                                     tracked=list(spec.tracked) if spec.tracked else None, formats=formats)
     wh.overwrite_from_self(spec.target, result, ctx.batch_id)
+    wh.record_load(spec.target, ctx.batch_id, spec.strategy, wh.read(spec.target).count())
 
 
 def run_loads(wh: Warehouse, specs: list[LoadSpec], ctx: LoadContext) -> DataFrame:
@@ -212,8 +215,6 @@ def run_loads(wh: Warehouse, specs: list[LoadSpec], ctx: LoadContext) -> DataFra
         if not skipped:
             apply_spec(wh, spec, ctx)
         rows_out = wh.read(spec.target).count()
-        if not skipped:
-            wh.record_load(spec.target, ctx.batch_id, spec.strategy, rows_out)
         rows_in = wh.read(spec.source).count()
         report.append((spec.seq, spec.target, spec.strategy, rows_in, rows_out, skipped))
     return wh.spark.createDataFrame(report, REPORT_SCHEMA)

@@ -36,7 +36,9 @@ LOG_SCHEMA = T.StructType([
     T.StructField("strategy", T.StringType()),
     T.StructField("rows_out", T.LongType()),
     T.StructField("finished_at", T.TimestampType()),
+    T.StructField("state", T.StringType()),
 ])
+FINISHED, STAGED = "finished", "staged"
 
 
 def work_root(spark: SparkSession) -> str:
@@ -197,25 +199,54 @@ class Warehouse:
     def _log_name(self) -> str:
         return f"meta.{LOG_TABLE}"
 
-    def record_load(self, target: str, batch_id: str, strategy: str, rows_out: int) -> None:
-        """Durably note that ``target`` holds batch ``batch_id``."""
+    def record_load(self, target: str, batch_id: str, strategy: str, rows_out: int,
+                    state: str = FINISHED) -> None:
+        """Durably note that ``target`` holds batch ``batch_id`` (or, ``staged``, is about to)."""
         if not self.exists(self._log_name()):
             self.create(self._log_name(), LOG_SCHEMA)
-        row = [(target, str(batch_id), strategy, int(rows_out), datetime.now(timezone.utc))]
+        row = [(target, str(batch_id), strategy, int(rows_out), datetime.now(timezone.utc), state)]
         self.append(self._log_name(), self.spark.createDataFrame(row, LOG_SCHEMA))
 
+    def _log_rows(self, target: str, state: str = FINISHED) -> DataFrame | None:
+        if not self.exists(self._log_name()):
+            return None
+        return self.read(self._log_name()).filter((F.col("target") == target) & (F.col("state") == state))
+
     def loaded_batches(self, target: str) -> set[str]:
         """Batch ids recorded as loaded into ``target`` (one row per finished load)."""
-        if not self.exists(self._log_name()):
-            return set()
-        log = self.read(self._log_name()).filter(F.col("target") == target).select("batch_id").distinct()
-        return {r[0] for r in log.collect()}
+        log = self._log_rows(target)
+        return set() if log is None else {r[0] for r in log.select("batch_id").distinct().collect()}
 
     def loaded(self, target: str, batch_id: str) -> bool:
-        if not self.exists(self._log_name()):
-            return False
-        log = self.read(self._log_name())
-        return not log.filter((F.col("target") == target) & (F.col("batch_id") == str(batch_id))).isEmpty()
+        log = self._log_rows(target)
+        return log is not None and not log.filter(F.col("batch_id") == str(batch_id)).isEmpty()
+
+    def append_once(self, name: str, df: DataFrame, batch_id: str, strategy: str = "Append") -> None:
+        """Append ``df`` to a table exactly once per ``batch_id``, across crashes and reruns.
+
+        The rows are staged durably and the table's row count before the append is logged;
+        then the rows are appended, the load is logged as finished and the staged copy dropped.
+        A rerun that finds the staged copy compares the table's count with the logged one to
+        tell whether the append already happened. One writer per table is assumed.
+        """
+        if self.loaded(name, batch_id):
+            return
+        staged = self.staged_name(name, batch_id)
+        if not self.has_staged(name, batch_id):
+            before = self.read(name).count()
+            self.ensure_database("staging")
+            self._aligned(name, df).write.mode("overwrite").format("parquet").saveAsTable(staged)
+            self.record_load(name, batch_id, strategy, before, state=STAGED)
+        marks = self._log_rows(name, STAGED).filter(F.col("batch_id") == str(batch_id))
+        before = marks.agg(F.max("rows_out")).first()[0]
+        rows = self.spark.table(staged)
+        added, now = rows.count(), self.read(name).count()
+        if now == before:
+            self.append(name, rows)
+        elif now != before + added:
+            raise RuntimeError(f"{name} holds {now} rows; expected {before} or {before + added} for batch {batch_id}")
+        self.record_load(name, batch_id, strategy, before + added)
+        self.spark.sql(f"DROP TABLE IF EXISTS {staged}")
 
     def holds_batch(self, target: str, batch_column: str, batch_id: str) -> bool:
         """Whether the table has a version written by ``batch_id``."""

@@ -48,3 +48,20 @@ def test_invalid_specs_are_reported_and_stop_the_run(spark, small):
 def test_data_set_specs_are_valid(spark, small):
     out = ledger.validate_load_specs(spark, small).collect()
     assert all(r.valid and r.problems == [] for r in out)
+
+
+def test_append_once_survives_a_crash_after_the_append(spark, small):
+    wh = provision(spark, small)
+    rows = wh.read("stage.ledger_extract")
+    converted = loads.conform(rows, wh.read("dw.ledger").schema, ledger.ledger_formats(spark, small), 1944)
+    wh.append_once("dw.ledger", converted, "7")
+    once = wh.read("dw.ledger").count()
+    wh.append_once("dw.ledger", converted, "7")
+    assert wh.read("dw.ledger").count() == once == rows.count()
+    # A run that appended batch 8 but died before logging it: staged copy and mark, rows in place.
+    wh.stage("dw.ledger", converted, "8")
+    wh.record_load("dw.ledger", "8", "Append", once, state="staged")
+    wh.append("dw.ledger", wh.spark.table(wh.staged_name("dw.ledger", "8")))
+    wh.append_once("dw.ledger", converted, "8")
+    assert wh.read("dw.ledger").count() == 2 * once
+    assert wh.loaded("dw.ledger", "8")
