@@ -24,7 +24,7 @@ from dimweave.functions.compare import key_match, resolve, row_struct
 from dimweave.functions.conform import conform
 from dimweave.functions.fingerprint import fingerprint_of
 from dimweave.operators.skew import (
-    BUCKET, MIN_HOT_ROWS, HotKeys, attach, find_hot_keys, measured_keys, order_value, split_rows,
+    BUCKET, MIN_HOT_ROWS, HotKeys, attach, find_hot_keys, key_profile, measured_keys, order_value, split_rows,
 )
 from dimweave.operators.versions import business_schema, current_rows, expire_versions, history_rows
 
@@ -207,8 +207,11 @@ def scd2_transactional(target: DataFrame, batch: DataFrame, keys: list[str], ord
     existing = current_rows(target, a)
     history = history_rows(target, a)
     all_names = target.columns
+    raw = conform(batch, biz, formats, ctx.window_start, keep=extra)
+    # One aggregation over the batch's keys decides both the untouched split and the hot keys.
+    profile = key_profile(raw, keys) if split_untouched or (split_hot_keys and not tracked) else None
     if split_untouched:
-        batch_keys = measured_keys(incoming, keys, raw=batch)
+        batch_keys = measured_keys(incoming, keys, profile=profile)
         if batch_keys is not None:
             history = history.unionByName(attach(existing, batch_keys, keys, [], "left_anti"))
             existing = attach(existing, batch_keys, keys, [], "left_semi")
@@ -216,8 +219,7 @@ def scd2_transactional(target: DataFrame, batch: DataFrame, keys: list[str], ord
                      ctx=ctx, tracked=resolve(target, tracked) if tracked else None)
     hot = None
     if split_hot_keys and not tracked:
-        raw = conform(batch, biz, formats, ctx.window_start, keep=extra)
-        hot = find_hot_keys(raw, keys, order_cols[0], min_rows=hot_key_rows)
+        hot = find_hot_keys(raw, keys, order_cols[0], min_rows=hot_key_rows, profile=profile)
     if hot is None:
         out = _sequence(plan, existing, incoming)
     else:

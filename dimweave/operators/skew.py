@@ -82,11 +82,43 @@ def attach(rows: DataFrame, summary: DataFrame, on: list[str], columns: list[str
     return joined.drop(*[f"__on{i}" for i in range(len(on))])
 
 
+@dataclass(frozen=True)
+class KeyProfile:
+    """How a batch's rows spread over its keys, measured in one aggregation."""
+
+    rows: int
+    keys: int
+    largest: int
+    key_bytes: int
+
+
+def _key_text(keys: list[str]) -> Column:
+    return F.concat_ws("|", *[F.coalesce(F.col(f"`{k}`").cast("string"), F.lit("")) for k in keys])
+
+
+def key_counts(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return rows.groupBy(*[F.col(f"`{k}`") for k in keys]).agg(
+        F.count(F.lit(1)).alias("__n"), F.max(F.octet_length(_key_text(keys))).alias("__bytes"))
+
+
+def key_profile(rows: DataFrame, keys: list[str]) -> KeyProfile:
+    """Rows, distinct keys, rows of the largest key and bytes of the distinct keys of ``rows``.
+
+    The bytes count each key's text plus 16 bytes per key column, at least what a broadcast
+    hash relation of the keys takes.
+    """
+    keys = resolve(rows, keys)
+    total, distinct, largest, size = key_counts(rows, keys).agg(
+        F.sum("__n"), F.count(F.lit(1)), F.max("__n"), F.sum(F.col("__bytes") + 16 * len(keys))).first()
+    return KeyProfile(rows=total or 0, keys=distinct or 0, largest=largest or 0, key_bytes=size or 0)
+
+
 def find_hot_keys(rows: DataFrame, keys: list[str], order_col: str, partitions: int | None = None,
-                  min_rows: int = MIN_HOT_ROWS) -> HotKeys | None:
+                  min_rows: int = MIN_HOT_ROWS, profile: KeyProfile | None = None) -> HotKeys | None:
     """Keys holding more than a fair share of ``rows``, with order ranges to split them by.
 
-    Returns None when no key is hot or the first order column has no numeric stand-in.
+    Returns None when no key is hot or the first order column has no numeric stand-in. A
+    ``profile`` already measured for ``rows`` saves the first aggregation.
     """
     keys = resolve(rows, keys)
     order_col = resolve(rows, [order_col])[0]
@@ -94,13 +126,12 @@ def find_hot_keys(rows: DataFrame, keys: list[str], order_col: str, partitions:
     if value is None:
         return None
     partitions = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-    # One job for the common case: the total and the largest key tell whether any key is hot.
-    total, largest = counts.agg(F.sum("__n"), F.max("__n")).first()
-    total, largest = total or 0, largest or 0
+    profile = profile or key_profile(rows, keys)
+    total, largest = profile.rows, profile.largest
     threshold = max(min_rows, total / (2 * partitions))
     if largest <= threshold:
         return None
+    counts = key_counts(rows, keys)
     # At most 2 * partitions keys can pass the threshold: a bounded list.
     hot = counts.filter(F.col("__n") > threshold).collect()
     largest = max(r["__n"] for r in hot)
@@ -131,22 +162,25 @@ def broadcast_limit(spark) -> int:
     return int(text)
 
 
-def measured_keys(rows: DataFrame, keys: list[str], raw: DataFrame | None = None) -> DataFrame | None:
+def measured_keys(rows: DataFrame, keys: list[str], raw: DataFrame | None = None,
+                  profile: KeyProfile | None = None) -> DataFrame | None:
     """The distinct keys of ``rows`` when they provably fit the broadcast threshold, else None.
 
-    The size is measured, not estimated. A first probe counts rows of ``raw`` (the batch as
-    landed) only up to the most a broadcast could hold, so a large batch is ruled out after
-    reading that many rows; then one aggregation measures the distinct keys' bytes.
+    The size is measured, not estimated. Without a ``profile``, a first probe counts rows of
+    ``raw`` (the batch as landed) only up to the most a broadcast could hold, so a large batch
+    is ruled out after reading that many rows; then one aggregation measures the keys' bytes.
     """
     limit = broadcast_limit(rows.sparkSession)
     if limit <= 0:
         return None
-    # A key costs at least 16 bytes per column and 8 per row in a broadcast hash relation.
-    most = limit // (16 * len(keys) + 8)
-    probe = raw if raw is not None else rows
-    if probe.limit(most + 1).count() > most:
+    keys = resolve(rows, keys)
+    if profile is None:
+        # A key costs at least 16 bytes per column and 8 per row in a broadcast hash relation.
+        most = limit // (16 * len(keys) + 8)
+        probe = raw if raw is not None else rows
+        if probe.limit(most + 1).count() > most:
+            return None
+        profile = key_profile(rows, keys)
+    if profile.key_bytes + 8 * profile.keys > limit:
         return None
-    distinct = rows.select(*[F.col(f"`{k}`") for k in keys]).distinct()
-    text = F.concat_ws("|", *[F.coalesce(F.col(f"`{k}`").cast("string"), F.lit("")) for k in keys])
-    size = distinct.agg(F.sum(F.octet_length(text) + 16 * len(keys))).first()[0] or 0
-    return distinct if size <= limit else None
+    return rows.select(*[F.col(f"`{k}`") for k in keys]).distinct()
