@@ -27,6 +27,7 @@ from dimweave.operators.skew import (
     BUCKET, MIN_HOT_ROWS, HotKeys, attach, find_hot_keys, key_profile, measured_keys, order_value, split_rows,
 )
 from dimweave.operators.versions import business_schema, current_rows, expire_versions, history_rows
+from dimweave.sources.warehouse import durable
 
 ROLE = "__role"          # 0: a current version of the target, 1: a batch row
 EXISTING, INCOMING = 0, 1
@@ -185,7 +186,7 @@ def scd2_transactional(target: DataFrame, batch: DataFrame, keys: list[str], ord
     ``split_hot_keys``: keys holding more than a fair share of the batch are cut into ranges of
     the first order column and sequenced range by range (see ``operators.skew``), so that no
     single task orders a hot key's rows alone; ``hot_key_rows`` is the least row count that
-    makes a key hot. Not applied with ``tracked``.
+    makes a key hot.
 
     ``split_untouched``: as in ``scd2``, current versions of keys absent from a batch whose keys
     fit the broadcast threshold pass through without a shuffle.
@@ -209,7 +210,7 @@ def scd2_transactional(target: DataFrame, batch: DataFrame, keys: list[str], ord
     all_names = target.columns
     raw = conform(batch, biz, formats, ctx.window_start, keep=extra)
     # One aggregation over the batch's keys decides both the untouched split and the hot keys.
-    profile = key_profile(raw, keys) if split_untouched or (split_hot_keys and not tracked) else None
+    profile = key_profile(raw, keys) if split_untouched or split_hot_keys else None
     if split_untouched:
         batch_keys = measured_keys(incoming, keys, profile=profile)
         if batch_keys is not None:
@@ -218,12 +219,14 @@ def scd2_transactional(target: DataFrame, batch: DataFrame, keys: list[str], ord
     plan = _Sequence(target=target, biz=biz, keys=keys, values=values, order_cols=order_cols, eff_col=eff_col,
                      ctx=ctx, tracked=resolve(target, tracked) if tracked else None)
     hot = None
-    if split_hot_keys and not tracked:
+    if split_hot_keys:
         hot = find_hot_keys(raw, keys, order_cols[0], min_rows=hot_key_rows, profile=profile)
     if hot is None:
         out = _sequence(plan, existing, incoming)
     else:
         cold_in, hot_in = split_rows(incoming, hot)
+        # The hot keys' rows feed several summaries below: materialize them once.
+        hot_in = durable(hot_in)
         cold_ex = attach(existing, hot.bounds, keys, [], "left_anti")
         hot_ex = attach(existing, hot.bounds, keys, [], "left_semi")
         out = _sequence(plan, cold_ex, cold_in).unionByName(_sequence_hot(plan, hot_ex, hot_in, hot))
@@ -360,9 +363,10 @@ def _sequence_hot(plan: _Sequence, existing: DataFrame, incoming: DataFrame, hot
     order_row = F.struct(*[_c(c) for c in plan.order_cols])
     eff = _c(plan.eff_col).cast(T.TimestampType()) if plan.eff_col else F.lit(None).cast(T.TimestampType())
     current = (existing.groupBy(*[_c(k) for k in keys])
-               .agg(F.max(_c(a.start)).alias("__cur_start"), F.max_by(row, _c(a.start)).alias("__cur_row")))
+               .agg(F.max(_c(a.start)).alias("__cur_start"), F.max_by(row, _c(a.start)).alias("__cur_row"),
+                    F.max_by(_c(a.batch), _c(a.start)).alias("__cur_batch")))
     rows = incoming.withColumn("__eff", eff)
-    rows = attach(rows, current, keys, ["__cur_start", "__cur_row"])
+    rows = attach(rows, current, keys, ["__cur_start", "__cur_row", "__cur_batch"])
     if plan.eff_col:
         rows = rows.filter(F.col("__cur_start").isNull() | (F.col("__eff") > F.col("__cur_start")))
     first_order = plan.order_cols[0]
@@ -380,8 +384,10 @@ def _sequence_hot(plan: _Sequence, existing: DataFrame, incoming: DataFrame, hot
     rows = attach(rows, lasts, keys + [BUCKET], ["__carry"])
     previous = F.when(F.col("__rn") == 1, F.coalesce(F.col("__carry"), F.col("__cur_row"))).otherwise(F.col("__prev_row"))
     clash = (F.col("__rn") > 1) & order_row.eqNullSafe(F.col("__prev_order"))
-    survivors = rows.filter(guard(clash, "two different batch rows share key and order", keys)
-                            & ~row.eqNullSafe(previous))
+    survivors = durable(rows.filter(guard(clash, "two different batch rows share key and order", keys)
+                                    & ~row.eqNullSafe(previous)))
+    if plan.tracked:
+        return _tracked_hot(plan, existing, survivors, in_range, by_range)
 
     start_of = plan.start_of()
     survivors = survivors.withColumn("__next", F.lead(start_of).over(in_range))
@@ -398,6 +404,72 @@ def _sequence_hot(plan: _Sequence, existing: DataFrame, incoming: DataFrame, hot
     return current_out.unionByName(opened)
 
 
+def _tracked_hot(plan: _Sequence, existing: DataFrame, survivors: DataFrame, in_range: Window,
+                 by_range: Window) -> DataFrame:
+    """Tracked runs for hot keys whose survivors are sequenced per (key, range).
+
+    A run of survivors equal in the tracked columns may span ranges. Each range learns from the
+    ranges before it, through per-range summaries, the tracked values its first survivor
+    continues (else the current version's) and where a run still open at its start began; it
+    learns from the range after it whether that range's first survivor begins a run. A run that
+    began at the current version updates it in place, keeping its start and batch id.
+    """
+    a, ctx, keys = plan.ctx.audit, plan.ctx, plan.keys
+    key_cols = [_c(k) for k in keys]
+    tracked_values = [t for t in plan.tracked if t in plan.values]
+    tracked_row = row_struct(tracked_values)
+    order_row = F.struct(*[_c(c) for c in plan.order_cols])
+    start_of = plan.start_of()
+    current_tracked = F.when(F.col("__cur_row").isNotNull(),
+                             F.struct(*[F.col("__cur_row").getField(v).alias(v) for v in tracked_values]))
+
+    lasts = (survivors.groupBy(*key_cols, F.col(BUCKET)).agg(F.max_by(tracked_row, order_row).alias("__last_t"))
+             .withColumn("__carry_t", F.lag("__last_t").over(by_range)).drop("__last_t"))
+    rows = attach(survivors, lasts, keys + [BUCKET], ["__carry_t"])
+    rows = rows.withColumns({"__srn": F.row_number().over(in_range), "__prev_t": F.lag(tracked_row).over(in_range)})
+    before = F.when(F.col("__srn") == 1, F.coalesce(F.col("__carry_t"), current_tracked)).otherwise(F.col("__prev_t"))
+    rows = rows.withColumn("__begins", ~tracked_row.eqNullSafe(before))
+    running = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = durable(rows.withColumn("__run_start",
+                                   F.last(F.when(F.col("__begins"), start_of), ignorenulls=True).over(running)))
+
+    earlier = by_range.rowsBetween(Window.unboundedPreceding, -1)
+    ranges = (rows.groupBy(*key_cols, F.col(BUCKET))
+              .agg(F.max_by("__run_start", order_row).alias("__open_start"),
+                   F.min_by("__begins", order_row).alias("__first_begins"),
+                   F.min_by(start_of, order_row).alias("__first"), F.count(F.lit(1)).alias("__n"))
+              .withColumns({"__carry_start": F.last("__open_start", ignorenulls=True).over(earlier),
+                            "__next_begins": F.lead("__first_begins").over(by_range),
+                            "__next_range": F.lead("__first").over(by_range)}))
+    rows = attach(rows, ranges, keys + [BUCKET], ["__carry_start", "__next_begins", "__next_range"])
+    run_start = F.coalesce(F.col("__run_start"), F.col("__carry_start"))
+    rows = rows.withColumns({
+        "__run_ends": F.coalesce(F.lead("__begins").over(in_range), F.col("__next_begins"), F.lit(True)),
+        "__next": F.coalesce(F.lead(start_of).over(in_range), F.col("__next_range")),
+        "__from_current": run_start.isNull(),
+        "__start": F.coalesce(run_start, F.col("__cur_start")),
+    })
+    ends = rows.filter(F.col("__run_ends"))
+    next_start, from_current = F.col("__next"), F.col("__from_current")
+    opened = ends.select(
+        *[_c(n) for n in plan.names],
+        fingerprint_of(plan.biz.fields).alias(a.fingerprint),
+        F.when(from_current, F.col("__cur_batch")).otherwise(F.lit(ctx.batch_id)).alias(a.batch),
+        F.when(next_start.isNull(), F.lit(CURRENT_FLAG)).otherwise(F.lit(HISTORY_FLAG)).alias(a.flag),
+        F.col("__start").alias(a.start),
+        F.coalesce(next_start, ctx.open_end_lit()).alias(a.end),
+        ctx.as_of_lit().alias(a.updated))
+
+    per_key = (ranges.groupBy(*key_cols)
+               .agg(F.min_by("__first", BUCKET).alias("__first_start"),
+                    F.min_by("__first_begins", BUCKET).alias("__first_begins"), F.sum("__n").alias("__survivors")))
+    closed = attach(existing, per_key, keys, ["__first_start", "__first_begins", "__survivors"])
+    # A current version whose run the batch continues is replaced by that run's last row.
+    closed = closed.filter(F.coalesce(F.col("__first_begins"), F.lit(True)))
+    current_out = plan.closed_current(closed, F.coalesce(F.col("__survivors"), F.lit(0)), F.col("__first_start"))
+    return current_out.unionByName(opened)
+
+
 def _transactional_tracked(both: DataFrame, target: DataFrame, biz: T.StructType,
                            keys: list[str], values: list[str], tracked: list[str], ordered: Window,
                            start_of: Column, ctx: LoadContext) -> DataFrame:

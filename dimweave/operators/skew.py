@@ -134,14 +134,25 @@ def find_hot_keys(rows: DataFrame, keys: list[str], order_col: str, partitions:
     counts = key_counts(rows, keys)
     # At most 2 * partitions keys can pass the threshold: a bounded list.
     hot = counts.filter(F.col("__n") > threshold).collect()
-    largest = max(r["__n"] for r in hot)
-    ranges = min(MAX_RANGES, max(2, math.ceil(2 * largest * partitions / total)))
-    probabilities = [i / ranges for i in range(1, ranges)]
-    hot_frame = rows.sparkSession.createDataFrame([tuple(r[k] for k in keys) for r in hot],
-                                                  T.StructType([rows.schema[k] for k in keys]))
-    hot_rows = attach(rows, hot_frame, keys, [], "left_semi")
-    bounds = (hot_rows.groupBy(*keys)
-              .agg(F.array_distinct(F.percentile_approx(value, probabilities, 10_000)).alias(BOUNDS)))
+    spark = rows.sparkSession
+    key_schema = T.StructType([rows.schema[k] for k in keys])
+    # Each key gets ranges in proportion to its share, so all keys together get at most
+    # 2 * partitions + (number of hot keys) ranges: the bounds below are collected and broadcast.
+    wanted = {tuple(r[k] for k in keys): min(MAX_RANGES, max(2, math.ceil(2 * r["__n"] * partitions / total)))
+              for r in hot}
+    finest = max(wanted.values())
+    probabilities = [i / finest for i in range(1, finest)]
+    hot_frame = spark.createDataFrame(
+        [(*key, finest // n) for key, n in wanted.items()],
+        T.StructType(key_schema.fields + [T.StructField("__step", T.IntegerType())]))
+    hot_rows = attach(rows, hot_frame, keys, ["__step"], "inner")
+    quantiles = (hot_rows.groupBy(*keys, "__step")
+                 .agg(F.percentile_approx(value, probabilities, 10_000).alias(BOUNDS)))
+    # Every step-th quantile of the finest grid: a coarser grid for a key with a smaller share.
+    thinned = quantiles.select(*keys, F.array_distinct(
+        F.filter(BOUNDS, lambda q, i: (i + 1) % F.col("__step") == 0)).alias(BOUNDS))
+    bounds_schema = T.StructType(key_schema.fields + [thinned.schema[BOUNDS]])
+    bounds = spark.createDataFrame([tuple(r) for r in thinned.collect()], bounds_schema)
     return HotKeys(bounds=bounds, keys=keys)
 
 

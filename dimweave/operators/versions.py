@@ -10,6 +10,7 @@ from dimweave.context import CURRENT_FLAG, HISTORY_FLAG, AuditColumns, LoadConte
 from dimweave.functions.compare import resolve
 from dimweave.functions.fingerprint import fingerprint_of
 from dimweave.operators import skew
+from dimweave.sources.warehouse import durable
 
 
 def business_names(df: DataFrame, audit: AuditColumns) -> list[str]:
@@ -122,6 +123,8 @@ def sequence_versions(df: DataFrame, keys: list[str], order_by: list[str], ctx:
         linked = chained(rows, [])
     else:
         cold, warm = skew.split_rows(rows, hot)
+        # The hot keys' rows are read twice below (ranges and their summary): materialize once.
+        warm = durable(warm)
         value = skew.order_value(F.col(f"`{order_by[0]}`"), df.schema[order_by[0]].dataType)
         warm = chained(warm.withColumn(skew.BUCKET, hot.bucket(value)), [skew.BUCKET])
         by_range = Window.partitionBy(*[F.col(f"`{k}`") for k in keys]).orderBy(skew.BUCKET)

@@ -12,6 +12,7 @@ from dimweave.context import OPEN_END, LoadContext, utc
 from dimweave.functions.conform import conform, parse_date, parse_integer, parse_number, parse_timestamp
 from dimweave.functions.fingerprint import fingerprint_of
 from dimweave.operators import changes, hybrid, scd, versions
+from dimweave.sources.warehouse import durable
 
 T0, T1, NOW = utc(2024, 1, 1), utc(2024, 2, 1), utc(2024, 3, 1)
 CTX = LoadContext(NOW, "3")
@@ -316,10 +317,52 @@ def test_hot_key_split_matches_single_pass(spark):
     plain = scd.scd2_transactional(target, batch, ["id"], ["ts", "seq"], CTX, effective="ts", split_hot_keys=False)
     all_cols = TX_COLS + ["batchid", "updatedate", "md5value"]
     assert rows(split, all_cols) == rows(plain, all_cols)
-    again = scd.scd2_transactional(split, batch, ["id"], ["ts", "seq"], CTX, effective="ts", hot_key_rows=100)
+    # A second load reads the first one's result as stored, as a published table would be.
+    again = scd.scd2_transactional(durable(split), batch, ["id"], ["ts", "seq"], CTX, effective="ts", hot_key_rows=100)
     assert rows(again, all_cols) == rows(split, all_cols)
 
 
+def skewed_tracked_feed(spark, n=4000):
+    """Key 1 holds nine rows in ten. Its first rows continue the current state, a long run of one
+    state spans several ranges, notes change every second row, timestamps tie in pairs."""
+    from datetime import timedelta
+
+    data = []
+    for i in range(n):
+        key = 1 if i % 10 else 2 + (i // 10) % 7
+        if i < 600:
+            state = "A"
+        elif 1500 <= i < 2800:
+            state = "Z"
+        else:
+            state = "ABBCCC"[(i // 3) % 6]
+        data.append((key, state, f"n{i // 2}", i, datetime(2024, 1, 10) + timedelta(minutes=(i // 2) * 7)))
+    return spark.createDataFrame(data, "id int, state string, note string, seq int, ts timestamp").repartition(8)
+
+
+def noted_accounts(spark):
+    schema = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("state", T.StringType()),
+                           T.StructField("note", T.StringType())] + AUDIT_FIELDS)
+    return spark.createDataFrame([(1, "A", "n0", "h", "1", "Y", T0, OPEN_END, T0),
+                                  (2, "A", None, "h", "1", "Y", T0, OPEN_END, T0),
+                                  (4, "D", "x", "h", "1", "Y", T0, OPEN_END, T0)], schema)
+
+
+@pytest.mark.parametrize("effective", ["ts", None])
+def test_hot_key_split_tracked_matches_single_pass(spark, effective):
+    batch = skewed_tracked_feed(spark)
+    target = noted_accounts(spark)
+    args = dict(effective=effective, tracked=["state"])
+    split = scd.scd2_transactional(target, batch, ["id"], ["ts", "seq"], CTX, hot_key_rows=100, **args)
+    plain = scd.scd2_transactional(target, batch, ["id"], ["ts", "seq"], CTX, split_hot_keys=False, **args)
+    all_cols = ["id", "state", "note", "currind", "startdate", "enddate", "batchid", "updatedate", "md5value"]
+    assert rows(split, all_cols) == rows(plain, all_cols)
+    assert split.filter("id = 1 and state = 'Z'").count() >= 1
+    if effective:
+        again = scd.scd2_transactional(durable(split), batch, ["id"], ["ts", "seq"], CTX, hot_key_rows=100, **args)
+        assert rows(again, all_cols) == rows(split, all_cols)
+
+
 def test_hot_key_split_without_effective(spark):
     batch = skewed_feed(spark)
     split = scd.scd2_transactional(accounts(spark), batch, ["id"], ["ts", "seq"], CTX, hot_key_rows=100)
