@@ -19,11 +19,12 @@ from dimweave.functions.fingerprint import fingerprint_of
 from dimweave.operators import reports, scd, versions
 from dimweave.plans.ledger import ledger_formats
 from dimweave.plans.dataset import ACCOUNT_KEY, FEED_EFFECTIVE, FEED_ORDER, LEDGER_SCHEMA, context, landed, provision
-from dimweave.sources.warehouse import Warehouse, durable
+from dimweave.sources.warehouse import Warehouse, durable, split_copy
 
 DIM = "dw.account_dim"
 FEED = "stage.acct_status_feed"
 LEGACY_OPEN_END = OPEN_END.replace(hour=11)
+ARRIVAL_DAY = "__arrival_day"
 
 
 def dimension(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,27 +75,27 @@ def scd2_daily_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the feed day by day (by UTC arrival date), each day on the previous day's result.
 
     Day d loads with as_of = midnight after d and batch id = d as yyyyMMdd. Each day's result
-    is published and logged before the next, so a rerun resumes after the last finished day.
+    is written once and logged before the next day reads it, so a rerun resumes after the last
+    finished day; the last day's result is published into the dimension.
     """
     wh = provision(spark, folder, dimensions=("account_dim",), declared={})
     return replay_by_day(wh, FEED, "ingest_ts")
 
 
 def replay_by_day(wh: Warehouse, source: str, arrival: str) -> DataFrame:
-    src = wh.read(source)
+    # The feed is split by arrival day once; each day's load then reads only its own folder.
+    src = split_copy(wh.read(source).withColumn(ARRIVAL_DAY, F.to_date(arrival)), ARRIVAL_DAY)
     # One row per arrival day: metadata that orders the loads, small next to the feed.
-    days = sorted(r[0] for r in src.select(F.to_date(arrival).alias("d")).distinct().collect() if r[0] is not None)
+    days = sorted(r[0] for r in src.select(ARRIVAL_DAY).distinct().collect() if r[0] is not None)
     base = context()
-    finished = wh.loaded_batches(DIM)
-    for day in days:
-        batch_id = day.strftime("%Y%m%d")
-        if batch_id in finished:
-            continue
+
+    def day_load(day):
         as_of = base.as_of.replace(year=day.year, month=day.month, day=day.day) + timedelta(days=1)
-        ctx = base.with_(as_of=as_of, batch_id=batch_id)
-        rows = wh.read(source).filter(F.to_date(arrival) == F.lit(day))
-        load_feed(wh, ctx, rows)
-    return wh.read(DIM)
+        ctx = base.with_(as_of=as_of, batch_id=day.strftime("%Y%m%d"))
+        rows = src.filter(F.col(ARRIVAL_DAY) == F.lit(day)).drop(ARRIVAL_DAY)
+        return ctx.batch_id, lambda dim: transactional(dim, rows, ctx)
+
+    return wh.apply_in_steps(DIM, [day_load(day) for day in days], "TransactionWithType2")
 
 
 # ------------------------------------------------------------------ operators

@@ -18,7 +18,7 @@ from dimweave.functions.conform import conform, parse_date, parse_number, parse_
 from dimweave.functions.fingerprint import fingerprint_of
 from dimweave.operators import changes, hybrid, reports, scd, versions
 from dimweave.plans.dataset import CUSTOMER_KEY, context, landed, provision
-from dimweave.sources.warehouse import Warehouse, fresh_namespace, work_root
+from dimweave.sources.warehouse import Warehouse, fresh_namespace, split_copy, work_root
 
 DIM = "dw.customer_dim"
 EXTRACT = "stage.cust_extract"
@@ -219,29 +219,27 @@ def scd2_file_by_file(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the extract one landed file at a time, each as its own Type 2 batch.
 
     Files are taken in name order; file n loads with as_of = 2024-04-01 plus n hours and batch
-    id = the file name without ``.csv``. Each result is published and logged before the next
-    file, so a rerun resumes after the last finished file.
+    id = the file name without ``.csv``. Each result is written once and logged before the next
+    file reads it, so a rerun resumes after the last finished file.
     """
     wh = provision(spark, folder, dimensions=("customer_dim",), declared={})
     return load_files_in_order(wh, DIM, EXTRACT, "src_file")
 
 
 def load_files_in_order(wh: Warehouse, table: str, source: str, file_column: str) -> DataFrame:
-    src = wh.read(source)
+    # The rows are split by file once; each file's load then reads only its own folder.
+    src = split_copy(wh.read(source), file_column)
     # The file list is one row per landed file: metadata, small next to the rows themselves.
     files = sorted(r[0] for r in src.select(file_column).distinct().collect() if r[0] is not None)
     base = context()
-    finished = wh.loaded_batches(table)
-    for n, name in enumerate(files):
+
+    def file_load(n, name):
         batch_id = name[:-4] if name.endswith(".csv") else name
-        if batch_id in finished:
-            continue
         ctx = base.with_(as_of=base.as_of + timedelta(hours=n), batch_id=batch_id)
-        rows = wh.read(source).filter(F.col(file_column) == name)
-        result = scd.scd2(wh.read(table), rows, CUSTOMER_KEY, ctx)
-        wh.overwrite_from_self(table, result, batch_id)
-        wh.record_load(table, batch_id, "Type2", -1)
-    return wh.read(table)
+        rows = src.filter(F.col(file_column) == name)
+        return batch_id, lambda dim: scd.scd2(dim, rows, CUSTOMER_KEY, ctx)
+
+    return wh.apply_in_steps(table, [file_load(n, name) for n, name in enumerate(files)], "Type2")
 
 
 # ------------------------------------------------------------------ types 3 to 6

@@ -15,6 +15,10 @@ Writes:
   copy is dropped only after the publish succeeded. If a run dies during the publish, a
   rerun finds the staged copy and publishes it again instead of recomputing.
 
+* ``apply_in_steps`` applies an ordered chain of loads, each to the previous one's result. Each
+  step's result is written once, as a snapshot table, and logged before the next step reads it;
+  only the last snapshot is published into the table. A rerun resumes after the last logged step.
+
 Every finished load is recorded in a load log table with its target and batch id, so that a
 restarted run can skip what is done.
 """
@@ -38,7 +42,7 @@ LOG_SCHEMA = T.StructType([
     T.StructField("finished_at", T.TimestampType()),
     T.StructField("state", T.StringType()),
 ])
-FINISHED, STAGED = "finished", "staged"
+FINISHED, STAGED, STEPPED = "finished", "staged", "stepped"
 
 
 def work_root(spark: SparkSession) -> str:
@@ -68,6 +72,20 @@ def durable(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def split_copy(df: DataFrame, by: str) -> DataFrame:
+    """``df`` written once to shared storage partitioned by its column ``by``, and read back.
+
+    A chain of loads that each take the rows of one value of ``by`` then reads only that
+    value's folder (partition pruning) instead of scanning all of ``df`` once per load.
+    """
+    spark = df.sparkSession
+    path = f"{work_root(spark)}/dimweave/materialized/{uuid.uuid4().hex}"
+    df.write.partitionBy(by).parquet(path)
+    # The stored schema, so that partition values are not re-typed from their folder names.
+    schema = T.StructType([f for f in df.schema.fields if f.name != by] + [df.schema[by]])
+    return spark.read.schema(schema).parquet(path)
+
+
 def _ident(name: str) -> str:
     if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", name):
         raise ValueError(f"not a plain identifier: {name!r}")
@@ -195,6 +213,56 @@ class Warehouse:
         self.replace(name, self.spark.table(staged))
         self.spark.sql(f"DROP TABLE IF EXISTS {staged}")
 
+    def step_name(self, name: str, batch_id: str) -> str:
+        db, table = split_name(name)
+        token = re.sub(r"[^A-Za-z0-9_]", "_", str(batch_id))
+        return f"`{self.database('staging')}`.`{self.database(db)}__{table.lower()}__step__{token}`"
+
+    def _drop_step(self, name: str, batch_id: str | None) -> None:
+        if batch_id is not None:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.step_name(name, batch_id)}")
+
+    def apply_in_steps(self, name: str, steps: list, strategy: str) -> DataFrame:
+        """Apply ``steps`` (ordered ``(batch_id, derive)`` pairs) to a table, each on the last result.
+
+        ``derive`` maps the table as it stands after the previous step to its next state. Each
+        result is written once, as a snapshot under the staging database, and logged as a step
+        before the next step reads it, so every step reads a persisted table and lineage never
+        grows with the number of steps. Only the last snapshot is published into the table.
+
+        A rerun skips steps recorded as loaded into the table, and resumes from the snapshot of
+        the last logged step when that step is not yet published. At most two snapshots exist
+        at a time; each is dropped once its successor is logged.
+        """
+        finished = self.loaded_batches(name)
+        stepped = self._batch_ids(name, STEPPED)
+        done = [i for i, (batch_id, _) in enumerate(steps) if batch_id in finished or batch_id in stepped]
+        start = done[-1] + 1 if done else 0
+        last = steps[start - 1][0] if start else None
+        snapshot_left = last is not None and self.spark.catalog.tableExists(self.step_name(name, last))
+        if last is not None and last not in finished:
+            if not snapshot_left:
+                raise RuntimeError(f"step {last} of {name} is logged but its snapshot is gone")
+            if start >= 2:
+                self._drop_step(name, steps[start - 2][0])
+            current, current_id = self.spark.table(self.step_name(name, last)), last
+        else:
+            if snapshot_left:
+                self._drop_step(name, last)
+            current, current_id = self.read(name), None
+        for batch_id, derive in steps[start:]:
+            snapshot = self.step_name(name, batch_id)
+            self.ensure_database("staging")
+            self._aligned(name, derive(current)).write.mode("overwrite").format("parquet").saveAsTable(snapshot)
+            self.record_load(name, batch_id, strategy, -1, state=STEPPED)
+            self._drop_step(name, current_id)
+            current, current_id = self.spark.table(snapshot), batch_id
+        if current_id is not None:
+            self.replace(name, current)
+            self.record_load(name, current_id, strategy, -1)
+            self._drop_step(name, current_id)
+        return self.read(name)
+
     # ----------------------------------------------------------------- load log
     def _log_name(self) -> str:
         return f"meta.{LOG_TABLE}"
@@ -212,10 +280,13 @@ class Warehouse:
             return None
         return self.read(self._log_name()).filter((F.col("target") == target) & (F.col("state") == state))
 
+    def _batch_ids(self, target: str, state: str) -> set[str]:
+        log = self._log_rows(target, state)
+        return set() if log is None else {r[0] for r in log.select("batch_id").distinct().collect()}
+
     def loaded_batches(self, target: str) -> set[str]:
         """Batch ids recorded as loaded into ``target`` (one row per finished load)."""
-        log = self._log_rows(target)
-        return set() if log is None else {r[0] for r in log.select("batch_id").distinct().collect()}
+        return self._batch_ids(target, FINISHED)
 
     def loaded(self, target: str, batch_id: str) -> bool:
         log = self._log_rows(target)
