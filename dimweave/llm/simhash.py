@@ -120,7 +120,7 @@ def _linked(keys: np.ndarray, values: np.ndarray, distance: int) -> Iterator[pa.
         at = at[keys[at] == keys[at + shift]]
         if not len(at):
             break
-        close = at[np.bitwise_count(values[at] ^ values[at + shift]) <= distance]
+        close = at[np.bitwise_count((values[at] ^ values[at + shift]).view("u8")) <= distance]
         left.append(values[close])
         right.append(values[close + shift])
         held += len(close)
