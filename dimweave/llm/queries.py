@@ -7,11 +7,24 @@ for each row it judges.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimweave.llm import decontaminate, personal_data, sentencepiece_stream, simhash, toxicity
+from dimweave.llm import (
+    decontaminate,
+    embedding_dedup,
+    html_text,
+    license_scan,
+    personal_data,
+    sentencepiece_stream,
+    simhash,
+    token_files,
+    toxicity,
+    url_filter,
+)
+from dimweave.sources.warehouse import work_root
 
 #: Share of documents kept out of every fit: those whose remainder by this number is 0.
 HELD_OUT = 5
@@ -89,3 +102,44 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash fingerprint and its group of near duplicates."""
     found = simhash.near_duplicates(table(spark, folder, "documents"), shingle=4, distance=4)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+#: Which hosts and paths are allowed or blocked, whatever the models say.
+URL_RULES = [
+    url_filter.Rule("allow", "com", "/"),
+    url_filter.Rule("block", "example.com", "/en/"),
+    url_filter.Rule("allow", "www.example.com", "/en/"),
+    url_filter.Rule("block", "net", "/es/"),
+    url_filter.Rule("block", "net", "/fr/"),
+]
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed, by the longest rule that fits or else by the URL models."""
+    judged = url_filter.judge(table(spark, folder, "pages").select("page_id", "url"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "url_score")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    found = html_text.extract_text(table(spark, folder, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The license notices in each document, exact and misspelled."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return license_scan.summary(license_scan.find_notices(docs).select("doc_id", license_scan.RESULT))
+
+
+def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all documents' token ids to Arrow files and reads each document's place and checksum back."""
+    target = f"{work_root(spark)}/token_files/{uuid.uuid4().hex}"
+    definition = tokenizer_model("byte_bpe_50k.json").decode()
+    parts = token_files.write_token_files(table(spark, folder, "documents"), definition, target, end_id=2)
+    return token_files.read_documents(parts)
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's number of near duplicates and its group."""
+    return embedding_dedup.near_duplicate_vectors(table(spark, folder, "embeddings"), threshold=0.95)
