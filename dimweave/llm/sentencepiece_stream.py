@@ -13,6 +13,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import sentencepiece
@@ -26,7 +27,9 @@ SPACE = "▁"
 #: meet at these boundaries, and a word's ids can be remembered.
 _SEGMENT = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 #: Segments that a Python worker remembers, and the longest that it does.
-REMEMBERED, LONGEST = 400_000, 48
+REMEMBERED, LONGEST = 150_000, 48
+#: Stands for a character that is no piece of the model.
+UNKNOWN = -1
 
 
 class StreamingEncoder:
@@ -37,30 +40,26 @@ class StreamingEncoder:
         size = processor.get_piece_size()
         self.pieces = [processor.id_to_piece(i) for i in range(size)]
         plain = [i for i in range(size) if not (processor.is_control(i) or processor.is_unknown(i) or processor.is_byte(i))]
-        self.ids = {self.pieces[i]: i for i in plain}
         self.ranks = {self.pieces[i]: processor.get_score(i) for i in plain}
-        self.codes = {p: i.to_bytes(4, "little") for p, i in self.ids.items()}
         self.bytes = {int(self.pieces[i][1:-1], 16): i for i in range(size) if processor.is_byte(i)}
         if len(self.bytes) != 256:
             raise ValueError("the model has no byte fallback")
-        if any(SPACE in p.lstrip(SPACE) for p in self.ids):
+        if any(SPACE in p.lstrip(SPACE) for p in self.ranks):
             raise ValueError("the model has pieces that go on after a space")
-        self.widest = max(map(len, self.ids))
-        #: Lengths of the pieces that end in two given characters, the longest first.
-        self.lengths: dict[str, list[int]] = {}
-        for piece in sorted(self.ids, key=len, reverse=True):
-            sizes = self.lengths.setdefault(piece[-2:], [])
-            if len(piece) > 1 and len(piece) not in sizes:
-                sizes.append(len(piece))
-        for sizes in self.lengths.values():
-            sizes.append(1)
-        self.steps: dict[tuple[str, str], bool] = {}
+        self.sizes = [len(p) for p in self.pieces] + [1]  # the last is UNKNOWN's
+        self.widest = max(map(len, self.ranks))
+        self.codes = [i.to_bytes(4, "little") for i in range(size)]
+        self.endings = ahocorasick.Automaton()  # finds all pieces that end at each boundary
+        for i in plain:
+            self.endings.add_word(self.pieces[i], i)
+        self.endings.make_automaton()
+        self.steps: dict[int, bool] = {}
         self.segments: dict[str, bytes] = {}
         self.values = [self._bytes_of(i) for i in range(size)]
 
     def _bytes_of(self, i: int) -> bytes:
         piece = self.pieces[i]
-        if piece in self.ids:
+        if piece in self.ranks:
             return piece.replace(SPACE, " ").encode()
         return bytes([int(piece[1:-1], 16)]) if i in self.bytes.values() else b""
 
@@ -74,69 +73,63 @@ class StreamingEncoder:
             i = min(ranks)[1]
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
 
-    def allowed(self, left: str, right: str) -> bool:
-        """Whether ``right`` may follow ``left``."""
-        known = self.steps.get((left, right))
-        if known is None:
-            if len(self.steps) > REMEMBERED:
-                self.steps.clear()
-            known = self.steps[left, right] = self.merged(left + right) == [left, right]
-        return known
-
-    def search(self, text: str) -> Iterator[str]:
-        """The pieces of ``text`` in order, each as soon as no later character can change it."""
-        widest, ids, steps, lengths, single = self.widest, self.ids, self.steps, self.lengths, [1]
+    def allowed(self, left: int, right: int) -> bool:
+        """Whether piece ``right`` may follow piece ``left``."""
+        if len(self.steps) > 2 * REMEMBERED:
+            self.steps.clear()
+        pair = [self.pieces[left], self.pieces[right]]
+        self.steps[left << 32 | right] = self.merged("".join(pair)) == pair
+        return self.steps[left << 32 | right]
+
+    def search(self, text: str) -> Iterator[bytes]:
+        """The ids of ``text`` in order, each as soon as no later character can change it."""
+        sizes, steps, most = self.sizes, self.steps, 4 * self.widest
         done = 0  # boundary up to which pieces are committed
-        before = ""  # the piece that ends there
-        last: list[str] = [""]  # last[k]: the piece that ends at boundary done + k
-        for end in range(1, len(text) + 1):
-            for size in lengths.get(text[end - 2:end] if end > 1 else text[0], single):
-                start = end - size
-                if start < done:
-                    continue
-                piece = text[start:end]
-                if size > 1 and piece not in ids:
-                    continue
-                left = last[start - done] if start > done else before
-                if not left or steps.get((left, piece)) or self.allowed(left, piece):
-                    last.append(piece)
-                    break
-            else:
-                raise ValueError(f"no path to {text[max(0, end - widest):end]!r}")
-            if len(last) > 4 * widest:
-                meet = self._meeting(last, widest)
-                if meet:
-                    yield from self._path(last, meet)
-                    done, before, last = done + meet, last[meet], ["", *last[meet + 1:]]
-        yield from self._path(last, len(last) - 1)
-
-    @staticmethod
-    def _path(last: list[str], at: int) -> list[str]:
-        pieces = []
+        last = [UNKNOWN]  # last[k]: the piece that ends at boundary done + k, at first the one before it all
+        for at, piece in self.endings.iter(text):
+            end = at + 1 - done
+            if end >= len(last):
+                if end > most and (meet := self._meeting(last)):
+                    yield self._path(text, done, last, meet)
+                    done, last, end = done + meet, last[meet:], end - meet
+                last.extend([UNKNOWN] * (end + 1 - len(last)))
+            elif last[end] != UNKNOWN:
+                continue
+            start = end - sizes[piece]
+            if start >= 0:
+                left = last[start]
+                step = True if left == UNKNOWN else steps.get(left << 32 | piece)
+                if step or step is None and self.allowed(left, piece):
+                    last[end] = piece
+        last.extend([UNKNOWN] * (len(text) - done + 1 - len(last)))
+        yield self._path(text, done, last, len(last) - 1)
+
+    def _path(self, text: str, done: int, last: list[int], at: int) -> bytes:
+        """The ids on the path to boundary ``at``; characters that the model lacks give their bytes."""
+        found = []
         while at:
-            pieces.append(last[at])
-            at -= len(last[at])
-        return pieces[::-1]
+            piece = last[at]
+            if piece != UNKNOWN:
+                found.append(self.codes[piece])
+            else:
+                found.append(b"".join(self.codes[self.bytes[b]] for b in text[done + at - 1].encode()))
+            at -= self.sizes[piece]
+        return b"".join(reversed(found))
 
-    @staticmethod
-    def _meeting(last: list[str], widest: int) -> int:
+    def _meeting(self, last: list[int]) -> int:
         """The last boundary that the paths of all boundaries in the window share."""
-        live = set(range(len(last) - widest, len(last)))
+        live = set(range(len(last) - self.widest, len(last)))
         while len(live) > 1:
             at = max(live)
             live.remove(at)
-            live.add(at - len(last[at]))
+            live.add(at - self.sizes[last[at]])
         return live.pop()
 
-    def piece(self, text: str) -> bytes:
-        """The id of a piece, or those of its bytes if the model lacks the character."""
-        return self.codes.get(text) or b"".join(self.bytes[b].to_bytes(4, "little") for b in text.encode())
-
     def segment(self, text: str) -> bytes:
         """The ids of one segment as little-endian 32-bit numbers."""
         found = self.segments.get(text)
         if found is None:
-            found = b"".join(map(self.piece, self.search(text)))
+            found = b"".join(self.search(text))
             if len(text) <= LONGEST:
                 if len(self.segments) >= REMEMBERED:
                     self.segments.clear()

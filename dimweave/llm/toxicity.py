@@ -110,7 +110,7 @@ def learn_lexicon(rows: DataFrame) -> frozenset[bytes]:
                     for term in {word, *(word[:n] + b"*" for n in STEMS if len(word) >= n)}:
                         seen.setdefault(term, [0, 0])[label] |= place
                     before = word
-                if len(seen) > 500_000:
+                if len(seen) > 100_000:
                     yield flush(seen)
         yield flush(seen)
 
