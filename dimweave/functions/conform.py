@@ -31,8 +31,8 @@ from pyspark.sql import types as T
 DEFAULT_DATE_PATTERN = "dd-MMM-yy"
 DEFAULT_TIMESTAMP_PATTERN = "yyyy-MM-dd' 'HH:mm:ss"
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 INTEGRAL_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 FRACTIONAL_TYPES = (T.FloatType, T.DoubleType)
@@ -98,6 +98,8 @@ def parse_date(col: Column, pattern: str | None = None, century_start: int = 194
             parsed = F.when(F.year(parsed) >= century_start + 100, F.add_months(parsed, -1200)).otherwise(
                 F.when(F.year(parsed) < century_start, F.add_months(parsed, 1200)).otherwise(parsed)
             )
+        if pattern.startswith("d"):  # the parser also takes longer day numbers
+            parsed = F.when(col.rlike("^[0-9]{1,2}(?![0-9])"), parsed)
         candidates.append(parsed)
     return F.coalesce(*candidates) if len(candidates) > 1 else candidates[0]
 

@@ -237,9 +237,12 @@ def as_of_join(facts: DataFrame, versions: DataFrame, keys: list[str], at: str,
         F.lit(None).cast(ver.schema["__v"].dataType).alias("__v"),
         _c(at).cast(T.TimestampType()).alias("__t"), F.lit(1).alias("__side"))
 
+    # Versions that start together keep the order in which their overlaps were marked.
+    in_version_order = [F.col("__v.__end"), *[F.col("__v").getField(c) for c in take]]
+
     def matched(both: DataFrame, extra_partition: list[str]) -> DataFrame:
         w = (Window.partitionBy(*[_c(k) for k in keys + extra_partition])
-             .orderBy(F.col("__t").asc_nulls_first(), "__side")
+             .orderBy(F.col("__t").asc_nulls_first(), "__side", *in_version_order)
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
         return both.withColumn("__m", F.last("__v", ignorenulls=True).over(w)).filter(F.col("__side") == 1)
 
@@ -256,7 +259,7 @@ def as_of_join(facts: DataFrame, versions: DataFrame, keys: list[str], at: str,
         hot_v = hot_v.withColumn(skew.BUCKET, hot.bucket(value)).drop(skew.BOUNDS)
         # The version in force where each range starts: the latest-starting version of all
         # earlier ranges, from one summary row per (key, range).
-        ranges = (hot_v.groupBy(*keys, skew.BUCKET).agg(F.max_by("__v", "__t").alias("__last"))
+        ranges = (hot_v.groupBy(*keys, skew.BUCKET).agg(F.max_by("__v", F.struct("__t", *in_version_order)).alias("__last"))
                   .unionByName(hot_f.select(*keys, skew.BUCKET).distinct().withColumn(
                       "__last", F.lit(None).cast(ver.schema["__v"].dataType)))
                   .groupBy(*keys, skew.BUCKET).agg(F.max_by("__last", F.col("__last.__start")).alias("__last")))

@@ -204,6 +204,10 @@ def scd2_transactional(target: DataFrame, batch: DataFrame, keys: list[str], ord
     lower_to_incoming = {c.lower(): c for c in incoming.columns}
     order_cols = [lower_to_incoming[c.lower()] for c in source_order]
     eff_col = lower_to_incoming[source_effective.lower()] if source_effective else None
+    if eff_col:
+        key_text = F.concat_ws(", ", *[_c(k).cast("string") for k in keys])
+        undated = F.raise_error(F.concat(F.lit(f"{eff_col} is NULL in a change of key "), key_text)).cast("boolean")
+        incoming = incoming.filter(F.when(_c(eff_col).isNull(), undated).otherwise(True))
 
     existing = current_rows(target, a)
     history = history_rows(target, a)
@@ -270,8 +274,11 @@ class _Sequence:
         """Current versions: unchanged without survivors, else closed where the first one starts."""
         a, ctx = self.ctx.audit, self.ctx
         moved = survivors > 0
+        fingerprint = _c(a.fingerprint)
+        if self.tracked:  # every run of tracked values is fingerprinted anew once the batch touches its key
+            fingerprint = F.when(moved, fingerprint_of(self.biz.fields)).otherwise(fingerprint)
         return rows.select(
-            *[_c(n) for n in self.names], _c(a.fingerprint), _c(a.batch),
+            *[_c(n) for n in self.names], fingerprint.alias(a.fingerprint), _c(a.batch),
             F.when(moved, F.lit(HISTORY_FLAG)).otherwise(_c(a.flag)).alias(a.flag),
             _c(a.start),
             F.when(moved, first_start).otherwise(_c(a.end)).alias(a.end),
@@ -500,11 +507,10 @@ def _transactional_tracked(both: DataFrame, target: DataFrame, biz: T.StructType
     next_start = F.lead(F.col("__run_start")).over(ordered)
     is_last = next_start.isNull()
     untouched = F.col("__run_existing") & ~has_survivors
-    closes_only = F.col("__run_existing") & is_existing & has_survivors
     fingerprint = fingerprint_of(biz.fields)
     out = runs.select(
         *[_c(n) for n in names],
-        F.when(untouched | closes_only, F.col("__run_fp")).otherwise(fingerprint).alias(a.fingerprint),
+        F.when(untouched, F.col("__run_fp")).otherwise(fingerprint).alias(a.fingerprint),
         F.when(F.col("__run_existing"), F.col("__run_batch")).otherwise(F.lit(ctx.batch_id)).alias(a.batch),
         F.when(untouched, F.col("__run_flag"))
         .when(is_last, F.lit(CURRENT_FLAG)).otherwise(F.lit(HISTORY_FLAG)).alias(a.flag),

@@ -177,9 +177,9 @@ def measured_keys(rows: DataFrame, keys: list[str], raw: DataFrame | None = None
                   profile: KeyProfile | None = None) -> DataFrame | None:
     """The distinct keys of ``rows`` when they provably fit the broadcast threshold, else None.
 
-    The size is measured, not estimated. Without a ``profile``, a first probe counts rows of
-    ``raw`` (the batch as landed) only up to the most a broadcast could hold, so a large batch
-    is ruled out after reading that many rows; then one aggregation measures the keys' bytes.
+    The size is measured, not estimated. Without a ``profile``, the rows of ``raw`` (the batch as
+    landed) are counted first, one number for each task, which rules a large batch out; then one
+    aggregation measures the keys' bytes.
     """
     limit = broadcast_limit(rows.sparkSession)
     if limit <= 0:
@@ -189,7 +189,7 @@ def measured_keys(rows: DataFrame, keys: list[str], raw: DataFrame | None = None
         # A key costs at least 16 bytes per column and 8 per row in a broadcast hash relation.
         most = limit // (16 * len(keys) + 8)
         probe = raw if raw is not None else rows
-        if probe.limit(most + 1).count() > most:
+        if probe.count() > most:
             return None
         profile = key_profile(rows, keys)
     if profile.key_bytes + 8 * profile.keys > limit:

@@ -168,7 +168,7 @@ SELECT acct_id, status, status_reason, md5value, batchid, currind, run_start, en
 FROM nx WHERE first_role = 0 AND survivors = 0
 UNION ALL
 SELECT acct_id, status, status_reason,
-       CASE WHEN n = 1 THEN md5value ELSE {account_fingerprint()} END,
+       {account_fingerprint()},
        batchid, CASE WHEN next_start IS NULL THEN 'Y' ELSE 'N' END, run_start,
        coalesce(next_start, {OPEN_END}), {AS_OF}
 FROM nx WHERE first_role = 0 AND survivors > 0

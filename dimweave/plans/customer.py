@@ -292,7 +292,7 @@ def scan_catalog_table(spark: SparkSession, folder: str) -> DataFrame:
 def export_current_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Write the current customers as Parquet partitioned by segment and read them back."""
     rows = versions.business_columns(current(spark, folder))
-    out = f"{work_root(spark)}/dimweave/exports/{fresh_namespace('customer_current')}"
+    out = f"{work_root(spark)}/dimweave/exports/customer_current"
     return export_partitioned(rows, out, ["segment"])
 
 

@@ -96,11 +96,11 @@ def conform_null_report(spark: SparkSession, folder: str) -> DataFrame:
             raw, val = F.col(f"__raw{i}"), F.col(f"__val{i}")
             aggs += [F.count(raw).alias(f"text{i}"), F.count(F.when(raw.isNotNull() & val.isNull(), True)).alias(f"lost{i}")]
         counts = pairs.agg(*aggs)
-        for i, f in enumerate(dated):
-            parts.append(counts.select(F.lit(spec.source).alias("source"), F.lit(f.name).alias("column_name"),
-                                       F.col("rows").cast("bigint").alias("rows"),
-                                       F.col(f"text{i}").cast("bigint").alias("text_rows"),
-                                       F.col(f"lost{i}").cast("bigint").alias("lost")))
+        if dated:
+            lines = [F.struct(F.lit(spec.source).alias("source"), F.lit(f.name).alias("column_name"),
+                              F.col("rows").cast("bigint").alias("rows"), F.col(f"text{i}").cast("bigint").alias("text_rows"),
+                              F.col(f"lost{i}").cast("bigint").alias("lost")) for i, f in enumerate(dated)]
+            parts.append(counts.select(F.inline(F.array(*lines))))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

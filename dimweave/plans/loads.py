@@ -162,13 +162,30 @@ def check_all(wh: Warehouse, specs: list[LoadSpec], ctx: LoadContext) -> None:
         raise InvalidSpecs(f"invalid load specs, nothing loaded: {bad}")
 
 
-def finished(wh: Warehouse, spec: LoadSpec, ctx: LoadContext) -> bool:
-    """Whether the spec's target already holds this batch."""
-    if wh.loaded(spec.target, ctx.batch_id):
-        return True
-    if spec.strategy in VERSIONED:
-        return wh.holds_batch(spec.target, ctx.audit.batch, ctx.batch_id)
-    return False
+def load_id(spec: LoadSpec, ctx: LoadContext) -> str:
+    """Names one load of a batch; several specs of a batch may load the same target."""
+    return f"{ctx.batch_id}/{spec.seq}/{spec.source}"
+
+
+def finished_loads(wh: Warehouse, specs: list[LoadSpec], ctx: LoadContext) -> set[int]:
+    """The ``seq`` of the specs that an earlier run of this batch has loaded.
+
+    A versioned target without logged loads of this batch is taken as loaded if it holds
+    versions of the batch, written by other means.
+    """
+    done = set()
+    for target in {s.target for s in specs}:
+        own = [s for s in specs if s.target == target]
+        logged = wh.loaded_batches(target)
+        if ctx.batch_id in logged:
+            done |= {s.seq for s in own}
+            continue
+        loaded = {s.seq for s in own if load_id(s, ctx) in logged}
+        started = loaded or any(wh.has_staged(target, load_id(s, ctx)) for s in own)
+        if not started and any(s.strategy in VERSIONED for s in own) and wh.holds_batch(target, ctx.audit.batch, ctx.batch_id):
+            loaded = {s.seq for s in own if s.strategy in VERSIONED}
+        done |= loaded
+    return done
 
 
 def apply_spec(wh: Warehouse, spec: LoadSpec, ctx: LoadContext) -> None:
@@ -176,18 +193,14 @@ def apply_spec(wh: Warehouse, spec: LoadSpec, ctx: LoadContext) -> None:
     source = wh.read(spec.source)
     target = wh.read(spec.target)
     formats = spec.formats
+    load = load_id(spec, ctx)
     if spec.strategy in ("Append", "TruncateLoad"):
         converted = conform(source, target.schema, formats, ctx.window_start)
         if spec.strategy == "Append":
-            wh.append_once(spec.target, converted, ctx.batch_id, spec.strategy)
+            wh.append_once(spec.target, converted, load, spec.strategy)
         else:
             wh.replace(spec.target, converted)
-            wh.record_load(spec.target, ctx.batch_id, spec.strategy, wh.read(spec.target).count())
-        return
-    if wh.has_staged(spec.target, ctx.batch_id):
-        # A previous run staged this result but died before publishing it.
-        wh.publish_staged(spec.target, ctx.batch_id)
-        wh.record_load(spec.target, ctx.batch_id, spec.strategy, wh.read(spec.target).count())
+            wh.record_load(spec.target, load, spec.strategy, wh.read(spec.target).count())
         return
     if spec.strategy == "Type1":
         result = scd1(target, conform(source, target.schema, formats, ctx.window_start), list(spec.keys))
@@ -198,8 +211,8 @@ def apply_spec(wh: Warehouse, spec: LoadSpec, ctx: LoadContext) -> None:
         result = scd2_transactional(target, source, list(spec.keys), list(spec.order_by), ctx,
                                     effective=spec.effective,
                                     tracked=list(spec.tracked) if spec.tracked else None, formats=formats)
-    wh.overwrite_from_self(spec.target, result, ctx.batch_id)
-    wh.record_load(spec.target, ctx.batch_id, spec.strategy, wh.read(spec.target).count())
+    wh.overwrite_from_self(spec.target, result, load)
+    wh.record_load(spec.target, load, spec.strategy, wh.read(spec.target).count())
 
 
 def run_loads(wh: Warehouse, specs: list[LoadSpec], ctx: LoadContext) -> DataFrame:
@@ -210,8 +223,9 @@ def run_loads(wh: Warehouse, specs: list[LoadSpec], ctx: LoadContext) -> DataFra
     """
     check_all(wh, specs, ctx)
     report = []
+    done = finished_loads(wh, specs, ctx)
     for spec in sorted(specs, key=lambda s: s.seq):
-        skipped = finished(wh, spec, ctx)
+        skipped = spec.seq in done
         if not skipped:
             apply_spec(wh, spec, ctx)
         rows_out = wh.read(spec.target).count()

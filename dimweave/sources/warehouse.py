@@ -199,14 +199,28 @@ class Warehouse:
         return self.spark.catalog.tableExists(staged)
 
     def overwrite_from_self(self, name: str, df: DataFrame, batch_id: str) -> None:
-        """Replace a table with a result derived from it, through a durable staged copy."""
-        self.stage(name, df, batch_id)
+        """Replace a table with a result derived from it, through a durable staged copy.
+
+        If an earlier run of this batch died with its copy complete, that copy is published:
+        the table may be half replaced by then, so ``df`` could no longer be derived from it.
+        """
+        if not self.has_staged(name, batch_id):
+            self.stage(name, df, batch_id)
         self.publish_staged(name, batch_id)
 
     def stage(self, name: str, df: DataFrame, batch_id: str) -> None:
+        self._write_whole(self.staged_name(name, batch_id), self._aligned(name, df))
+
+    def _write_whole(self, table: str, df: DataFrame) -> None:
+        """Write a staging table that exists only once it is complete.
+
+        Each attempt has a name of its own, so what a dead run left behind is never in the way.
+        """
         self.ensure_database("staging")
-        staged = self.staged_name(name, batch_id)
-        self._aligned(name, df).write.mode("overwrite").format("parquet").saveAsTable(staged)
+        attempt = f"{table[:-1]}__{uuid.uuid4().hex}`"
+        df.write.format("parquet").saveAsTable(attempt)
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        self.spark.sql(f"ALTER TABLE {attempt} RENAME TO {table}")
 
     def publish_staged(self, name: str, batch_id: str) -> None:
         staged = self.staged_name(name, batch_id)
@@ -252,8 +266,7 @@ class Warehouse:
             current, current_id = self.read(name), None
         for batch_id, derive in steps[start:]:
             snapshot = self.step_name(name, batch_id)
-            self.ensure_database("staging")
-            self._aligned(name, derive(current)).write.mode("overwrite").format("parquet").saveAsTable(snapshot)
+            self._write_whole(snapshot, self._aligned(name, derive(current)))
             self.record_load(name, batch_id, strategy, -1, state=STEPPED)
             self._drop_step(name, current_id)
             current, current_id = self.spark.table(snapshot), batch_id
@@ -304,10 +317,10 @@ class Warehouse:
             return
         staged = self.staged_name(name, batch_id)
         if not self.has_staged(name, batch_id):
-            before = self.read(name).count()
-            self.ensure_database("staging")
-            self._aligned(name, df).write.mode("overwrite").format("parquet").saveAsTable(staged)
-            self.record_load(name, batch_id, strategy, before, state=STAGED)
+            self._write_whole(staged, self._aligned(name, df))
+        if str(batch_id) not in self._batch_ids(name, STAGED):
+            # Nothing is appended before this row is logged, also if a run died in between.
+            self.record_load(name, batch_id, strategy, self.read(name).count(), state=STAGED)
         marks = self._log_rows(name, STAGED).filter(F.col("batch_id") == str(batch_id))
         before = marks.agg(F.max("rows_out")).first()[0]
         rows = self.spark.table(staged)

@@ -31,16 +31,16 @@ from dimweave.sources.warehouse import Warehouse
 LATEST = "dw.account_latest_status"
 
 
-def file_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def file_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A landed table read as a stream of the landing folder's files of that table.
 
-    Files named ``<name>*.parquet`` are picked up in arrival order, one per micro-batch; the
-    schema is the one stored in the files already landed.
+    What is named ``<name>*.parquet``, single files or folders of part files, is picked up in
+    arrival order; the schema is the one stored in what already landed. ``files_per_batch``
+    limits a micro-batch; by default it takes all that is there.
     """
-    pattern = f"{name}*.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", pattern)
-            .option("maxFilesPerTrigger", 1).parquet(folder))
+    path = f"{folder.rstrip('/')}/{name}*.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
 
 
 def _run(query) -> None:
