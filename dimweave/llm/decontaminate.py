@@ -174,7 +174,7 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, text: str = "text", ite
 
     @F.udf("string")
     def cut(value, spans):
-        return cut_passages(value, [(s.start, s.end) for s in spans])
+        return cut_passages(value, [(s.start, s.end) for s in spans]) if spans else value
 
-    clean = F.when(F.size(f"{RESULT}.spans") == 0, F.col("text")).otherwise(cut("text", f"{RESULT}.spans"))
+    clean = cut("text", f"{RESULT}.spans")
     return found.select(*(clean.alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns))

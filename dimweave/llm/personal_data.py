@@ -43,7 +43,7 @@ def mod97(account: Column) -> Column:
         code = F.ascii(char)
         return F.when(code >= 65, rest * 100 + code - 55).otherwise(rest * 10 + code - 48) % 97
 
-    return F.aggregate(F.split(turned, "(?!^)"), F.lit(0), add) == 1
+    return F.aggregate(F.split(turned, ""), F.lit(0), add) == 1
 
 
 @dataclass(frozen=True)
