@@ -9,9 +9,11 @@ paths of all boundaries in the window lead through one of them.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -23,11 +25,15 @@ from pyspark.sql import functions as F
 from dimweave.llm.text import extended
 
 SPACE = "▁"
-#: A word after its spaces. No piece holds a space mark after another character, so all paths
-#: meet at these boundaries, and a word's ids can be remembered.
-_SEGMENT = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
-#: Segments that a Python worker remembers, and the longest that it does.
-REMEMBERED, LONGEST = 150_000, 48
+#: A word after its spaces, or a line break. No piece reaches over a segment's ends, so all paths
+#: meet there, and the ids of a segment can be remembered.
+_SEGMENT = re.compile(f"{SPACE}+[^{SPACE}\\n]*|[^{SPACE}\\n]+|\\n")
+#: Characters of segments that a Python worker remembers, and the longest segment searched beside others.
+REMEMBERED, LONGEST = 2_000_000, 48
+#: Pairs of pieces that a Python worker remembers, as a power of two.
+PAIR_BITS = 20
+#: Texts that are encoded together.
+TOGETHER = 100
 #: Stands for a character that is no piece of the model.
 UNKNOWN = -1
 
@@ -40,21 +46,31 @@ class StreamingEncoder:
         size = processor.get_piece_size()
         self.pieces = [processor.id_to_piece(i) for i in range(size)]
         plain = [i for i in range(size) if not (processor.is_control(i) or processor.is_unknown(i) or processor.is_byte(i))]
-        self.ranks = {self.pieces[i]: processor.get_score(i) for i in plain}
+        self.ranks = {self.pieces[i]: -processor.get_score(i) for i in plain}
         self.bytes = {int(self.pieces[i][1:-1], 16): i for i in range(size) if processor.is_byte(i)}
         if len(self.bytes) != 256:
             raise ValueError("the model has no byte fallback")
-        if any(SPACE in p.lstrip(SPACE) for p in self.ranks):
-            raise ValueError("the model has pieces that go on after a space")
+        if any(len(_SEGMENT.findall(piece)) > 1 for piece in self.ranks):
+            raise ValueError("the model has pieces that go on after a space or reach over a line break")
         self.sizes = [len(p) for p in self.pieces] + [1]  # the last is UNKNOWN's
+        self.widths = np.array(self.sizes)
         self.widest = max(map(len, self.ranks))
         self.codes = [i.to_bytes(4, "little") for i in range(size)]
         self.endings = ahocorasick.Automaton()  # finds all pieces that end at each boundary
+        #: What stands at the end and at the start of each piece while it is being joined from its
+        #: characters, each with the rank of the join that takes it up.
+        self.tails: dict[str, list[tuple[str, float]]] = {}
+        self.heads: dict[str, list[tuple[str, float]]] = {}
+        for i in sorted(plain, key=lambda i: self.ranks[self.pieces[i]]):
+            self._add_joins(self.pieces[i])
         for i in plain:
-            self.endings.add_word(self.pieces[i], i)
+            if self.pieces[i] in self.tails:
+                self.endings.add_word(self.pieces[i], i)
         self.endings.make_automaton()
-        self.steps: dict[int, bool] = {}
+        #: Judged pairs, each in the one place that its hash gives: the pair's number, then 1 if allowed.
+        self.steps = np.full(1 << PAIR_BITS, -1, dtype=np.int64)
         self.segments: dict[str, bytes] = {}
+        self.held = 0
         self.values = [self._bytes_of(i) for i in range(size)]
 
     def _bytes_of(self, i: int) -> bytes:
@@ -63,27 +79,94 @@ class StreamingEncoder:
             return piece.replace(SPACE, " ").encode()
         return bytes([int(piece[1:-1], 16)]) if i in self.bytes.values() else b""
 
-    def merged(self, text: str) -> list[str]:
-        """The pieces of a short text: the best-ranked neighbours are joined first, leftmost on ties."""
+    def merged(self, text: str, least: int = 1) -> list[str]:
+        """The pieces of a short text: the best-ranked neighbours are joined first, leftmost on ties.
+
+        Joining stops when ``least`` pieces are left.
+        """
         parts = list(text)
-        while True:
-            ranks = [(-self.ranks[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.ranks]
+        while len(parts) > least:
+            ranks = [(self.ranks[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.ranks]
             if not ranks:
-                return parts
+                break
             i = min(ranks)[1]
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
-
-    def allowed(self, left: int, right: int) -> bool:
-        """Whether piece ``right`` may follow piece ``left``."""
-        if len(self.steps) > 2 * REMEMBERED:
-            self.steps.clear()
-        pair = [self.pieces[left], self.pieces[right]]
-        self.steps[left << 32 | right] = self.merged("".join(pair)) == pair
-        return self.steps[left << 32 | right]
+        return parts
+
+    def _add_joins(self, piece: str) -> None:
+        """Fills ``tails`` and ``heads``; a piece that no joins lead to is left out, as no text gives it."""
+        parts, rank = self.merged(piece, least=2), self.ranks[piece]
+        if len(parts) > 2:
+            return
+        self.tails[piece] = self.heads[piece] = [(piece, math.inf)]
+        if len(parts) == 2:
+            if any(len(part) > 1 and self.ranks[part] > rank for part in parts):
+                raise ValueError("the model ranks a piece before its parts")
+            self.heads[piece] = [(piece, math.inf), (parts[0], rank), *self.heads.get(parts[0], [])[1:]]
+            self.tails[piece] = [(piece, math.inf), (parts[1], rank), *self.tails.get(parts[1], [])[1:]]
+
+    def allowed(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether each piece of ``right`` may follow that of ``left``; all may follow ``UNKNOWN``."""
+        pairs = left << 20 | right
+        found = self.steps[self._place(pairs)]
+        answers = (left == UNKNOWN) | (found & 1 == 1)
+        missing = np.flatnonzero((left != UNKNOWN) & (found >> 1 != pairs))
+        if len(missing):
+            new, where = np.unique(pairs[missing], return_inverse=True)
+            judged = np.array([self._stay_apart(pair >> 20, pair & 0xFFFFF) for pair in new.tolist()])
+            self.steps[self._place(new)] = new << 1 | judged
+            answers[missing] = judged[where]
+        return answers
+
+    @staticmethod
+    def _place(pairs: np.ndarray) -> np.ndarray:
+        return (pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
+
+    def _stay_apart(self, left: int, right: int) -> bool:
+        """Whether joining the characters of both never joins some of the one to some of the other."""
+        ranks = self.ranks
+        for tail, tail_taken in self.tails[self.pieces[left]]:
+            for head, head_taken in self.heads[self.pieces[right]]:
+                joined = tail + head
+                if joined in ranks and ranks[joined] < tail_taken and ranks[joined] <= head_taken:
+                    return False
+        return True
+
+    def search_all(self, segments: list[str]) -> list[bytes]:
+        """The ids of short segments, searched side by side: each round judges one boundary of all.
+
+        A segment is hardly longer than the window, so its paths are followed back only at its end.
+        """
+        sizes = np.fromiter(map(len, segments), np.int64, len(segments))
+        starts = np.cumsum(sizes + 1) - sizes - 1
+        text = "\n".join(segments)  # no piece reaches over the line breaks
+        found = np.fromiter(chain.from_iterable(self.endings.iter(text)), np.int64).reshape(-1, 2)[::-1]
+        ends, pieces = found[:, 0] + 1, found[:, 1]
+        depth = ends - np.repeat(starts, sizes + 1)[ends - 1]
+        order = np.argsort(depth, kind="stable")  # at one boundary the longest piece comes last, and wins
+        ends, pieces = ends[order], pieces[order]
+        last = np.full(len(text) + 1, UNKNOWN, dtype=np.int64)
+        rounds = np.cumsum(np.bincount(depth)).tolist()
+        for begin, stop in zip(rounds, rounds[1:]):
+            end, piece = ends[begin:stop], pieces[begin:stop]
+            fits = self.allowed(last[end - self.widths[piece]], piece)
+            last[end[fits]] = piece[fits]
+        chosen = np.zeros(len(last), dtype=bool)
+        at, origin = starts + sizes, starts
+        while len(at):
+            chosen[at] = True
+            at = at - self.widths[last[at]]
+            at, origin = at[at > origin], origin[at > origin]
+        cuts = (4 * np.cumsum(chosen))[starts + sizes].tolist()
+        ids = last[chosen].astype("<i4").tobytes()
+        odd = np.logical_or.reduceat(chosen & (last == UNKNOWN), starts).tolist()
+        return [b"".join(self.search(segment)) if unknown else ids[begin:end]
+                for segment, unknown, begin, end in zip(segments, odd, [0, *cuts], cuts)]
 
     def search(self, text: str) -> Iterator[bytes]:
         """The ids of ``text`` in order, each as soon as no later character can change it."""
-        sizes, steps, most = self.sizes, self.steps, 4 * self.widest
+        sizes, most = self.sizes, 4 * self.widest
+        allowed = lru_cache(maxsize=100_000)(self._stay_apart)
         done = 0  # boundary up to which pieces are committed
         last = [UNKNOWN]  # last[k]: the piece that ends at boundary done + k, at first the one before it all
         for at, piece in self.endings.iter(text):
@@ -97,9 +180,7 @@ class StreamingEncoder:
                 continue
             start = end - sizes[piece]
             if start >= 0:
-                left = last[start]
-                step = True if left == UNKNOWN else steps.get(left << 32 | piece)
-                if step or step is None and self.allowed(left, piece):
+                if last[start] == UNKNOWN or allowed(last[start], piece):
                     last[end] = piece
         last.extend([UNKNOWN] * (len(text) - done + 1 - len(last)))
         yield self._path(text, done, last, len(last) - 1)
@@ -125,22 +206,20 @@ class StreamingEncoder:
             live.add(at - self.sizes[last[at]])
         return live.pop()
 
-    def segment(self, text: str) -> bytes:
-        """The ids of one segment as little-endian 32-bit numbers."""
-        found = self.segments.get(text)
-        if found is None:
-            found = b"".join(self.search(text))
-            if len(text) <= LONGEST:
-                if len(self.segments) >= REMEMBERED:
-                    self.segments.clear()
-                self.segments[text] = found
-        return found
-
-    def encode(self, text: str) -> np.ndarray:
-        if not text:
-            return np.empty(0, dtype="<i4")
-        marked = SPACE + text.replace(" ", SPACE)
-        return np.frombuffer(b"".join(map(self.segment, _SEGMENT.findall(marked))), dtype="<i4")
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text; a segment that several texts share is searched once."""
+        if self.held > REMEMBERED:
+            self.segments.clear()
+            self.held = 0
+        cut = [_SEGMENT.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
+        new = set().union(*cut).difference(self.segments)
+        short = [segment for segment in new if len(segment) <= LONGEST]
+        if short:
+            self.segments.update(zip(short, self.search_all(short)))
+        for segment in new.difference(short):
+            self.segments[segment] = b"".join(self.search(segment))
+        self.held += sum(map(len, new))
+        return [np.frombuffer(b"".join(map(self.segments.__getitem__, found)), dtype="<i4") for found in cut]
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``; bytes that are no UTF-8 become replacement characters."""
@@ -166,9 +245,9 @@ def encode(docs: DataFrame, model: bytes, text: str = "text", into: str = "ids")
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value)
         for batch in batches:
-            for start in range(0, len(batch), 1000):
-                part = batch.slice(start, 1000)
-                found = [encoder.encode(t or "") for t in part.column(position).to_pylist()]
+            for start in range(0, len(batch), TOGETHER):
+                part = batch.slice(start, TOGETHER)
+                found = encoder.encode([t or "" for t in part.column(position).to_pylist()])
                 ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
                 ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)))
                 yield pa.RecordBatch.from_arrays([*part.columns, ids], [*part.schema.names, into])

@@ -136,8 +136,8 @@ def test_sentencepiece_ids_equal_the_library_and_decode_back(docs):
     for row in rows:
         assert row.ids == library.encode(row.text or "") and row.decoded == (row.text or "")
     encoder = sentencepiece_stream.StreamingEncoder(model)
-    for text in ("  a   b\n\t\0é日😀", " " * 500, "theinging" * 300, "".join(map(chr, range(32, 900)))):
-        assert list(encoder.encode(text)) == library.encode(text)
+    texts = ["  a   b\n\t\0é日😀", " " * 500, "theinging" * 300, "".join(map(chr, range(32, 900))), "", "\n", "a\n\nb"]
+    assert [list(ids) for ids in encoder.encode(texts)] == [library.encode(text) for text in texts]
 
 
 def test_token_files_hold_every_document_in_order(spark, docs, tmp_path):
