@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -29,9 +30,9 @@ SPACE = "▁"
 #: meet there, and the ids of a segment can be remembered.
 _SEGMENT = re.compile(f"{SPACE}+[^{SPACE}\\n]*|[^{SPACE}\\n]+|\\n")
 #: Characters of segments that a Python worker remembers, and the longest segment searched beside others.
-REMEMBERED, LONGEST = 2_000_000, 48
+REMEMBERED, LONGEST = 4_000_000, 48
 #: Pairs of pieces that a Python worker remembers, as a power of two.
-PAIR_BITS = 20
+PAIR_BITS = 22
 #: Texts that are encoded together.
 TOGETHER = 100
 #: Stands for a character that is no piece of the model.
@@ -56,6 +57,8 @@ class StreamingEncoder:
         self.widths = np.array(self.sizes)
         self.widest = max(map(len, self.ranks))
         self.codes = [i.to_bytes(4, "little") for i in range(size)]
+        often = Counter(self.ranks.values())
+        self.tied = {piece for piece, rank in self.ranks.items() if often[rank] > 1}  # such as runs of spaces
         self.endings = ahocorasick.Automaton()  # finds all pieces that end at each boundary
         #: What stands at the end and at the start of each piece while it is being joined from its
         #: characters, each with the rank of the join that takes it up.
@@ -67,6 +70,14 @@ class StreamingEncoder:
             if self.pieces[i] in self.tails:
                 self.endings.add_word(self.pieces[i], i)
         self.endings.make_automaton()
+        self.longer = ahocorasick.Automaton()  # the same without single characters, which have a table
+        self.characters = np.full(0x110000, UNKNOWN, dtype=np.int32)
+        for piece, i in self.endings.items():
+            if len(piece) > 1:
+                self.longer.add_word(piece, i)
+            else:
+                self.characters[ord(piece)] = i
+        self.longer.make_automaton()
         #: Judged pairs, each in the one place that its hash gives: the pair's number, then 1 if allowed.
         self.steps = np.full(1 << PAIR_BITS, -1, dtype=np.int64)
         self.segments: dict[str, bytes] = {}
@@ -124,9 +135,11 @@ class StreamingEncoder:
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether joining the characters of both never joins some of the one to some of the other."""
-        ranks = self.ranks
-        for tail, tail_taken in self.tails[self.pieces[left]]:
-            for head, head_taken in self.heads[self.pieces[right]]:
+        pair, ranks = [self.pieces[left], self.pieces[right]], self.ranks
+        if not self.tied.isdisjoint(pair):
+            return self.merged("".join(pair)) == pair
+        for tail, tail_taken in self.tails[pair[0]]:
+            for head, head_taken in self.heads[pair[1]]:
                 joined = tail + head
                 if joined in ranks and ranks[joined] < tail_taken and ranks[joined] <= head_taken:
                     return False
@@ -140,8 +153,11 @@ class StreamingEncoder:
         sizes = np.fromiter(map(len, segments), np.int64, len(segments))
         starts = np.cumsum(sizes + 1) - sizes - 1
         text = "\n".join(segments)  # no piece reaches over the line breaks
-        found = np.fromiter(chain.from_iterable(self.endings.iter(text)), np.int64).reshape(-1, 2)[::-1]
-        ends, pieces = found[:, 0] + 1, found[:, 1]
+        single = self.characters[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")]
+        known = np.flatnonzero(single != UNKNOWN)
+        found = np.fromiter(chain.from_iterable(self.longer.iter(text)), np.int64).reshape(-1, 2)[::-1]
+        ends = np.concatenate([known, found[:, 0]]) + 1
+        pieces = np.concatenate([single[known], found[:, 1]])
         depth = ends - np.repeat(starts, sizes + 1)[ends - 1]
         order = np.argsort(depth, kind="stable")  # at one boundary the longest piece comes last, and wins
         ends, pieces = ends[order], pieces[order]
