@@ -19,22 +19,23 @@ from itertools import chain
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimweave.llm.text import extended
+from dimweave.llm.text import encode_pieces, extended
 
 SPACE = "▁"
 #: A word after its spaces, or a line break. No piece reaches over a segment's ends, so all paths
 #: meet there, and the ids of a segment can be remembered.
 _SEGMENT = re.compile(f"{SPACE}+[^{SPACE}\\n]*|[^{SPACE}\\n]+|\\n")
 #: Characters of segments that a Python worker remembers, and the longest segment searched beside others.
-REMEMBERED, LONGEST = 4_000_000, 48
+REMEMBERED, LONGEST = 6_000_000, 48
 #: Pairs of pieces that a Python worker remembers, as a power of two.
 PAIR_BITS = 22
 #: Texts that are encoded together.
-TOGETHER = 100
+TOGETHER = 500
 #: Stands for a character that is no piece of the model.
 UNKNOWN = -1
 
@@ -80,15 +81,10 @@ class StreamingEncoder:
         self.longer.make_automaton()
         #: Judged pairs, each in the one place that its hash gives: the pair's number, then 1 if allowed.
         self.steps = np.full(1 << PAIR_BITS, -1, dtype=np.int64)
-        self.segments: dict[str, bytes] = {}
+        #: Ids of segments met lately, and of those met before them: frequent ones are never forgotten.
+        self.recent: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
         self.held = 0
-        self.values = [self._bytes_of(i) for i in range(size)]
-
-    def _bytes_of(self, i: int) -> bytes:
-        piece = self.pieces[i]
-        if piece in self.ranks:
-            return piece.replace(SPACE, " ").encode()
-        return bytes([int(piece[1:-1], 16)]) if i in self.bytes.values() else b""
 
     def merged(self, text: str, least: int = 1) -> list[str]:
         """The pieces of a short text: the best-ranked neighbours are joined first, leftmost on ties.
@@ -222,24 +218,67 @@ class StreamingEncoder:
             live.add(at - self.sizes[last[at]])
         return live.pop()
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text; a segment that several texts share is searched once."""
-        if self.held > REMEMBERED:
-            self.segments.clear()
-            self.held = 0
-        cut = [_SEGMENT.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
-        new = set().union(*cut).difference(self.segments)
+    def _starts(self, data: np.ndarray) -> np.ndarray:
+        """Where segments start: at each run of spaces, and before and after each line break."""
+        space, line = data == 32, data == 10
+        return np.flatnonzero((space[1:] & ~space[:-1]) | line[1:] | line[:-1]) + 1
+
+    def _codes(self, segments: list[str]) -> list[bytes]:
+        """The ids of segments; only those that are not remembered are searched."""
+        if self.held > REMEMBERED // 2:
+            self.earlier, self.recent, self.held = self.recent, {}, 0
+        unmet = [segment for segment in segments if segment not in self.recent]
+        self.held += sum(map(len, unmet))
+        new = []
+        for segment, ids in zip(unmet, map(self.earlier.get, unmet)):
+            if ids is None:
+                new.append(segment)
+            else:
+                self.recent[segment] = ids
         short = [segment for segment in new if len(segment) <= LONGEST]
         if short:
-            self.segments.update(zip(short, self.search_all(short)))
-        for segment in new.difference(short):
-            self.segments[segment] = b"".join(self.search(segment))
-        self.held += sum(map(len, new))
-        return [np.frombuffer(b"".join(map(self.segments.__getitem__, found)), dtype="<i4") for found in cut]
+            self.recent.update(zip(short, self.search_all([segment.replace(" ", SPACE) for segment in short])))
+        for segment in new:
+            if len(segment) > LONGEST:
+                self.recent[segment] = b"".join(self.search(segment.replace(" ", SPACE)))
+        return [self.recent[segment] for segment in segments]
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text; a segment that several texts share is searched once."""
+        texts = pc.replace_substring(texts.fill_null(""), SPACE, " ")
+        marked = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, ""))
+        codes, bounds = encode_pieces(marked, self._starts, self._codes)
+        return pa.ListArray.from_arrays(pa.array((bounds // 4).astype(np.int32)), pa.array(codes.view("<i4")))
+
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of ``ids``; bytes that are no UTF-8 become replacement characters."""
-        return b"".join(map(self.values.__getitem__, ids)).removeprefix(b" ").decode(errors="replace")
+@lru_cache(maxsize=2)
+def _piece_values(model: bytes) -> pa.Array:
+    """The UTF-8 bytes that each id stands for; control ids stand for none."""
+    processor = sentencepiece.SentencePieceProcessor(model_proto=model)
+
+    def value(i: int) -> bytes:
+        if processor.is_control(i) or processor.is_unknown(i):
+            return b""
+        piece = processor.id_to_piece(i)
+        return bytes([int(piece[1:-1], 16)]) if processor.is_byte(i) else piece.replace(SPACE, " ").encode()
+
+    return pa.array([value(i) for i in range(processor.get_piece_size())], pa.large_binary())
+
+
+def _texts(values: pa.Array, ids: pa.ListArray) -> pa.Array:
+    """The text of each list of ids; bytes that are no UTF-8 become replacement characters."""
+    sizes = pc.list_value_length(ids).fill_null(0).to_numpy(zero_copy_only=False)
+    found = values.take(ids.flatten())
+    if not len(found):
+        return pa.array([""] * len(ids), pa.string())
+    _, ends, data = found.buffers()
+    bounds = np.frombuffer(ends, np.int64)[np.cumsum([0, *sizes])]
+    texts = pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(bounds), data])
+    texts = pc.replace_substring_regex(texts, "^ ", "", max_replacements=1)
+    try:
+        return texts.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
 
 
 @lru_cache(maxsize=2)
@@ -263,9 +302,7 @@ def encode(docs: DataFrame, model: bytes, text: str = "text", into: str = "ids")
         for batch in batches:
             for start in range(0, len(batch), TOGETHER):
                 part = batch.slice(start, TOGETHER)
-                found = encoder.encode([t or "" for t in part.column(position).to_pylist()])
-                ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-                ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)))
+                ids = encoder.encode(part.column(position))
                 yield pa.RecordBatch.from_arrays([*part.columns, ids], [*part.schema.names, into])
 
     return rows.mapInArrow(add, extended(rows.schema, into, "array<int>"))
@@ -281,12 +318,12 @@ def decode(rows: DataFrame, model: bytes, ids: str = "ids", into: str = "decoded
     shared = rows.sparkSession.sparkContext.broadcast(model)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(shared.value)
+        values = _piece_values(shared.value)
         for batch in batches:
             for start in range(0, len(batch), 1000):
                 part = batch.slice(start, 1000)
-                texts = [encoder.decode(i or []) for i in part.column(position).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, into])
+                yield pa.RecordBatch.from_arrays([*part.columns, _texts(values, part.column(position))],
+                                                 [*part.schema.names, into])
 
     return kept.mapInArrow(add, extended(kept.schema, into, "string"))
 

@@ -6,8 +6,9 @@ splits) and uses Python's C-speed ``bytes`` methods.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql.types import StructType
 
@@ -29,6 +30,29 @@ def words(text: bytes) -> list[bytes]:
     return text.translate(WORD_BYTES).split()
 
 
+def encode_pieces(texts: pa.Array, cuts: Callable[[np.ndarray], np.ndarray],
+                  codes_of: Callable[[list[str]], list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """The codes of all ``texts`` in one array of bytes, and the bounds of each text's codes in it.
+
+    ``cuts`` tells where new pieces start in UTF-8 bytes, besides at the start of each text.
+    ``codes_of`` gets each different piece once. No text may be NULL.
+    """
+    texts = texts.cast(pa.large_string())
+    bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0]:bounds[-1]]
+    if not len(data):
+        return data, np.zeros(len(bounds), np.int64)
+    bounds = bounds - bounds[0]
+    marks = np.zeros(len(data) + 1, dtype=bool)
+    marks[cuts(data)] = marks[bounds] = True
+    starts = np.flatnonzero(marks[:-1])
+    pieces = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data))
+    coded = pieces.dictionary_encode()
+    codes = pa.array(codes_of(coded.dictionary.to_pylist()), pa.large_binary()).take(coded.indices)
+    ends = np.frombuffer(codes.buffers()[1], np.int64)[:len(starts) + 1]
+    return np.frombuffer(codes.buffers()[2] or b"", np.uint8), ends[np.searchsorted(starts, bounds)]
+
+
 def extended(schema: StructType, name: str, kind: str) -> StructType:
     """``schema`` and one more column, whose type is written as in SQL."""
     return StructType([*schema, *StructType.fromDDL(f"`{name}` {kind}")])

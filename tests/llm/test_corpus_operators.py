@@ -6,6 +6,7 @@ import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import xxhash
@@ -137,7 +138,7 @@ def test_sentencepiece_ids_equal_the_library_and_decode_back(docs):
         assert row.ids == library.encode(row.text or "") and row.decoded == (row.text or "")
     encoder = sentencepiece_stream.StreamingEncoder(model)
     texts = ["  a   b\n\t\0é日😀", " " * 500, "theinging" * 300, "".join(map(chr, range(32, 900))), "", "\n", "a\n\nb"]
-    assert [list(ids) for ids in encoder.encode(texts)] == [library.encode(text) for text in texts]
+    assert encoder.encode(pa.array(texts)).to_pylist() == [library.encode(text) for text in texts]
 
 
 def test_token_files_hold_every_document_in_order(spark, docs, tmp_path):
