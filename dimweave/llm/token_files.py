@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import json
 import os
-import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -27,14 +26,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from dimweave.llm.text import encode_pieces
 from dimweave.sources.warehouse import durable
 
 #: Sequences of one record batch.
 BATCH = 512
 #: Characters of text pieces whose ids a Python worker remembers.
 REMEMBERED = 16_000_000
-#: A byte-level tokenizer always starts a new token at a single space between other characters.
-_CUT = re.compile(r"(?<=\S) (?=\S)")
+#: Texts that are encoded together.
+TOGETHER = 2000
+#: First bytes of the white space characters beyond ASCII, and of many others.
+_MAYBE_SPACE = [0xC2, 0xE1, 0xE2, 0xE3]
 PARTS = "part int, path string, n_ids bigint, n_docs bigint"
 
 
@@ -46,34 +48,37 @@ class PieceTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         parts = json.loads(definition)
         before = parts.get("pre_tokenizer") or {}
+        plain = not any(" " in t["content"] or t["lstrip"] or t["rstrip"] or t["single_word"]
+                        for t in parts.get("added_tokens", ()))
         #: Only then are pieces independent of each other.
         self.cuts = (before.get("type") == "ByteLevel" and before.get("use_regex", True)
-                     and not before.get("add_prefix_space") and not parts.get("normalizer"))
-        self.added = [t["content"] for t in parts.get("added_tokens", ())]
-        self.size = self.tokenizer.get_vocab_size()
-        self.type = np.dtype("<u2" if self.size <= 1 << 16 else "<u4")
+                     and not before.get("add_prefix_space") and not parts.get("normalizer") and plain)
+        self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
         self.held = 0
 
-    def pieces(self, text: str) -> list[str]:
-        if not self.cuts or any(a in text for a in self.added):
-            return [text]
-        first, *rest = _CUT.split(text)
-        return [first, *[" " + piece for piece in rest]]
+    def _starts(self, data: np.ndarray) -> np.ndarray:
+        """Spaces before other characters: a byte-level tokenizer always starts a new token there."""
+        spaces = np.flatnonzero(data[:-1] == 32) if self.cuts else np.empty(0, np.int64)
+        after = data[spaces + 1]
+        return spaces[(after > 32) & ~np.isin(after, _MAYBE_SPACE)]
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text, without special tokens."""
+    def _codes(self, pieces: list[str]) -> list[bytes]:
         if self.held > REMEMBERED:
             self.known.clear()
             self.held = 0
-        cut = [self.pieces(text) for text in texts]
-        new = list({piece for pieces in cut for piece in pieces if piece not in self.known})
+        new = [piece for piece in pieces if piece not in self.known]
         for start in range(0, len(new), 5000):
             some = new[start:start + 5000]
             for piece, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
                 self.known[piece] = np.array(found.ids, dtype=self.type).tobytes()
                 self.held += len(piece)
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), dtype=self.type) for pieces in cut]
+        return [self.known[piece] for piece in pieces]
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, without special tokens, and the bounds of each text's ids."""
+        codes, bounds = encode_pieces(texts, self._starts, self._codes)
+        return codes.view(self.type), bounds // self.type.itemsize
 
 
 @lru_cache(maxsize=2)
@@ -173,8 +178,8 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int,
         part = TaskContext.get().partitionId()
         path = f"{folder}/{part:06d}-{uuid.uuid4().hex}.arrow"
         for batch in batches:
-            for start in range(0, len(batch), 500):
-                some = batch.slice(start, 500)
+            for start in range(0, len(batch), TOGETHER):
+                some = batch.slice(start, TOGETHER)
                 if not len(some):
                     continue
                 if out is None:
@@ -184,14 +189,13 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int,
                     out = SequenceWriter(sinks[0], encoder.type, length)
                     places = pa.schema([("doc_id", some.schema.types[0]), ("start", pa.int64()), ("n_tokens", pa.int64())])
                     index = ipc.new_file(sinks[1], places)
-                sizes = []
-                for ids in encoder.encode([t or "" for t in some.column(1).to_pylist()]):
-                    out.add(np.append(ids, encoder.type.type(end_id)))
-                    sizes.append(len(ids) + 1)
+                ids, bounds = encoder.encode(some.column(1).fill_null(""))
+                out.add(np.insert(ids, bounds[1:], end_id))
+                sizes = np.diff(bounds) + 1
                 starts = done + np.cumsum([0, *sizes[:-1]])
                 index.write_batch(pa.RecordBatch.from_arrays(
                     [some.column(0), pa.array(starts, pa.int64()), pa.array(sizes, pa.int64())], schema=places))
-                done, rows = done + sum(sizes), rows + len(some)
+                done, rows = done + int(sizes.sum()), rows + len(some)
         if out is not None:
             out.close()
             index.close()
