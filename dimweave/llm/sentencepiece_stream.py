@@ -31,11 +31,11 @@ SPACE = "▁"
 #: meet there, and the ids of a segment can be remembered.
 _SEGMENT = re.compile(f"{SPACE}+[^{SPACE}\\n]*|[^{SPACE}\\n]+|\\n")
 #: Characters of segments that a Python worker remembers, and the longest segment searched beside others.
-REMEMBERED, LONGEST = 6_000_000, 48
+REMEMBERED, LONGEST = 3_000_000, 48
 #: Pairs of pieces that a Python worker remembers, as a power of two.
 PAIR_BITS = 22
-#: Texts that are encoded together.
-TOGETHER = 500
+#: Texts that are encoded or decoded together.
+TOGETHER = 200
 #: Stands for a character that is no piece of the model.
 UNKNOWN = -1
 
@@ -320,8 +320,8 @@ def decode(rows: DataFrame, model: bytes, ids: str = "ids", into: str = "decoded
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values = _piece_values(shared.value)
         for batch in batches:
-            for start in range(0, len(batch), 1000):
-                part = batch.slice(start, 1000)
+            for start in range(0, len(batch), TOGETHER):
+                part = batch.slice(start, TOGETHER)
                 yield pa.RecordBatch.from_arrays([*part.columns, _texts(values, part.column(position))],
                                                  [*part.schema.names, into])
 
