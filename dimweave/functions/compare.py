@@ -32,3 +32,11 @@ def values_match(left: DataFrame, right: DataFrame, columns: list[str]) -> Colum
 def row_struct(columns: list[str]) -> Column:
     """A struct of the listed columns, for comparing whole rows in one expression."""
     return F.struct(*[F.col(f"`{c}`") for c in columns])
+
+
+def ordered_entries(col: Column) -> Column:
+    """A map as an array of its entries in key order: equal for equal maps, however they were built.
+
+    Spark neither compares nor groups maps themselves. A NULL map stays NULL.
+    """
+    return F.sort_array(F.map_entries(col))

@@ -5,7 +5,8 @@ parts are joined with ``|`` and hashed with MD5 (32 lower-case hex digits of the
 The length prefix keeps ``('a', NULL)`` apart from ``(NULL, 'a')`` and ``('a|b', 'c')`` apart
 from ``('a', 'b|c')``. Text forms: integers as digits, decimals with their scale, dates as
 ``yyyy-MM-dd``, timestamps as ``yyyy-MM-dd HH:mm:ss.SSSSSS`` in the session time zone,
-floating values in Spark's shortest round-trip form, binary as hex, nested values as JSON.
+floating values in Spark's shortest round-trip form, binary as hex, nested values as JSON,
+maps as their entries in key order.
 
 The fingerprint is a record of the version's content; loads never decide on it (they compare
 values), so a hash collision cannot hide a change.
@@ -17,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dimweave.functions.compare import ordered_entries
+
 NULL_MARK = "~"
 SEPARATOR = "|"
 
@@ -31,7 +34,9 @@ def value_text(col: Column, dtype: T.DataType) -> Column:
         return F.date_format(col, "yyyy-MM-dd HH:mm:ss.SSSSSS")
     if isinstance(dtype, T.BinaryType):
         return F.lower(F.hex(col))
-    if isinstance(dtype, (T.ArrayType, T.MapType, T.StructType)):
+    if isinstance(dtype, T.MapType):
+        return F.to_json(ordered_entries(col))
+    if isinstance(dtype, (T.ArrayType, T.StructType)):
         return F.to_json(col)
     return col.cast("string")
 

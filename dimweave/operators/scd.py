@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimweave.context import CURRENT_FLAG, HISTORY_FLAG, LoadContext
-from dimweave.functions.compare import key_match, resolve, row_struct
+from dimweave.functions.compare import key_match, ordered_entries, resolve, row_struct
 from dimweave.functions.conform import conform
 from dimweave.functions.fingerprint import fingerprint_of
 from dimweave.operators.skew import (
@@ -85,6 +85,9 @@ def scd2(target: DataFrame, batch: DataFrame, keys: list[str], ctx: LoadContext,
     ``full``: the batch is the complete set of live keys, so current versions of absent keys
     are expired too.
 
+    MAP columns (not as keys, and without maps inside) are equal when they hold the same entries
+    in any order.
+
     ``split_untouched``: when the batch's distinct keys provably fit the session's broadcast
     threshold, current versions are split by a broadcast semi/anti-join on those keys first,
     and only the touched ones are shuffled; a small daily batch then never moves the dimension.
@@ -98,7 +101,10 @@ def scd2(target: DataFrame, batch: DataFrame, keys: list[str], ctx: LoadContext,
     audit_names = a.names()
     all_names = target.columns
 
-    incoming = conform(batch, biz, formats, ctx.window_start).distinct()
+    # Maps are compared as ordered entries and become maps again in the result.
+    maps = {f.name for f in biz.fields if isinstance(f.dataType, T.MapType)}
+    incoming = conform(batch, biz, formats, ctx.window_start)
+    incoming = incoming.withColumns({n: ordered_entries(_c(n)) for n in maps}).distinct()
     existing = current_rows(target, a)
     history = history_rows(target, a)
     passed = None
@@ -112,6 +118,7 @@ def scd2(target: DataFrame, batch: DataFrame, keys: list[str], ctx: LoadContext,
             passed = expire_versions(untouched, ctx) if full else untouched
             history = history.unionByName(passed.select(*[_c(n) for n in all_names]))
 
+    existing = existing.withColumns({n: ordered_entries(_c(n)) for n in maps})
     both = (existing.select(*[_c(n) for n in all_names], F.lit(EXISTING).alias(ROLE))
             .unionByName(incoming.select(*[_c(n) for n in names],
                                          *_typed_nulls(target.schema, audit_names),
@@ -150,9 +157,9 @@ def scd2(target: DataFrame, batch: DataFrame, keys: list[str], ctx: LoadContext,
 
     # The fingerprint is computed after the projection above, so updated rows hash new values.
     expire_c, open_c, update_c = F.col("__expire"), F.col("__open"), F.col("__update")
-    fingerprint = fingerprint_of(biz.fields)
+    fingerprint = fingerprint_of([both.schema[n] for n in names])
     merged = both.select(
-        *[_c(n) for n in names],
+        *[F.map_from_entries(_c(n)).alias(n) if n in maps else _c(n) for n in names],
         F.when(open_c | update_c, fingerprint).otherwise(_c(a.fingerprint)).alias(a.fingerprint),
         F.when(open_c, F.lit(ctx.batch_id)).otherwise(_c(a.batch)).alias(a.batch),
         F.when(open_c, F.lit(CURRENT_FLAG)).when(expire_c, F.lit(HISTORY_FLAG)).otherwise(_c(a.flag)).alias(a.flag),

@@ -128,6 +128,22 @@ def test_type2_into_empty_target_and_empty_batch(spark):
     assert rows(unchanged, COLS) == rows(versioned_people(spark), COLS)
 
 
+def test_type2_compares_maps_by_their_entries(spark):
+    kind = "id int, tags map<string,string>"
+    first = spark.createDataFrame([(1, {"a": "x", "b": "y"}), (2, {"a": "x"}), (3, None), (4, {})], kind)
+    empty = spark.createDataFrame([], T.StructType([*first.schema.fields, *AUDIT_FIELDS]))
+    target = durable(scd.scd2(empty, first, ["id"], LoadContext(T0, "1")))
+    batch = spark.createDataFrame([(1, {"b": "y", "a": "x"}), (1, {"a": "x", "b": "y"}), (2, {"a": "x", "c": None}),
+                                   (3, None), (4, {"a": ""}), (5, {"b": "y", "a": "x"})], kind)
+    for split in (True, False):
+        out = scd.scd2(target, batch, ["id"], CTX, split_untouched=split)
+        assert out.schema["tags"].dataType == target.schema["tags"].dataType
+        found = out.collect()
+        assert sorted((r.id, r.batchid, r.currind) for r in found) == [
+            (1, "1", "Y"), (2, "1", "N"), (2, "3", "Y"), (3, "1", "Y"), (4, "1", "N"), (4, "3", "Y"), (5, "3", "Y")]
+        assert {r.batchid: r.tags for r in found if r.id == 2} == {"1": {"a": "x"}, "3": {"a": "x", "c": None}}
+
+
 def test_type2_flags_other_than_y_are_history(spark):
     odd = versioned_people(spark).withColumn("currind", F.when(F.col("id") == 4, F.lit("y")).otherwise(F.col("currind")))
     out = scd.scd2(odd, people_batch(spark), ["id"], CTX)
