@@ -86,7 +86,10 @@ def replay_by_day(wh: Warehouse, source: str, arrival: str) -> DataFrame:
     # The feed is split by arrival day once; each day's load then reads only its own folder.
     src = split_copy(wh.read(source).withColumn(ARRIVAL_DAY, F.to_date(arrival)), ARRIVAL_DAY)
     # One row per arrival day: metadata that orders the loads, small next to the feed.
-    days = sorted(r[0] for r in src.select(ARRIVAL_DAY).distinct().collect() if r[0] is not None)
+    found = {r[0] for r in src.select(ARRIVAL_DAY).distinct().collect()}
+    if None in found:
+        raise ValueError(f"{source} has rows without {arrival}, which belong to no day")
+    days = sorted(found)
     base = context()
 
     def day_load(day):

@@ -230,7 +230,10 @@ def load_files_in_order(wh: Warehouse, table: str, source: str, file_column: str
     # The rows are split by file once; each file's load then reads only its own folder.
     src = split_copy(wh.read(source), file_column)
     # The file list is one row per landed file: metadata, small next to the rows themselves.
-    files = sorted(r[0] for r in src.select(file_column).distinct().collect() if r[0] is not None)
+    names = {r[0] for r in src.select(file_column).distinct().collect()}
+    if None in names:
+        raise ValueError(f"{source} has rows without {file_column}, which belong to no load")
+    files = sorted(names)
     base = context()
 
     def file_load(n, name):

@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import spark_rows
@@ -33,6 +34,17 @@ def test_file_by_file_equals_loop_and_resumes(spark, small):
     assert spark_rows(again) == expected
 
 
+def test_rows_that_belong_to_no_step_fail_the_load(spark, small):
+    wh = provision(spark, small, dimensions=("customer_dim", "account_dim"), declared={})
+    wh.create_as("stage.nameless", wh.read(customer.EXTRACT).limit(1).withColumn("src_file", F.lit(None).cast("string")))
+    with pytest.raises(ValueError, match="without src_file"):
+        customer.load_files_in_order(wh, customer.DIM, "stage.nameless", "src_file")
+    feed = accounts.feed(spark, small).limit(1)
+    wh.create_as("stage.undated", feed.withColumn("ingest_ts", F.lit(None).cast("timestamp")))
+    with pytest.raises(ValueError, match="without ingest_ts"):
+        accounts.replay_by_day(wh, "stage.undated", "ingest_ts")
+
+
 def day_feed(spark, folder, days):
     """The feed's rows that arrived on its first ``days`` arrival days, plus odd rows: a
     redelivered copy and an event for an existing account dated before its current version
