@@ -13,15 +13,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimweave.llm.text import extended, utf8_values
+from dimweave.llm.text import utf8_values
+from dimweave.sources.warehouse import durable
 
 #: Characters of context at most.
 ORDER = 5
-#: Counters for each context length; contexts share them by hash, so a model's size has a bound.
-SLOTS = 1 << 17
+#: Bits of a run for each of its bytes: 256 bytes and the start of the URL.
+BITS = 9
+#: URLs whose runs a task holds at a time.
+URLS = 2000
+#: The kinds of URLs that are counted.
+KINDS = ("accepted", "rejected")
+#: Parts of a weight's whole number for 1.
+UNIT = float(1 << 32)
 #: Weight of the shorter contexts' estimate, in characters seen.
 SMOOTHING = 2.0
 #: One in so many labelled URLs calibrates the threshold and is not counted.
@@ -56,77 +63,107 @@ def fitting_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
     return choice
 
 
-def _slots(urls: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each byte of the joined ``urls``: its URL, and its counters as context and as event by order."""
+def _runs(urls: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """For each byte of the joined ``urls``: its URL, and the run of it and the ``ORDER`` bytes before it.
+
+    A run is a number of ``BITS`` for each byte, the last byte lowest; 0 stands for what is before the URL.
+    """
     sizes = np.array([len(u) for u in urls], dtype=np.int64)
     owner = np.repeat(np.arange(len(urls)), sizes)
-    data = np.frombuffer(b"".join(urls), dtype=np.uint8).astype(np.uint64) + 1
+    data = np.frombuffer(b"".join(urls), dtype=np.uint8).astype(np.int64) + 1
     place = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    contexts, events = [], []
-    context = np.zeros(len(data), dtype=np.uint64)
-    for order in range(ORDER + 1):
-        if order:  # the byte ``order`` places back; 0 stands for the start of the URL
-            back = np.concatenate([np.zeros(min(order, len(data)), np.uint64), data[:-order]])[:len(data)]
-            context = (context + np.where(place >= order, back, 0)) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(order)
-        for mixed, out in ((context, contexts), ((context ^ (data << np.uint64(17))) * np.uint64(0xD6E8FEB86659FD93), events)):
-            out.append((mixed ^ (mixed >> np.uint64(32))) % np.uint64(SLOTS))
-    return owner, np.array(contexts, dtype=np.int64), np.array(events, dtype=np.int64)
+    runs = data.copy()
+    for back in range(1, ORDER + 1):
+        runs[back:] |= np.where(place[back:] >= back, data[:-back], 0) << (BITS * back)
+    return owner, runs
+
+
+def _last(run: Column, size: int) -> Column:
+    """The last ``size`` bytes of a run."""
+    return run.bitwiseAND(F.lit((1 << BITS * size) - 1))
+
+
+def _count_runs(rows: DataFrame) -> DataFrame:
+    """``(run, accepted, rejected)``: how often each run of ``rows(url, accepted)`` is in URLs of each kind.
+
+    Runs of URLs whose ``accepted`` is NULL are listed, but not counted.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), URLS):
+                part = batch.slice(start, URLS)
+                kind = part.column(1).cast(pa.int64()).fill_null(-1).to_numpy(zero_copy_only=False)
+                owner, runs = _runs(list(utf8_values(part.column(0))))
+                found, at = np.unique(runs, return_inverse=True)
+                sums = [np.bincount(at[kind[owner] == k], minlength=len(found)) for k in (1, 0)]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (found, *sums)], ["run", "accepted", "rejected"])
+
+    counted = rows.select("url", "accepted").mapInArrow(count, "run bigint, accepted bigint, rejected bigint")
+    return _summed(counted, F.col("run"))
+
+
+def _summed(counts: DataFrame, run: Column) -> DataFrame:
+    return counts.groupBy(run.alias("run")).agg(*[F.sum(kind).alias(kind) for kind in KINDS])
 
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Counts by kind (accepted, rejected), role (context, event), order and slot; and the threshold."""
+    """``counts(run, accepted, rejected)`` of all runs seen, and the threshold."""
 
-    counts: np.ndarray
+    counts: DataFrame
     threshold: float = 0.0
 
-    def scores(self, urls: list[bytes]) -> np.ndarray:
-        """Log-likelihood differences by byte, above 0 for URLs like the accepted; 0 for an empty one."""
-        owner, contexts, events = _slots(urls)
-        logs = []
-        for counts in self.counts:
-            chance = np.full(len(owner), 1 / 256)
-            for order in range(ORDER + 1):
-                seen, total = counts[1, order][events[order]], counts[0, order][contexts[order]]
-                chance = (seen + SMOOTHING * chance) / (np.maximum(total, seen) + SMOOTHING)
-            logs.append(np.log(chance))
-        total = np.bincount(owner, logs[0] - logs[1], minlength=len(urls))
-        return total / np.maximum(1, [len(u) for u in urls])
+
+def _pair_chances(counts: DataFrame) -> DataFrame:
+    """``(pair, accepted_chance, rejected_chance)``: of each byte after each other byte, or at the start.
+
+    There are no more pairs than bytes allow, whatever was counted, so the driver works them out.
+    """
+    size = 1 << BITS
+    pairs = _summed(counts, _last(F.col("run"), 2)).toArrow()
+    chances = []
+    for kind in KINDS:
+        seen = np.zeros(size * size)
+        seen[pairs.column("run").to_numpy()] = pairs.column(kind).to_numpy()
+        seen = seen.reshape(size, size)
+        single = (seen.sum(axis=0) + SMOOTHING / 256) / (seen.sum() + SMOOTHING)
+        chances.append(((seen + SMOOTHING * single) / (seen.sum(axis=1, keepdims=True) + SMOOTHING))[:257, 1:257].ravel())
+    pair = (np.arange(257)[:, None] * size + np.arange(1, 257)).ravel()
+    return counts.sparkSession.createDataFrame(pa.table([pair, *chances], ["pair", *[f"{kind}_chance" for kind in KINDS]]))
+
+
+def _weights(asked: DataFrame, counts: DataFrame) -> DataFrame:
+    """``(run, weight)`` for every run of ``asked`` and ``counts``: what its last byte adds to a URL's score.
+
+    Every different run is one row here, however many URLs hold it. Weights are whole numbers, so that
+    a URL's sum does not depend on the order of its rows.
+    """
+    run = F.col("run")
+    rows = _summed(asked.unionByName(counts), run).withColumn("pair", _last(run, 2))
+    rows = rows.join(F.broadcast(_pair_chances(counts)), "pair")
+    for order in range(2, ORDER + 1):
+        context = Window.partitionBy(_last(F.shiftright(run, BITS), order))
+        event = Window.partitionBy(_last(run, order + 1))
+        rows = rows.withColumns({f"{kind}_{role}": F.sum(kind).over(window) for kind in KINDS
+                                 for role, window in (("total", context), ("seen", event))})
+        rows = rows.withColumns({f"{kind}_chance": (F.col(f"{kind}_seen") + SMOOTHING * F.col(f"{kind}_chance"))
+                                 / (F.col(f"{kind}_total") + SMOOTHING) for kind in KINDS})
+    weight = (F.log("accepted_chance") - F.log("rejected_chance")) * UNIT
+    return rows.select("run", F.round(weight).cast("long").alias("weight"))
 
 
 def fit(labelled: DataFrame) -> UrlModel:
     """Learns from all rows of ``labelled(url, accepted)``; rows with a NULL are left out.
 
-    Tasks count on their own and send one row for each counter they used, so the shuffle is bounded
-    by the model's size for each task. Without URLs of both kinds every other URL scores 0.
+    Every run is counted on its own, in a table that grows with the URLs and never leaves the
+    executors. Without URLs of both kinds every other URL scores 0.
     """
-    rows = labelled.select("url", F.col("accepted").cast("int")).dropna()
+    rows = labelled.select("url", F.col("accepted").cast("int").alias("accepted")).dropna()
     apart = F.pmod(F.xxhash64("url"), F.lit(CALIBRATION)) == 0
-    shape = (2, 2, ORDER + 1, SLOTS)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(shape, dtype=np.int64)
-        for batch in batches:
-            accepted = batch.column(1).to_numpy().astype(bool)
-            owner, contexts, events = _slots(list(utf8_values(batch.column(0))))
-            for kind, chosen in enumerate((accepted[owner], ~accepted[owner])):
-                for order in range(ORDER + 1):
-                    for role, slots in enumerate((contexts, events)):
-                        counts[kind, role, order] += np.bincount(slots[order][chosen], minlength=SLOTS)
-        flat = counts.ravel()
-        used = np.flatnonzero(flat)
-        for start in range(0, len(used), 50_000):
-            some = used[start:start + 50_000]
-            yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(flat[some])], ["slot", "n"])
-
-    sums = rows.where(~apart).mapInArrow(count, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n"))
-    table = sums.toArrow()
-    counts = np.zeros(shape, dtype=np.float32)
-    counts.ravel()[table.column("slot").to_numpy()] = table.column("n").to_numpy()
-    model = UrlModel(counts)
-    if not (counts[0, 0, 0].any() and counts[1, 0, 0].any()):
-        return UrlModel(np.zeros_like(counts))
-    judged = score(rows.where(apart), model)
+    counts = durable(_count_runs(rows.where(~apart)))
+    if not all(counts.agg(*[F.sum(kind) for kind in KINDS]).first()):
+        return UrlModel(counts.limit(0))
+    judged = score(rows.where(apart), UrlModel(counts))
     step = F.round(F.greatest(F.least("url_score", F.lit(LIMIT)), F.lit(-LIMIT)) * STEPS).cast("int")
     steps = judged.groupBy(step.alias("step"), "accepted").count().collect()
     return UrlModel(counts, _threshold([tuple(r) for r in steps]))
@@ -148,17 +185,29 @@ def _threshold(steps: list[tuple[int, int, int]]) -> float:
 
 
 def score(rows: DataFrame, model: UrlModel, url: str = "url", into: str = "url_score") -> DataFrame:
-    """``rows`` and the double ``into``, which replaces a column of that name; NULL and empty give 0."""
+    """``rows`` and the double ``into``, which replaces a column of that name; NULL and empty give 0.
+
+    It is the difference of the log-likelihoods by byte, above 0 for URLs like the accepted. Each
+    different URL is scored once, by joining its runs with their weights.
+    """
     kept = rows.drop(into)
-    position = kept.columns.index(url)
-    shared = rows.sparkSession.sparkContext.broadcast(model)
+    urls = durable(kept.select(F.col(url).alias("url")).where("url <> ''").distinct()
+                   .withColumn("id", F.monotonically_increasing_id()))
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = shared.value.scores(list(utf8_values(batch.column(position))))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(values)], [*batch.schema.names, into])
-
-    return kept.mapInArrow(add, extended(kept.schema, into, "double"))
+            for start in range(0, len(batch), URLS):
+                part = batch.slice(start, URLS)
+                owner, runs = _runs(list(utf8_values(part.column(0))))
+                yield pa.RecordBatch.from_arrays([part.column(1).take(pa.array(owner)), pa.array(runs)], ["id", "run"])
+
+    asked = _count_runs(urls.withColumn("accepted", F.lit(None).cast("int")))
+    sums = (urls.mapInArrow(split, "id bigint, run bigint").join(_weights(asked, model.counts), "run")
+            .groupBy("id").agg(F.sum("weight").alias("weight")))
+    scores = urls.join(sums, "id").select(F.col("url").alias("\0url"),
+                                          (F.col("weight") / UNIT / F.octet_length("url")).alias("\0score"))
+    return (kept.join(scores, kept[url] == scores["\0url"], "left")
+            .select(kept["*"], F.coalesce(scores["\0score"], F.lit(0.0)).alias(into)))
 
 
 def judge(pages: DataFrame, rules: list[Rule], url: str = "url") -> DataFrame:

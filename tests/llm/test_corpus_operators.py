@@ -3,6 +3,7 @@
 import os
 import re
 import zlib
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -191,6 +192,37 @@ def test_urls_without_a_rule_are_judged_by_what_they_look_like(spark):
     assert odd == {-1: ("", "", None), -2: ("", "", None), -3: ("a.bad.com", "/x", "bad.com/x"), -4: ("com", "", None)}
 
 
+def test_url_scores_are_those_of_exact_counts(spark):
+    # The URLs are made up: random letters, so that there are many different runs.
+    rng = np.random.default_rng(7)
+    urls = ["".join(map(chr, rng.integers(97, 123, 40))) + "é/" * (i % 2) for i in range(1500)]
+    labelled = [(u, i % 3 == 0) for i, u in enumerate(urls[:1400])]
+    model = url_filter.fit(spark.createDataFrame(labelled, "url string, accepted boolean"))
+    asked = spark.createDataFrame([(u,) for u in [*urls[1300:], urls[0], urls[0], "", None]], "url string")
+    found = url_filter.score(asked, model).collect()
+    seen = {True: Counter(), False: Counter()}
+    padded = {u: [None] * 5 + list(u.encode()) for u in urls}
+    for url, accepted in labelled:
+        if (xxhash.xxh64_intdigest(url.encode(), 42) + 2**63) % 2**64 % 5 != 2**63 % 5:  # not kept for calibration
+            for i in range(5, len(padded[url])):
+                for order in range(6):
+                    context = tuple(padded[url][i - order:i])
+                    seen[accepted].update([context, (context, padded[url][i])])
+
+    def chance(counts, text, i):
+        value = 1 / 256
+        for order in range(6):
+            context = tuple(text[i - order:i])
+            value = (counts[context, text[i]] + 2 * value) / (counts[context] + 2)
+        return value
+
+    assert len(found) == 204
+    for row in found:
+        text = padded.get(row.url, [])
+        logs = [np.log(chance(seen[True], text, i) / chance(seen[False], text, i)) for i in range(5, len(text))]
+        assert row.url_score == pytest.approx(np.mean(logs) if logs else 0, abs=1e-8)
+
+
 def test_toxicity_separates_held_out_documents(spark):
     # The insult "zorgling" is made up, so that only the labels can teach it.
     rng = np.random.default_rng(5)
