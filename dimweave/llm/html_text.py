@@ -24,8 +24,7 @@ from dimweave.llm.text import extended
 #: A comment, a declaration, or a tag with its attributes; each alternative is read once, without retries.
 _MARKUP = re.compile(r"""<!--(?:.*?-->|.*)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>
                          |<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>?""", re.S | re.X)
-_NAMES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_WORD = re.compile(r"[A-Za-z][a-z]+|[A-Z]+|[a-z]+")
+_NAMES = re.compile(r"""(?<![\w-])(class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 #: Elements whose content is no text of the page.
 SILENT = frozenset("script style template noscript svg math iframe object select textarea button title head".split())
@@ -36,10 +35,13 @@ INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em
     q rp rt ruby s samp small span strike strong sub sup time tt u var wbr""".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-#: Elements, and words in the names of elements, of parts that are not the article.
+#: Elements whose names say nothing about the part they are in: those of headings are targets of links.
+UNMARKED = HEADINGS | {"html", "body"}
+#: Elements, and whole names of elements, of parts that are mostly not the article.
 SIDE_ELEMENTS = frozenset("nav footer aside form menu dialog".split())
-SIDE_NAMES = frozenset("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments
-    consent contentinfo cookie cookies disclaimer disqus footer gdpr header login masthead menu modal nav navbar navigation
+SIDE_NAMES = frozenset("""ad ad-banner ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment
+    comment-body comment-form comment-list comments comments-area consent cookie-banner cookie-notice related-articles
+    related-posts search-form share-buttons site-footer site-header contentinfo cookie cookies disclaimer disqus footer gdpr header login masthead menu modal nav navbar navigation
     newsletter notice paywall popup promo promoted promotion recommended related replies reply search share sharing sidebar
     signup social sponsor sponsored subscribe subscription toolbar widget""".split())
 
@@ -56,6 +58,15 @@ class Block:
     heading: bool
 
 
+def part_names(attributes: str) -> set[str]:
+    """The names that an element's attributes give it, in lower case; a label of several words is one name."""
+    names = set()
+    for found in _NAMES.finditer(attributes):
+        words = found[found.lastindex].lower().replace("_", "-").split()
+        names.update(["-".join(words)] if found[1].lower() == "aria-label" else words)
+    return names
+
+
 def blocks(html: str) -> list[Block]:
     """The non-empty text blocks of a page in order; broken markup is read as browsers do, roughly."""
     out: list[Block] = []
@@ -114,11 +125,14 @@ def blocks(html: str) -> list[Block]:
         if name in VOID or attributes.endswith("/") and name in ("svg", "math"):
             continue
         links = 0
-        names = {w.lower() for m in _NAMES.finditer(attributes) for w in _WORD.findall(m[m.lastindex])} if attributes else ()
+        named = bool(attributes) and name not in UNMARKED and not SIDE_NAMES.isdisjoint(part_names(attributes))
         _, silent, side, article, heading = state
         own = name in ("article", "main")
         page_header = name == "header" and not article
-        side = side or name in SIDE_ELEMENTS or page_header or name != "body" and not own and not SIDE_NAMES.isdisjoint(names)
+        if own:  # an article is main text wherever it stands, unless it is a comment or the like by its own name too
+            side = side and named
+        else:
+            side = side or name in SIDE_ELEMENTS or page_header or named
         state = name, silent or name in SILENT, side, article or own, heading or name in HEADINGS
         open_elements.append(state)
         count[name] = count.get(name, 0) + 1

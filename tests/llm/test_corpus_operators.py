@@ -180,6 +180,23 @@ def test_main_text_leaves_out_the_parts_around_the_article():
         assert html_text.main_text(broken, html_text.trained_tree()) == ""
 
 
+def test_main_text_keeps_articles_and_long_texts_in_parts_with_side_names():
+    tree, menu = html_text.trained_tree(), "<nav><a href=/a>Home</a></nav>"
+    article = "<h2 id='search'>Search</h2><p>A first paragraph of the article, with a few words.</p>"
+    text = "Search A first paragraph of the article, with a few words."
+    for page in (f"<div class='has-sidebar'><article>{article}</article></div>",
+                 f"<div class='elementor-widget-container'><main>{article}</main></div>",
+                 f"<div class='widget'><article>{article}</article></div>",
+                 f"<form id=page><div id=sidebar><main>{article}</main></div></form>",
+                 f"<article><section id='related-work' data-id='comments'>{article}</section></article>"):
+        assert html_text.main_text(menu + page, tree) == text
+    long = " ".join(["word"] * 120)
+    assert html_text.main_text(f"{menu}<div class='widget'><p>{long}</p><p>Sign up now</p></div>", tree) == long
+    assert html_text.main_text(f"{menu}<div class='widget'><p><a href=/b>{long}</a></p></div>", tree) == ""
+    comment = "<div id=comments><article class='comment-body'><p>I was first to comment here!</p></article></div>"
+    assert html_text.main_text(f"<main>{article}{comment}</main>", tree) == text
+
+
 def test_urls_without_a_rule_are_judged_by_what_they_look_like(spark):
     rows = [(i, f"http://{h}.{t}/{p}/{i}") for i in range(240) for h, t, p in
             [("good-news", "com" if i % 3 else "org", "story"), ("cheap-pills", "net" if i % 3 else "org", "win")]]
