@@ -3,12 +3,15 @@
 Vectors are turned so that their leading dimensions hold most of their length (principal
 components; turning changes no cosine). Blocks of vectors are compared tile by tile: first over the
 leading dimensions, where the lengths of what is left bound the rest of the product. Only pairs
-that can still reach the threshold are finished, in double precision.
+that can still reach the threshold are finished, in double precision. Blocks keep their size however
+many vectors there are; large tables are compared in several passes.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimweave.llm.components import connected_components, local_forest
-from dimweave.sources.warehouse import durable
+from dimweave.sources.warehouse import durable, work_root
 
 #: Vectors that the principal components are taken from at most. They set the speed, not the result.
 FIT_ROWS = 10_000
-#: Vectors of a block at least; there are ``MOST_BLOCKS`` blocks at most, then they grow.
-BLOCK_ROWS, MOST_BLOCKS = 8192, 128
+#: Vectors of a block, about; a task compares two blocks.
+BLOCK_ROWS = 8192
+#: Blocks of a range. A pass compares two ranges, so it copies each of their vectors so many times at most.
+RANGE_BLOCKS = 64
 #: Vectors of one side of a tile while it is compared.
 TILE = 1024
 
@@ -73,8 +78,7 @@ def near_duplicate_vectors(rows: DataFrame, vec_id: str = "vec_id", embedding: s
                .withColumn("node", F.monotonically_increasing_id()))
     classes = durable(classes)
     total, width = classes.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    blocks = max(1, min(MOST_BLOCKS, -(-total // BLOCK_ROWS)))
-    compared = durable(_compare(classes, width, blocks, threshold)) if total else None
+    compared = _compare(classes, width, -(-total // BLOCK_ROWS), threshold) if total else None
     result = classes.withColumn("links", F.lit(0)).withColumn("component", F.col("node"))
     if total:
         links = compared.where("links > 0").groupBy("node").agg(F.sum("links").alias("links"))
@@ -89,16 +93,28 @@ def near_duplicate_vectors(rows: DataFrame, vec_id: str = "vec_id", embedding: s
     return linked.unionByName(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
+def tiles(classes: DataFrame, blocks: int) -> Iterator[DataFrame]:
+    """``classes`` pass by pass, with ``block`` and ``tile``: each two blocks meet in one tile of one pass.
+
+    Neither a tile nor the copies of a pass grow with the table; there are more passes instead.
+    """
+    placed = classes.withColumn("block", F.pmod(F.xxhash64("node"), F.lit(blocks)))
+    ranges = [(start, min(start + RANGE_BLOCKS, blocks) - 1) for start in range(0, blocks, RANGE_BLOCKS)]
+    block = F.col("block")
+    for first, second in combinations_with_replacement(ranges, 2):
+        others = F.when(block.between(*first), F.sequence(*map(F.lit, second))).otherwise(F.sequence(*map(F.lit, first)))
+        tile = F.transform(others, lambda q: F.least(block, q) * blocks + F.greatest(block, q))
+        yield placed.where(block.between(*first) | block.between(*second)).withColumn("tile", F.explode(tile))
+
+
 def _compare(classes: DataFrame, width: int, blocks: int, threshold: float) -> DataFrame:
     """``(node, links, other)``: rows that each node links with in a tile, and links that connect them.
 
-    Each node of block ``p`` meets block ``q`` in tile ``(min(p, q), max(p, q))``.
+    Every pass adds its rows to one table on shared storage.
     """
-    axes = classes.sparkSession.sparkContext.broadcast(principal_axes(classes, width))
-    block = F.pmod(F.xxhash64("node"), F.lit(blocks)).cast("int")
-    tile = F.transform(F.sequence(F.lit(0), F.lit(blocks - 1)),
-                       lambda q: F.least(F.col("block"), q) * blocks + F.greatest(F.col("block"), q))
-    placed = classes.withColumn("block", block).select("node", "members", "embedding", "block", F.explode(tile).alias("tile"))
+    spark = classes.sparkSession
+    axes = spark.sparkContext.broadcast(principal_axes(classes, width))
+    path = f"{work_root(spark)}/dimweave/materialized/{uuid.uuid4().hex}"
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
@@ -131,4 +147,7 @@ def _compare(classes: DataFrame, width: int, blocks: int, threshold: float) -> D
                          "links": pa.chunked_array([links[linked], np.zeros(len(i), np.int64)]),
                          "other": pa.chunked_array([nothing, pa.array(node[j])])})
 
-    return placed.groupBy("tile").applyInArrow(compare, "node bigint, links bigint, other bigint")
+    for placed in tiles(classes.select("node", "members", "embedding"), blocks):
+        found = placed.groupBy("tile").applyInArrow(compare, "node bigint, links bigint, other bigint")
+        found.write.mode("append").parquet(path)
+    return spark.read.schema("node bigint, links bigint, other bigint").parquet(path)

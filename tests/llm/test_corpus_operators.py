@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 import sentencepiece
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from dimweave.llm import (
@@ -258,8 +259,22 @@ def test_toxicity_separates_held_out_documents(spark):
     assert toxicity.drop_toxic(docs, empty).count() == 600
 
 
-def test_vectors_link_as_all_pairs_do(spark, monkeypatch):
-    monkeypatch.setattr(embedding_dedup, "BLOCK_ROWS", 40)
+def test_blocks_of_vectors_keep_their_size_and_meet_once(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "RANGE_BLOCKS", 60)
+    blocks, met = 150, Counter()
+    for part in embedding_dedup.tiles(spark.range(600).withColumnRenamed("id", "node"), blocks):
+        rows = part.groupBy("tile").agg(F.collect_set("block").alias("met"), F.count("*").alias("n"),
+                                        F.countDistinct("node").alias("nodes")).collect()
+        assert sum(r.n for r in rows) <= 600 * 60 and all(r.n == r.nodes <= 40 for r in rows)
+        met.update(frozenset(r.met) for r in rows if len(r.met) == 2)
+    used = {b for pair in met for b in pair}
+    assert len(used) > 128 and met == Counter(map(frozenset, combinations(used, 2)))
+
+
+@pytest.mark.parametrize(("rows_of_block", "blocks_of_range"), [(40, 64), (9, 4), (1, 50)])
+def test_vectors_link_as_all_pairs_do(spark, monkeypatch, rows_of_block, blocks_of_range):
+    monkeypatch.setattr(embedding_dedup, "BLOCK_ROWS", rows_of_block)
+    monkeypatch.setattr(embedding_dedup, "RANGE_BLOCKS", blocks_of_range)
     rng = np.random.default_rng(1)
     base = rng.normal(size=(60, 8))
     vectors = [list(map(float, v)) for v in np.vstack([base, base[:30] + rng.normal(size=(30, 8)) * 0.15, base[:5] * 3, base[:9]])]
