@@ -237,8 +237,9 @@ def as_of_join(facts: DataFrame, versions: DataFrame, keys: list[str], at: str,
         F.lit(None).cast(ver.schema["__v"].dataType).alias("__v"),
         _c(at).cast(T.TimestampType()).alias("__t"), F.lit(1).alias("__side"))
 
-    # Versions that start together keep the order in which their overlaps were marked.
-    in_version_order = [F.col("__v.__end"), *[F.col("__v").getField(c) for c in take]]
+    # Versions that start together keep the order in which their overlaps were marked. Of equal ones,
+    # all but the last overlap their successor, so the mark itself puts the last one last.
+    in_version_order = [F.col("__v.__end"), *[F.col("__v").getField(c) for c in take], ~F.col("__v.__overlaps")]
 
     def matched(both: DataFrame, extra_partition: list[str]) -> DataFrame:
         w = (Window.partitionBy(*[_c(k) for k in keys + extra_partition])
