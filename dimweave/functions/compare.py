@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def resolve(df: DataFrame, names: list[str]) -> list[str]:
@@ -40,3 +41,17 @@ def ordered_entries(col: Column) -> Column:
     Spark neither compares nor groups maps themselves. A NULL map stays NULL.
     """
     return F.sort_array(F.map_entries(col))
+
+
+def map_columns(schema: T.StructType) -> list[str]:
+    return [f.name for f in schema.fields if isinstance(f.dataType, T.MapType)]
+
+
+def with_entries(df: DataFrame, maps: list[str]) -> DataFrame:
+    """``df`` with the maps named as their ordered entries, which can be compared and grouped."""
+    return df.withColumns({n: ordered_entries(F.col(f"`{n}`")) for n in maps}) if maps else df
+
+
+def with_maps(df: DataFrame, maps: list[str]) -> DataFrame:
+    """The reverse of ``with_entries``."""
+    return df.withColumns({n: F.map_from_entries(F.col(f"`{n}`")) for n in maps}) if maps else df

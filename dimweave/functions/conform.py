@@ -146,6 +146,43 @@ def convert(col: Column, source: T.DataType, target: T.DataType, name: str = "va
     return col.cast(target)
 
 
+def loses_value(col: Column, source: T.DataType, target: T.DataType, pattern: str | None = None,
+                century_start: int = 1944) -> Column:
+    """Whether ``convert`` would fail on a value, or turn one that is not NULL into NULL."""
+    if isinstance(target, T.StringType) or (source == target and pattern is None):
+        return F.lit(False)
+    converted = col.try_cast(target)
+    if isinstance(source, T.StringType):
+        if isinstance(target, INTEGRAL_TYPES):
+            converted = F.when(col.rlike(INTEGER_TEXT), converted)
+        elif isinstance(target, (T.DecimalType,) + FRACTIONAL_TYPES):
+            converted = F.when(col.rlike(NUMBER_TEXT), converted)
+        elif isinstance(target, (T.DateType,) + TIMESTAMP_TYPES):
+            converted = convert(col, source, target, pattern=pattern, century_start=century_start)
+    return col.isNotNull() & converted.isNull()
+
+
+def conversion_problems(df: DataFrame, schema: T.StructType, formats: dict[str, str] | None = None,
+                        century_start: int = 1944) -> Column:
+    """All values of a row that ``conform`` would fail on or lose: an array of ``column_name`` and ``value``.
+
+    The name is the target column's, the value the source's text, unchanged.
+    """
+    formats = {k.lower(): v for k, v in (formats or {}).items()}
+    by_name = {f.name.lower(): f for f in df.schema.fields}
+    found = []
+    for field in schema.fields:
+        source = by_name[field.name.lower()]
+        col = F.col(f"`{source.name}`")
+        bad = loses_value(col, source.dataType, field.dataType, formats.get(field.name.lower()), century_start)
+        found.append(F.when(bad, problem(field.name, col, source.dataType)))
+    return F.filter(F.array(*found), lambda x: x.isNotNull())
+
+
+def problem(name: str, col: Column, dtype: T.DataType) -> Column:
+    return F.struct(F.lit(name).alias("column_name"), to_text(col, dtype).alias("value"))
+
+
 def parse_formats(text: str | None) -> dict[str, str]:
     """Per-column patterns written as ``col="pattern"|col="pattern"``; keys lower-cased."""
     formats: dict[str, str] = {}

@@ -10,6 +10,9 @@ from dimweave.operators.changes import (
 )
 from dimweave.operators.hybrid import scd3, scd4, scd5, scd6
 from dimweave.operators.scd import scd1, scd2, scd2_transactional
+from dimweave.operators.snapshots import history_from_snapshots
+from dimweave.operators.splice import splice_changes
+from dimweave.operators.undo import undo_batch
 from dimweave.operators.versions import (
     business_columns,
     combine,
@@ -24,5 +27,5 @@ __all__ = [
     "changed_rows", "distinct_rows", "duplicate_keys", "matched_rows", "unchanged_rows", "untouched_rows",
     "scd1", "scd2", "scd2_transactional", "scd3", "scd4", "scd5", "scd6",
     "business_columns", "combine", "current_rows", "expire_versions", "history_rows", "open_versions",
-    "sequence_versions",
+    "sequence_versions", "history_from_snapshots", "splice_changes", "undo_batch",
 ]

@@ -249,13 +249,13 @@ def as_of_join(facts: DataFrame, versions: DataFrame, keys: list[str], at: str,
 
     hot = None
     if split_hot_keys:
-        hot = skew.find_hot_keys(facts, keys, at, min_rows=hot_key_rows or skew.MIN_HOT_ROWS)
+        hot = skew.find_hot_keys(facts.withColumn(at, _c(at).cast(T.TimestampType())), keys, [at], min_rows=hot_key_rows or skew.MIN_HOT_ROWS)
     if hot is None:
         seen = matched(ver.unionByName(fac), [])
     else:
         cold_f, hot_f = skew.split_rows(fac, hot)
         cold_v, hot_v = skew.split_rows(ver, hot)
-        value = F.unix_micros(F.col("__t"))
+        value = F.col("__t")
         hot_f = hot_f.withColumn(skew.BUCKET, hot.bucket(value)).drop(skew.BOUNDS)
         hot_v = hot_v.withColumn(skew.BUCKET, hot.bucket(value)).drop(skew.BOUNDS)
         # The version in force where each range starts: the latest-starting version of all

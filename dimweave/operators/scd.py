@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimweave.context import CURRENT_FLAG, HISTORY_FLAG, LoadContext
-from dimweave.functions.compare import key_match, ordered_entries, resolve, row_struct
+from dimweave.functions.compare import (
+    key_match, map_columns, ordered_entries, resolve, row_struct, with_entries, with_maps,
+)
 from dimweave.functions.conform import conform
 from dimweave.functions.fingerprint import fingerprint_of
 from dimweave.operators.skew import (
-    BUCKET, MIN_HOT_ROWS, HotKeys, attach, find_hot_keys, key_profile, measured_keys, order_value, split_rows,
+    BUCKET, MIN_HOT_ROWS, HotKeys, attach, find_hot_keys, key_profile, measured_keys, split_rows,
 )
 from dimweave.operators.versions import business_schema, current_rows, expire_versions, history_rows
 from dimweave.sources.warehouse import durable
@@ -184,14 +186,15 @@ def scd2_transactional(target: DataFrame, batch: DataFrame, keys: list[str], ord
     business columns to the row before it is dropped. If rows survive, the current version
     closes where the first survivor starts, each survivor opens a version closed by the next,
     and the last stays open and current. Exact repeat rows count once; two different rows for
-    one key and order fail the job. Order and effective columns are not stored.
+    one key and order fail the job. Order and effective columns are not stored. MAP columns are
+    equal when they hold the same entries in any order.
 
     ``tracked``: consecutive survivors equal in the tracked columns form one version, which
     takes the values of its last row; a run that continues the current version updates it in
     place, keeping its start and batch id.
 
     ``split_hot_keys``: keys holding more than a fair share of the batch are cut into ranges of
-    the first order column and sequenced range by range (see ``operators.skew``), so that no
+    the order columns and sequenced range by range (see ``operators.skew``), so that no
     single task orders a hot key's rows alone; ``hot_key_rows`` is the least row count that
     makes a key hot.
 
@@ -207,7 +210,9 @@ def scd2_transactional(target: DataFrame, batch: DataFrame, keys: list[str], ord
     source_effective = resolve(batch, [effective])[0] if effective else None
     extra = [c for c in source_order + ([source_effective] if source_effective else []) if c.lower() not in {n.lower() for n in names}]
     extra = list(dict.fromkeys(extra))
-    incoming = conform(batch, biz, formats, ctx.window_start, keep=extra).distinct()
+    maps = map_columns(biz)
+    raw = conform(batch, biz, formats, ctx.window_start, keep=extra)
+    incoming = with_entries(raw, maps).distinct()
     lower_to_incoming = {c.lower(): c for c in incoming.columns}
     order_cols = [lower_to_incoming[c.lower()] for c in source_order]
     eff_col = lower_to_incoming[source_effective.lower()] if source_effective else None
@@ -219,7 +224,6 @@ def scd2_transactional(target: DataFrame, batch: DataFrame, keys: list[str], ord
     existing = current_rows(target, a)
     history = history_rows(target, a)
     all_names = target.columns
-    raw = conform(batch, biz, formats, ctx.window_start, keep=extra)
     # One aggregation over the batch's keys decides both the untouched split and the hot keys.
     profile = key_profile(raw, keys) if split_untouched or split_hot_keys else None
     if split_untouched:
@@ -227,11 +231,13 @@ def scd2_transactional(target: DataFrame, batch: DataFrame, keys: list[str], ord
         if batch_keys is not None:
             history = history.unionByName(attach(existing, batch_keys, keys, [], "left_anti"))
             existing = attach(existing, batch_keys, keys, [], "left_semi")
+    existing = with_entries(existing, maps)
+    biz = business_schema(existing, a)
     plan = _Sequence(target=target, biz=biz, keys=keys, values=values, order_cols=order_cols, eff_col=eff_col,
                      ctx=ctx, tracked=resolve(target, tracked) if tracked else None)
     hot = None
     if split_hot_keys:
-        hot = find_hot_keys(raw, keys, order_cols[0], min_rows=hot_key_rows, profile=profile)
+        hot = find_hot_keys(raw, keys, order_cols, min_rows=hot_key_rows, profile=profile)
     if hot is None:
         out = _sequence(plan, existing, incoming)
     else:
@@ -241,7 +247,8 @@ def scd2_transactional(target: DataFrame, batch: DataFrame, keys: list[str], ord
         cold_ex = attach(existing, hot.bounds, keys, [], "left_anti")
         hot_ex = attach(existing, hot.bounds, keys, [], "left_semi")
         out = _sequence(plan, cold_ex, cold_in).unionByName(_sequence_hot(plan, hot_ex, hot_in, hot))
-    return history.select(*[_c(n) for n in all_names]).unionByName(out.select(*[_c(n) for n in all_names]))
+    out = with_maps(out.select(*[_c(n) for n in all_names]), maps)
+    return history.select(*[_c(n) for n in all_names]).unionByName(out)
 
 
 @dataclass(frozen=True)
@@ -364,7 +371,7 @@ def _sequence(plan: _Sequence, existing: DataFrame, incoming: DataFrame) -> Data
 
 
 def _sequence_hot(plan: _Sequence, existing: DataFrame, incoming: DataFrame, hot: HotKeys) -> DataFrame:
-    """The ordered pass for hot keys, each cut into ranges of its first order column.
+    """The ordered pass for hot keys, each cut into ranges of its order columns.
 
     Within a (key, range) partition, ``lag`` and ``lead`` are exact except at the range edges.
     The first row of a range takes as its predecessor the last row of the previous range (or the
@@ -383,8 +390,7 @@ def _sequence_hot(plan: _Sequence, existing: DataFrame, incoming: DataFrame, hot
     rows = attach(rows, current, keys, ["__cur_start", "__cur_row", "__cur_batch"])
     if plan.eff_col:
         rows = rows.filter(F.col("__cur_start").isNull() | (F.col("__eff") > F.col("__cur_start")))
-    first_order = plan.order_cols[0]
-    rows = rows.withColumn(BUCKET, hot.bucket(order_value(_c(first_order), incoming.schema[first_order].dataType)))
+    rows = rows.withColumn(BUCKET, hot.bucket(*[_c(c) for c in plan.order_cols]))
 
     in_range = Window.partitionBy(*[_c(k) for k in keys], F.col(BUCKET)).orderBy(*[_c(c) for c in plan.order_cols])
     by_range = Window.partitionBy(*[_c(k) for k in keys]).orderBy(BUCKET)

@@ -2,46 +2,39 @@
 
 A window partitioned by key sends every row of a key to one task. When one key holds a large
 share of a batch (a suspense account, a bot user, a default value) that task does that share of
-the work alone. The helpers here find such keys and cut each into ranges of its first order
-column, so that an ordered pass can run per (key, range) and be stitched at range edges from
-small per-range summaries.
+the work alone. The helpers here find such keys and cut each into ranges of its order columns,
+of any type that can be sorted, so that an ordered pass can run per (key, range). What a row at a
+range's edge needs of its neighbours comes from per-range summaries, or from rows that the range
+borrows of those beside it (``with_borrowed``).
 
 A key is hot when it holds more than ``1 / (2 * partitions)`` of the rows and more than
 ``min_rows`` rows (below that a single task orders it in seconds and splitting only adds
 jobs). At most
 ``2 * partitions`` keys can be hot: the list of hot keys has a proven size bound and is safe to
-collect and broadcast. Each hot key is cut into about ``2 * share * partitions`` ranges, from
-approximate quantiles of its first order column; equal order values always share a range.
+collect and broadcast. Each hot key is cut into about ``2 * share * partitions`` ranges, between
+evenly spaced rows of a sorted sample; rows equal in all order columns always share a range.
+The sample only sets where the cuts lie, never the result.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimweave.functions.compare import resolve
+from dimweave.sources.warehouse import durable
 
 BOUNDS = "__bounds"
 BUCKET = "__bucket"
+BORROWED = "__borrowed"
 MIN_HOT_ROWS = 2_000_000
 MAX_RANGES = 4_096
-
-
-def order_value(col: Column, dtype: T.DataType) -> Column | None:
-    """A numeric stand-in for an order column, or None when the type has no useful one."""
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.unix_micros(col.cast(T.TimestampType()))
-    if isinstance(dtype, T.DateType):
-        return F.unix_date(col).cast("long")
-    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
-        return col.cast("long")
-    if isinstance(dtype, (T.FloatType, T.DoubleType, T.DecimalType)):
-        return col.cast("double")
-    return None
+#: Sampled rows for each range of a hot key, and characters kept of a text that bounds a range.
+SAMPLED = 20
+BOUND_TEXT = 64
 
 
 @dataclass(frozen=True)
@@ -51,9 +44,13 @@ class HotKeys:
     bounds: DataFrame
     keys: list[str]
 
-    def bucket(self, value: Column) -> Column:
-        """The range a row falls into: the number of bounds at or below its order value."""
-        return F.coalesce(F.size(F.filter(F.col(BOUNDS), lambda b: b <= value)), F.lit(0))
+    def bucket(self, *order: Column) -> Column:
+        """The range a row falls into: the number of bounds at or below its order columns."""
+        return F.coalesce(F.size(F.filter(F.col(BOUNDS), lambda b: b <= _order_row(order))), F.lit(0))
+
+
+def _order_row(order) -> Column:
+    return F.struct(*[column.alias(f"o{i}") for i, column in enumerate(order)])
 
 
 def key_condition(left: DataFrame, right: DataFrame, names: list[str]) -> Column:
@@ -113,47 +110,66 @@ def key_profile(rows: DataFrame, keys: list[str]) -> KeyProfile:
     return KeyProfile(rows=total or 0, keys=distinct or 0, largest=largest or 0, key_bytes=size or 0)
 
 
-def find_hot_keys(rows: DataFrame, keys: list[str], order_col: str, partitions: int | None = None,
+def find_hot_keys(rows: DataFrame, keys: list[str], order_by: list[str], partitions: int | None = None,
                   min_rows: int = MIN_HOT_ROWS, profile: KeyProfile | None = None) -> HotKeys | None:
-    """Keys holding more than a fair share of ``rows``, with order ranges to split them by.
+    """Keys holding more than a fair share of ``rows``, with ranges of ``order_by`` to split them by.
 
-    Returns None when no key is hot or the first order column has no numeric stand-in. A
-    ``profile`` already measured for ``rows`` saves the first aggregation.
+    Returns None when no key is hot. A ``profile`` already measured for ``rows`` saves the first
+    aggregation.
     """
-    keys = resolve(rows, keys)
-    order_col = resolve(rows, [order_col])[0]
-    value = order_value(F.col(f"`{order_col}`"), rows.schema[order_col].dataType)
-    if value is None:
-        return None
+    keys, order_by = resolve(rows, keys), resolve(rows, order_by)
     partitions = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     profile = profile or key_profile(rows, keys)
     total, largest = profile.rows, profile.largest
     threshold = max(min_rows, total / (2 * partitions))
     if largest <= threshold:
         return None
-    counts = key_counts(rows, keys)
-    # At most 2 * partitions keys can pass the threshold: a bounded list.
-    hot = counts.filter(F.col("__n") > threshold).collect()
-    spark = rows.sparkSession
-    key_schema = T.StructType([rows.schema[k] for k in keys])
-    # Each key gets ranges in proportion to its share, so all keys together get at most
-    # 2 * partitions + (number of hot keys) ranges: the bounds below are collected and broadcast.
-    wanted = {tuple(r[k] for k in keys): min(MAX_RANGES, max(2, math.ceil(2 * r["__n"] * partitions / total)))
-              for r in hot}
-    finest = max(wanted.values())
-    probabilities = [i / finest for i in range(1, finest)]
-    hot_frame = spark.createDataFrame(
-        [(*key, finest // n) for key, n in wanted.items()],
-        T.StructType(key_schema.fields + [T.StructField("__step", T.IntegerType())]))
-    hot_rows = attach(rows, hot_frame, keys, ["__step"], "inner")
-    quantiles = (hot_rows.groupBy(*keys, "__step")
-                 .agg(F.percentile_approx(value, probabilities, 10_000).alias(BOUNDS)))
-    # Every step-th quantile of the finest grid: a coarser grid for a key with a smaller share.
-    thinned = quantiles.select(*keys, F.array_distinct(
-        F.filter(BOUNDS, lambda q, i: (i + 1) % F.col("__step") == 0)).alias(BOUNDS))
-    bounds_schema = T.StructType(key_schema.fields + [thinned.schema[BOUNDS]])
-    bounds = spark.createDataFrame([tuple(r) for r in thinned.collect()], bounds_schema)
-    return HotKeys(bounds=bounds, keys=keys)
+    # At most 2 * partitions keys can pass the threshold. Each gets ranges in proportion to its share,
+    # so all keys together get at most 2 * partitions + (number of hot keys) ranges.
+    ranges = F.least(F.lit(MAX_RANGES), F.greatest(F.lit(2), F.ceil(F.col("__n") * 2 * partitions / total)))
+    hot = key_counts(rows, keys).where(F.col("__n") > threshold)
+    hot = hot.withColumn("__share", ranges * SAMPLED / F.col("__n"))
+    # Any value may bound a range, so long texts are cut: the bounds stay small enough to broadcast.
+    bounds = [F.left(F.col(f"`{c}`"), F.lit(BOUND_TEXT)) if isinstance(rows.schema[c].dataType, T.StringType)
+              else F.col(f"`{c}`") for c in order_by]
+    sample = attach(rows, hot, keys, ["__share"], "inner").where(F.rand() < F.col("__share"))
+    ordered = sample.groupBy(*[F.col(f"`{k}`") for k in keys]).agg(F.sort_array(F.collect_list(_order_row(bounds))).alias(BOUNDS))
+    spaced = F.array_distinct(F.filter(BOUNDS, lambda _, i: (i + 1) % SAMPLED == 0))
+    # Written once, so that every use sees the same cuts.
+    return HotKeys(bounds=durable(ordered.withColumn(BOUNDS, spaced)), keys=keys)
+
+
+def in_ranges(rows: DataFrame, hot: HotKeys | None, *order: Column) -> DataFrame:
+    """``rows`` with the range ``__bucket`` of each row of a hot key, and -1 for all others."""
+    if hot is None:
+        return rows.withColumn(BUCKET, F.lit(-1))
+    placed = attach(rows, hot.bounds, hot.keys, [BOUNDS])
+    return placed.withColumn(BUCKET, F.when(F.col(BOUNDS).isNull(), -1).otherwise(hot.bucket(*order))).drop(BOUNDS)
+
+
+def with_borrowed(rows: DataFrame, hot: HotKeys | None, order_by: list[str], wanted: Column | None = None) -> DataFrame:
+    """``rows`` of ``in_ranges``, each range with the row before it and the row after it.
+
+    In the result ``lag`` and ``lead`` over (key, ``__bucket``), ordered by ``order_by``, are those of
+    the whole key; with ``wanted``, the nearest rows for which it holds are. Drop the rows flagged
+    ``__borrowed`` after that. ``order_by`` must tell all different rows apart and begin with the
+    columns that the ranges are cut by.
+    """
+    if hot is None:
+        return rows.withColumn(BORROWED, F.lit(False))
+    rows = durable(rows)
+    row, order = F.struct(*[F.col(f"`{c}`") for c in rows.columns]), F.struct(*[F.col(f"`{c}`") for c in order_by])
+    keys = [F.col(f"`{k}`") for k in hot.keys]
+    order = order if wanted is None else F.when(wanted, order)
+    edges = (rows.where(F.col(BUCKET) >= 0).groupBy(*keys, BUCKET)
+             .agg(F.min_by(row, order).alias("__first"), F.max_by(row, order).alias("__last")))
+    before = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.partitionBy(*keys).orderBy(F.col(BUCKET).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    beside = F.array(F.last("__last", ignorenulls=True).over(before), F.last("__first", ignorenulls=True).over(after))
+    borrowed = (edges.select(F.col(BUCKET).alias("__own"), beside.alias("__beside"))
+                .select("__own", F.explode("__beside").alias("__row")).where("__row IS NOT NULL")
+                .select(*[F.col("__own").alias(c) if c == BUCKET else F.col("__row").getField(c).alias(c) for c in rows.columns]))
+    return rows.withColumn(BORROWED, F.lit(False)).unionByName(borrowed.withColumn(BORROWED, F.lit(True)))
 
 
 def split_rows(rows: DataFrame, hot: HotKeys) -> tuple[DataFrame, DataFrame]:

@@ -100,8 +100,8 @@ def sequence_versions(df: DataFrame, keys: list[str], order_by: list[str], ctx:
     none is given; ``enddate`` is the next row's start, or the open end for the last row,
     which alone is flagged current. No row is dropped.
 
-    Keys holding more than a fair share of the rows are cut into ranges of the first order
-    column (see ``operators.skew``); the last row of a range is closed by the first row of the
+    Keys holding more than a fair share of the rows are cut into ranges of the order
+    columns (see ``operators.skew``); the last row of a range is closed by the first row of the
     next range, taken from a per-range summary.
     """
     a = ctx.audit
@@ -118,15 +118,15 @@ def sequence_versions(df: DataFrame, keys: list[str], order_by: list[str], ctx:
 
     hot = None
     if split_hot_keys:
-        hot = skew.find_hot_keys(df, keys, order_by[0], min_rows=hot_key_rows or skew.MIN_HOT_ROWS)
+        hot = skew.find_hot_keys(df, keys, order_by, min_rows=hot_key_rows or skew.MIN_HOT_ROWS)
     if hot is None:
         linked = chained(rows, [])
     else:
         cold, warm = skew.split_rows(rows, hot)
         # The hot keys' rows are read twice below (ranges and their summary): materialize once.
         warm = durable(warm)
-        value = skew.order_value(F.col(f"`{order_by[0]}`"), df.schema[order_by[0]].dataType)
-        warm = chained(warm.withColumn(skew.BUCKET, hot.bucket(value)), [skew.BUCKET])
+        warm = warm.withColumn(skew.BUCKET, hot.bucket(*[F.col(f"`{c}`") for c in order_by]))
+        warm = chained(warm, [skew.BUCKET])
         by_range = Window.partitionBy(*[F.col(f"`{k}`") for k in keys]).orderBy(skew.BUCKET)
         firsts = (warm.groupBy(*keys, skew.BUCKET).agg(F.min_by("__start", order_row).alias("__first"))
                   .withColumn("__next_range", F.lead("__first").over(by_range)))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from dimweave.context import CURRENT_FLAG, HISTORY_FLAG, OPEN_END, AuditColumns, timestamp_lit
 from dimweave.functions.conform import conform, parse_integer
 from dimweave.functions.fingerprint import fingerprint_of
-from dimweave.operators import reports, scd, versions
+from dimweave.operators import reports, scd, splice_changes, versions
 from dimweave.plans.ledger import ledger_formats
 from dimweave.plans.dataset import ACCOUNT_KEY, FEED_EFFECTIVE, FEED_ORDER, LEDGER_SCHEMA, context, landed, provision
 from dimweave.sources.warehouse import Warehouse, durable, split_copy
@@ -61,6 +61,19 @@ def load_feed(wh: Warehouse, ctx, batch: DataFrame | None = None) -> DataFrame:
     return wh.read(DIM)
 
 
+def scd2_late_event_splice(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the whole feed to the account dimension, late events entered where they happened."""
+    wh = provision(spark, folder, dimensions=("account_dim",), declared={})
+    return splice_feed(wh, context())
+
+
+def splice_feed(wh: Warehouse, ctx) -> DataFrame:
+    result = splice_changes(wh.read(DIM), wh.read(FEED), ACCOUNT_KEY, FEED_ORDER, FEED_EFFECTIVE, ctx)
+    wh.overwrite_from_self(DIM, result, ctx.batch_id)
+    wh.record_load(DIM, ctx.batch_id, "Splice", -1)
+    return wh.read(DIM)
+
+
 def scd2_transactional_tracked_status(spark: SparkSession, folder: str) -> DataFrame:
     """Transactional load where only status changes open versions; reason changes overwrite."""
     return transactional(dimension(spark, folder), feed(spark, folder), tracked=["status"])

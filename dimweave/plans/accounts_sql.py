@@ -177,3 +177,33 @@ SELECT acct_id, status, status_reason, {account_fingerprint()}, '100', CASE WHEN
        run_start, coalesce(next_start, {OPEN_END}), {AS_OF}
 FROM nx WHERE first_role = 1
 """
+
+EVENTS_IN_HISTORY = f"""
+WITH d AS (SELECT *, count(*) AS copies FROM account_dim GROUP BY ALL),
+f AS (SELECT DISTINCT acct_id, status, status_reason, event_ts, feed_id FROM acct_status_feed e
+      WHERE NOT EXISTS (SELECT 1 FROM account_dim a WHERE a.acct_id = e.acct_id AND a.startdate = e.event_ts)),
+line AS (SELECT acct_id, status, status_reason, startdate AS t, NULL AS feed_id, md5value, batchid, currind, enddate, updatedate, copies
+         FROM d UNION ALL
+         SELECT acct_id, status, status_reason, event_ts, feed_id, NULL, NULL, NULL, NULL, NULL, 1 FROM f),
+o AS (SELECT *, row_number() OVER w AS place, lag(status) OVER w AS ps, lag(status_reason) OVER w AS pr
+      FROM line WINDOW w AS (PARTITION BY acct_id ORDER BY t, enddate, feed_id, status, status_reason, md5value, batchid, currind, updatedate)),
+kept AS (SELECT * FROM o WHERE feed_id IS NULL OR place = 1 OR status IS DISTINCT FROM ps OR status_reason IS DISTINCT FROM pr),
+n AS (SELECT *, lead(t) OVER w AS nt, lead(feed_id) OVER w AS nf FROM kept WINDOW w AS (PARTITION BY acct_id ORDER BY place))
+SELECT acct_id, status, status_reason,
+       CASE WHEN feed_id IS NULL THEN md5value ELSE {account_fingerprint()} END AS md5value,
+       CASE WHEN feed_id IS NULL THEN batchid ELSE '100' END AS batchid,
+       CASE WHEN feed_id IS NOT NULL AND nt IS NULL THEN 'Y' WHEN feed_id IS NOT NULL OR nf IS NOT NULL THEN 'N' ELSE currind END AS currind,
+       t AS startdate,
+       CASE WHEN feed_id IS NOT NULL THEN coalesce(nt, {OPEN_END}) WHEN nf IS NOT NULL THEN least(enddate, nt) ELSE enddate END AS enddate,
+       CASE WHEN feed_id IS NULL AND nf IS NULL THEN updatedate ELSE {AS_OF} END AS updatedate
+FROM n, range(n.copies)
+"""
+
+#: Without the surrogate key, whose values are free.
+POSTINGS_WITH_VERSION = f"""
+WITH p AS (SELECT DISTINCT posting_id, acct_id, posted_at, amount FROM ({CONVERTED_POSTINGS}))
+SELECT p.posting_id, p.acct_id, max_by(a.startdate, (a.startdate, a.enddate)) AS version_start,
+       p.acct_id NOT IN (SELECT acct_id FROM account_dim) AS inferred, p.posted_at, p.amount
+FROM p LEFT JOIN account_dim a ON a.acct_id = p.acct_id AND a.startdate <= p.posted_at AND p.posted_at < a.enddate
+GROUP BY ALL
+"""

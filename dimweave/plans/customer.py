@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from dimweave.context import AuditColumns, utc
 from dimweave.functions.conform import conform, parse_date, parse_number, parse_timestamp, to_text
 from dimweave.functions.fingerprint import fingerprint_of
-from dimweave.operators import changes, hybrid, reports, scd, versions
+from dimweave.operators import changes, hybrid, reports, scd, undo_batch, versions
 from dimweave.plans.dataset import CUSTOMER_KEY, context, landed, provision
 from dimweave.sources.warehouse import Warehouse, fresh_namespace, split_copy, work_root
 
@@ -245,6 +245,16 @@ def load_files_in_order(wh: Warehouse, table: str, source: str, file_column: str
     return wh.apply_in_steps(table, [file_load(n, name) for n, name in enumerate(files)], "Type2")
 
 
+FAULTY_BATCH = "55"
+
+
+def undo_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Take the faulty load ``55`` back out of the customer dimension and close the holes it leaves."""
+    wh = provision(spark, folder, dimensions=("customer_dim",), declared={})
+    wh.overwrite_from_self(DIM, undo_batch(wh.read(DIM), CUSTOMER_KEY, FAULTY_BATCH, context()), f"undo_{FAULTY_BATCH}")
+    return wh.read(DIM)
+
+
 # ------------------------------------------------------------------ types 3 to 6
 def scd3_previous_value(spark: SparkSession, folder: str) -> DataFrame:
     """Type 3: one row per customer; a segment change moves the old segment to prev_segment."""

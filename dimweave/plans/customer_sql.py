@@ -317,3 +317,15 @@ SELECT {', '.join(BUSINESS)}, md5value, batchid, currind, startdate,
             ELSE enddate END AS enddate, updatedate
 FROM customer_dim WINDOW w AS (PARTITION BY cust_id ORDER BY {_ORDER})
 """
+
+FAULTY_LOAD_UNDONE = f"""
+WITH kept AS (SELECT *, row_number() OVER () AS n FROM customer_dim WHERE batchid IS DISTINCT FROM '55'),
+gone AS (SELECT DISTINCT cust_id, startdate FROM customer_dim WHERE batchid = '55'),
+closed AS (SELECT k.n, min(o.startdate) AS following FROM kept k JOIN gone g ON g.cust_id = k.cust_id AND g.startdate = k.enddate
+           LEFT JOIN kept o ON o.cust_id = k.cust_id AND o.n <> k.n AND o.startdate >= k.enddate GROUP BY k.n)
+SELECT {', '.join(f'k.{c}' for c in BUSINESS)}, k.md5value, k.batchid,
+       CASE WHEN c.n IS NOT NULL AND c.following IS NULL THEN 'Y' ELSE k.currind END AS currind, k.startdate,
+       CASE WHEN c.n IS NULL THEN k.enddate ELSE coalesce(c.following, {OPEN_END}) END AS enddate,
+       CASE WHEN c.n IS NULL THEN k.updatedate ELSE {AS_OF} END AS updatedate
+FROM kept k LEFT JOIN closed c ON c.n = k.n
+"""

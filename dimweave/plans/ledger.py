@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimweave.functions.conform import conform, convert, parse_date, parse_integer, parse_number, parse_timestamp
-from dimweave.plans import loads
+from dimweave.plans import loads, quarantine
 from dimweave.plans.dataset import BRANCH_SCHEMA, LEDGER_SCHEMA, context, landed, provision
 
 LEDGER = "dw.ledger"
@@ -141,3 +141,9 @@ def multi_table_load(spark: SparkSession, folder: str) -> DataFrame:
     wh = provision(spark, folder)
     report = loads.run_loads(wh, specs(spark, folder), context())
     return report.select("seq", "target", "strategy", "rows_in", "rows_out")
+
+
+def load_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Run every control-table job on its good source rows and report the problems of all others."""
+    wh = provision(spark, folder)
+    return quarantine.run_with_quarantine(wh, specs(spark, folder), context())

@@ -188,9 +188,9 @@ def finished_loads(wh: Warehouse, specs: list[LoadSpec], ctx: LoadContext) -> se
     return done
 
 
-def apply_spec(wh: Warehouse, spec: LoadSpec, ctx: LoadContext) -> None:
-    """Convert the spec's source, load it into its target by its strategy and log the load."""
-    source = wh.read(spec.source)
+def apply_spec(wh: Warehouse, spec: LoadSpec, ctx: LoadContext, source: DataFrame | None = None) -> None:
+    """Convert the spec's source, or the given rows of it, load it into its target by its strategy and log the load."""
+    source = wh.read(spec.source) if source is None else source
     target = wh.read(spec.target)
     formats = spec.formats
     load = load_id(spec, ctx)
@@ -232,4 +232,3 @@ def run_loads(wh: Warehouse, specs: list[LoadSpec], ctx: LoadContext) -> DataFra
         rows_in = wh.read(spec.source).count()
         report.append((spec.seq, spec.target, spec.strategy, rows_in, rows_out, skipped))
     return wh.spark.createDataFrame(report, REPORT_SCHEMA)
-

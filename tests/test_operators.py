@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from dimweave.context import OPEN_END, LoadContext, utc
 from dimweave.functions.conform import conform, parse_date, parse_integer, parse_number, parse_timestamp
 from dimweave.functions.fingerprint import fingerprint_of
-from dimweave.operators import changes, hybrid, scd, versions
+from dimweave.operators import changes, hybrid, scd, skew, versions
 from dimweave.sources.warehouse import durable
 
 T0, T1, NOW = utc(2024, 1, 1), utc(2024, 2, 1), utc(2024, 3, 1)
@@ -476,3 +476,25 @@ def test_compaction_and_overlap_repair(spark):
     ])
     repaired = rows(reports.repair_overlaps(dim, ["id"]), ["id", "batchid", "enddate"])
     assert (1, "3", naive(d[3])) in repaired and (2, "1", naive(d[1])) in repaired
+
+
+def test_hot_keys_split_by_text_order(spark):
+    batch = skewed_feed(spark).withColumn("code", F.concat(F.lit("x" * 70), F.lpad(F.col("seq").cast("string"), 5, "0")))
+    batch = batch.withColumn("label", F.format_string("%05d", "seq"))
+    for order_by in (["label"], ["code"]):  # texts equal in their first characters still load whole
+        split = scd.scd2_transactional(accounts(spark), batch, ["id"], order_by, CTX, effective="ts", hot_key_rows=100)
+        plain = scd.scd2_transactional(accounts(spark), batch, ["id"], order_by, CTX, effective="ts", split_hot_keys=False)
+        assert rows(split, TX_COLS) == rows(plain, TX_COLS)
+    found = skew.find_hot_keys(batch, ["id"], ["label"], min_rows=100)
+    sizes = skew.in_ranges(batch, found, F.col("label")).where("id = 1").groupBy(skew.BUCKET).count().collect()
+    assert len(sizes) > 8 and max(r["count"] for r in sizes) < 1000
+
+
+def test_transactional_load_compares_maps_by_their_entries(spark):
+    schema = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("m", T.MapType(T.StringType(), T.StringType()))] + AUDIT_FIELDS)
+    target = spark.createDataFrame([(1, {"a": "1", "b": "2"}, "h", "1", "Y", T0, OPEN_END, T0)], schema)
+    changes = [(1, {"b": "2", "a": "1"}, 1, datetime(2024, 2, 1)), (1, {"a": "1"}, 2, datetime(2024, 2, 2)), (2, None, 3, datetime(2024, 2, 3))]
+    batch = spark.createDataFrame(changes * 2, "id int, m map<string,string>, n int, ts timestamp")
+    out = scd.scd2_transactional(target, batch, ["id"], ["n"], CTX, effective="ts")
+    got = sorted((r["id"], r["m"], r["currind"]) for r in out.collect() if r["id"] == 1 and r["currind"] == "Y")
+    assert got == [(1, {"a": "1"}, "Y")] and out.count() == 3 and out.schema["m"].dataType == schema["m"].dataType
