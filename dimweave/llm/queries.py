@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from dimweave.llm import (
     decontaminate,
     embedding_dedup,
+    exact_dedup,
     html_text,
     license_scan,
     personal_data,
@@ -23,6 +24,7 @@ from dimweave.llm import (
     token_files,
     toxicity,
     url_filter,
+    whitening,
 )
 from dimweave.sources.warehouse import work_root
 
@@ -143,3 +145,15 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Every vector's number of near duplicates and its group."""
     return embedding_dedup.near_duplicate_vectors(table(spark, folder, "embeddings"), threshold=0.95)
+
+
+def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of equal texts, of which the newest stays."""
+    found = exact_dedup.exact_duplicates(table(spark, folder, "documents"))
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector along the four leading components of all."""
+    found = whitening.whiten(table(spark, folder, "embeddings"), components=4)
+    return found.withColumn("deviation", F.col("deviation").try_cast("bigint"))
