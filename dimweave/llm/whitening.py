@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +19,8 @@ from dimweave.llm.eigen_slices import leading_eigenpairs
 from dimweave.sources.warehouse import durable
 
 STEPS = 256
+#: Groups in which the sums of tasks meet.
+GROUPS = 32
 
 
 @dataclass(frozen=True)
@@ -50,8 +53,12 @@ def matrix_of(column: pa.Array, width: int) -> np.ndarray:
     return out
 
 
-def summed(vectors: DataFrame, width: int, part: Callable[[np.ndarray], np.ndarray], kind: str) -> dict[int, int | float]:
-    """The sum over all batches of ``part``, an array, by place in it; Spark adds what the tasks found."""
+def summed(vectors: DataFrame, width: int, part: Callable[[np.ndarray], np.ndarray], kind: str) -> np.ndarray:
+    """The sum over all vectors of the array ``part``.
+
+    Each task sends the sum of its own rows as one row. These meet in a bounded number of groups, so the driver adds
+    up only a few arrays, however many tasks there are.
+    """
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
         for batch in batches:
@@ -59,24 +66,29 @@ def summed(vectors: DataFrame, width: int, part: Callable[[np.ndarray], np.ndarr
                 found = part(matrix_of(batch.column(0).slice(start, 4096), width)).ravel()
                 total = found if total is None else total + found
         if total is not None:
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["place", "value"])
+            group = TaskContext.get().partitionId() % GROUPS
+            yield pa.RecordBatch.from_arrays([pa.array([group]), pa.array([total])], ["group", "sums"])
+
+    def join_up(sums: pa.Table) -> pa.Table:
+        total = sum(row.values.to_numpy() for row in sums.column("sums"))
+        return pa.table({"sums": pa.array([total])})
 
-    sums = vectors.select("x").mapInArrow(add, f"place bigint, value {kind}")
-    exact = F.col("value").cast("decimal(38,0)") if kind == "bigint" else F.col("value")
-    return {place: value for place, value in sums.groupBy("place").agg(F.sum(exact)).collect()}
+    sums = vectors.select("x").mapInArrow(add, f"group bigint, sums array<{kind}>")
+    found = sums.groupBy("group").applyInArrow(join_up, f"sums array<{kind}>").toArrow()
+    return sum(row.values.to_numpy() for row in found.column("sums"))
 
 
 def fit(vectors: DataFrame, components: int = 4) -> Whitening | None:
     """Fits the whitening to ``vectors``, whose column ``x`` holds different vectors; None without any.
 
     The covariance is taken around the nearest whole vector to the mean, and what that leaves is put right in whole
-    numbers, so its entries are right to the last digit. The driver holds one number for each two dimensions.
+    numbers, so its entries are right to the last digit.
     """
-    n, width = vectors.agg(F.count("*"), F.max(F.size("x"))).first()
+    largest = F.max(F.array_max(F.transform("x", lambda c: F.abs(c))))
+    n, width, largest = vectors.agg(F.count("*"), F.max(F.size("x")), largest).first()
     if not n:
         return None
-    found = summed(vectors, width, lambda x: x.sum(axis=0), "bigint")
-    sums = [int(found[i]) for i in range(width)]
+    sums = [int(s) for s in summed(vectors, width, lambda x: x.sum(axis=0), "bigint")]
     centre = np.array([(2 * s + n) // (2 * n) for s in sums], np.int64)
 
     def products(x: np.ndarray) -> np.ndarray:
@@ -85,13 +97,16 @@ def fit(vectors: DataFrame, components: int = 4) -> Whitening | None:
             moved = moved.astype(float)
         return (moved.T @ moved).astype(np.int64)
 
-    found = summed(vectors, width, products, "bigint")
+    if 4 * n * (largest or 0)**2 < 1 << 62:
+        found = summed(vectors, width, products, "bigint")
+    else:  # entries too large for whole sums; rounding is then far below them
+        found = summed(vectors, width, lambda x: (m := (x - centre).astype(float)).T @ m, "double")
     left = [s - n * int(c) for s, c in zip(sums, centre)]
     covariance = np.array([[(n * int(found[i * width + j]) - left[i] * left[j]) / n**2 for j in range(width)] for i in range(width)])
     variances, axes = leading_eigenpairs(covariance, components)
     fitted = Whitening(n, sums, variances, axes, float(np.trace(covariance)))
-    found = summed(vectors, width, lambda x: (w := fitted.apply(x)).T @ w, "double")
-    reached = np.array([found[i] for i in range(len(variances)**2)]).reshape(len(variances), len(variances)) / n
+    reached = summed(vectors, width, lambda x: (w := fitted.apply(x)).T @ w, "double") / n
+    reached = reached.reshape(len(variances), len(variances))
     error = float(np.abs(reached - np.eye(len(variances))).max(initial=0))
     return Whitening(n, sums, variances, axes, fitted.total_variance, error)
 

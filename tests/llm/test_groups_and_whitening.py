@@ -107,6 +107,12 @@ def test_tables_without_variance_or_rows_give_no_components(spark):
     assert whitening.whiten(equal).count() == whitening.whiten(equal.limit(0)).count() == 0
 
 
+def test_very_large_entries_whiten_too(spark):
+    rows = [(i, [v * 1e9 for v in r]) for i, r in enumerate([[1.0, 2.0], [3.0, 1.0], [-2.0, 5.0], [0.5, 0.25]])]
+    found = whitening.whiten(spark.createDataFrame(rows, "vec_id int, embedding array<double>")).collect()
+    assert len(found) == 8 and found[0].identity_error < 1e-9
+
+
 @pytest.mark.parametrize("values", [[5, 5, 5, 1, 0], [1, 1 - 1e-9, 1 - 2e-9, 0.5] + [0] * 20, [3], [9, 4, 1, 1, 1]])
 def test_slices_find_equal_and_close_eigenvalues(values):
     turn = np.linalg.qr(np.random.default_rng(2).normal(size=(len(values), len(values))))[0]
