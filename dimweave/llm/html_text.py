@@ -1,13 +1,15 @@
 """The main text of web pages: a page is cut into flat text blocks, and a decision tree picks those to keep.
 
 The tree looks at a block's words and link density, at those of its neighbours, and at whether
-it stands in an article, in a heading, or in a part named as a menu, advert, comment and so on.
+it stands in an article, in a heading, or in a part named as a menu, advert, comment and so on. Of
+parts with vague names, long texts are kept; of comments, notices, adverts and footers nothing is.
 It is trained on the small table ``labelled_blocks.csv`` beside this module.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -37,8 +39,15 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements whose names say nothing about the part they are in: those of headings are targets of links.
 UNMARKED = HEADINGS | {"html", "body"}
-#: Elements, and whole names of elements, of parts that are mostly not the article.
-SIDE_ELEMENTS = frozenset("nav footer aside form menu dialog".split())
+#: Elements, and last words of names, of parts that are never the article, however long their texts are.
+OUTSIDE_ELEMENTS = frozenset("nav footer aside menu dialog".split())
+OUTSIDE_WORDS = frozenset("""ad ads advert adverts advertisement advertising comment commentlist comments consent cookie cookies disqus
+    footer gdpr notice notices replies reply sponsored""".split())
+#: Words at the end of a name that say nothing about the part, and those at the start that make it a setting.
+GENERIC_WORDS = frozenset("""area banner bar block body box container content form inner item list section slot text thread unit
+    wrap wrapper""".split())
+SETTINGS = frozenset("has no with without".split())
+#: Whole names of elements of parts that are mostly not the article.
 SIDE_NAMES = frozenset("""ad ad-banner ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment
     comment-body comment-form comment-list comments comments-area consent cookie-banner cookie-notice related-articles
     related-posts search-form share-buttons site-footer site-header contentinfo cookie cookies disclaimer disqus footer gdpr header login masthead menu modal nav navbar navigation
@@ -54,8 +63,10 @@ class Block:
     words: int
     links: float
     side: bool
+    outside: bool
     article: bool
     heading: bool
+    form: int = 0
 
 
 def part_names(attributes: str) -> set[str]:
@@ -67,15 +78,23 @@ def part_names(attributes: str) -> set[str]:
     return names
 
 
+def is_outside(name: str) -> bool:
+    """Whether a name such as ``user-comments`` or ``cookie-notice-2`` is that of a part outside the article."""
+    parts = name.split("-")
+    while len(parts) > 1 and (parts[-1] in GENERIC_WORDS or parts[-1].isdigit()):
+        parts.pop()
+    return parts[-1] in OUTSIDE_WORDS and parts[0] not in SETTINGS
+
+
 def blocks(html: str) -> list[Block]:
     """The non-empty text blocks of a page in order; broken markup is read as browsers do, roughly."""
     out: list[Block] = []
     parts: list[str] = []
     linked: list[str] = []
-    open_elements: list[tuple[str, bool, bool, bool, bool]] = []  # name, silent, side, article, heading
+    open_elements: list[tuple] = []  # name, silent, side, outside, article, heading, form
     count: dict[str, int] = {}
-    state = ("", False, False, False, False)
-    links = at = 0
+    top = state = ("", False, False, False, False, False, 0)
+    links = link_depth = forms = at = 0
 
     def flush() -> None:
         text = " ".join(unescape("".join(parts)).split())
@@ -87,14 +106,16 @@ def blocks(html: str) -> list[Block]:
         linked.clear()
 
     def close(name: str) -> None:
-        nonlocal state
+        nonlocal state, links
         if count.get(name):
             while True:
                 last = open_elements.pop()[0]
                 count[last] -= 1
                 if last == name:
                     break
-            state = open_elements[-1] if open_elements else ("", False, False, False, False)
+            state = open_elements[-1] if open_elements else top
+            if len(open_elements) < link_depth:  # a link ends with the element that it began in
+                links = 0
 
     while True:
         found = _MARKUP.search(html, at)
@@ -111,7 +132,7 @@ def blocks(html: str) -> list[Block]:
             continue
         name = name.lower()
         if name == "a":
-            links = 0 if closing else 1
+            links, link_depth = int(not closing and "href" in attributes.lower()), len(open_elements)
         if name in INLINE:
             if name == "br" and not state[1]:
                 parts.append(" ")
@@ -124,33 +145,47 @@ def blocks(html: str) -> list[Block]:
             close(open_elements[-1][0])
         if name in VOID or attributes.endswith("/") and name in ("svg", "math"):
             continue
-        links = 0
-        named = bool(attributes) and name not in UNMARKED and not SIDE_NAMES.isdisjoint(part_names(attributes))
-        _, silent, side, article, heading = state
+        names = part_names(attributes) if attributes and name not in UNMARKED else ()
+        _, silent, side, outside, article, heading, form = state
         own = name in ("article", "main")
+        leaves = name in OUTSIDE_ELEMENTS or any(map(is_outside, names))
+        named = leaves or not SIDE_NAMES.isdisjoint(names)
         page_header = name == "header" and not article
-        if own:  # an article is main text wherever it stands, unless it is a comment or the like by its own name too
-            side = side and named
-        else:
-            side = side or name in SIDE_ELEMENTS or page_header or named
-        state = name, silent or name in SILENT, side, article or own, heading or name in HEADINGS
+        # An article is main text wherever it stands, unless by its own name or as one of the comments or the like.
+        side = named if own else side or named or page_header
+        outside = leaves or outside and name != "main"
+        forms += name == "form"
+        state = (name, silent or name in SILENT, side, outside, article or own, heading or name in HEADINGS,
+                 forms if name == "form" else 0 if own else form)
         open_elements.append(state)
         count[name] = count.get(name, 0) + 1
         if name in RAW:
             end = re.compile(f"</{name}", re.I).search(html, at)
             at = end.start() if end else len(html)
         elif name == "body":  # a head that was never closed ends here
-            state = name, False, side, article, heading
+            state = name, False, *state[2:]
             open_elements[-1] = state
     flush()
-    return out
+    return without_forms(out)
+
+
+def without_forms(found: list[Block]) -> list[Block]:
+    """Marks the blocks of forms as beside the article, except where one form holds most of the page's text."""
+    words = Counter()
+    for block in found:
+        if not (block.side or block.outside):
+            words[block.form] += block.words
+    around_all = {form for form, n in words.items() if 2 * n > words.total()}
+    for block in found:
+        block.side = block.side or block.outside or block.form > 0 and block.form not in around_all
+    return found
 
 
 def block_features(found: list[Block]) -> np.ndarray:
     """A row for each block, in the columns of the labelled table; outside the page there are 0 words."""
     own = np.array([(b.words, b.links) for b in found], dtype=float).reshape(-1, 2)
     around = np.vstack([np.zeros((1, 2)), own, np.zeros((1, 2))])
-    place = np.array([(b.side, b.article, b.heading) for b in found], dtype=float).reshape(-1, 3)
+    place = np.array([(b.side, b.article, b.heading, b.outside) for b in found], dtype=float).reshape(-1, 4)
     return np.hstack([own, around[:-2], around[2:], place])
 
 

@@ -198,6 +198,33 @@ def test_main_text_keeps_articles_and_long_texts_in_parts_with_side_names():
     assert html_text.main_text(f"<main>{article}{comment}</main>", tree) == text
 
 
+def test_main_text_leaves_out_long_comments_footers_notices_and_teasers():
+    tree, long = html_text.trained_tree(), " ".join(["word"] * 110)
+    first = "A first paragraph of the article, which goes on for as many words as most paragraphs of ordinary pages do, and then ends here."
+    second = "And a second one after it, which is about as long as the first and says a little more about the same thing, as they do."
+    article, text = f"<p>{first}</p><p>{second}</p>", f"{first} {second}"
+    for part in (f"<div class='commentlist'><p>{long}</p></div>", f"<div class='user-comments'><article><p>{long}</p></article></div>",
+                 f"<ol id='comment-list'><li id='comment-12'>{long}</ol>", f"<footer><p>{long}</p></footer>", f"<div class='site-footer'>{long}</div>",
+                 f"<div class='cookie-notice'><p>{long}</p></div>", f"<div class='ad-slot'>{long}</div>", f"<aside>{long}</aside>",
+                 "<a href=/next><div>Read next: ten things that you did not know about this</div><p>And more of the same for you here</p></a>",
+                 "<form><p>Your name and what you want to tell us</p><label>Mail</label><input></form>"):
+        for page in (f"<main>{article}</main>{part}", f"<main>{article}{part}</main>", f"<div>{article}</div>{part}"):
+            assert html_text.main_text(page, tree) == text, page
+    assert html_text.main_text(f"<body><form id=aspnet method=post><input type=hidden><div>{article}</div></form>", tree) == text
+    for wrapper in ("has-comments", "no-ads", "content-sidebar-wrap", "post comments-open"):
+        assert html_text.main_text(f"<div class='{wrapper}'>{article}</div>", tree) == text, wrapper
+    assert html_text.main_text(f"<p><a name=top>{article}", tree) == text
+
+
+def test_texts_of_a_table_of_pages(spark):
+    pages = [(1, None, "old"), (2, "", "old"), (3, "<p>" + "An ordinary sentence of a page. " * 5, "old")] * 2
+    table = spark.createDataFrame(pages, "page_id int, html string, text string").repartition(2)
+    found = html_text.extract_text(table)
+    assert found.columns == ["page_id", "text"]
+    assert sorted(map(tuple, found.collect())) == [(1, "")] * 2 + [(2, "")] * 2 + [(3, ("An ordinary sentence of a page. " * 5).strip())] * 2
+    assert html_text.extract_text(table.limit(0)).count() == 0
+
+
 def test_urls_without_a_rule_are_judged_by_what_they_look_like(spark):
     rows = [(i, f"http://{h}.{t}/{p}/{i}") for i in range(240) for h, t, p in
             [("good-news", "com" if i % 3 else "org", "story"), ("cheap-pills", "net" if i % 3 else "org", "win")]]
