@@ -67,9 +67,15 @@ def durable(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     if spark.sparkContext.getCheckpointDir():
         return df.checkpoint(eager=True)
+    return stored(df)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once as Parquet to shared storage; what reads it takes only the columns it needs."""
+    spark = df.sparkSession
     path = f"{work_root(spark)}/dimweave/materialized/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def split_copy(df: DataFrame, by: str) -> DataFrame:
