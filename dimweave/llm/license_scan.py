@@ -1,6 +1,6 @@
 """License notices in text, also misspelled ones.
 
-A notice that occurs with at most ``k`` edits holds one of ``k + 1`` pieces of it unchanged
+A notice that occurs in whole words with at most ``k`` edits holds one of ``k + 1`` pieces of it unchanged
 (pigeonhole). One pass finds all pieces; around each, bounded-error matching verifies the edits.
 """
 
@@ -67,7 +67,7 @@ class Scanner:
             cuts = [len(text) * i // (notice.edits + 1) for i in range(notice.edits + 2)]
             for a, b in zip(cuts, cuts[1:]):
                 seeds.setdefault(text[a:b], []).append((n, a))
-            self.patterns.append(regex.compile(f"(?b)(?:{regex.escape(text)}){{e<={notice.edits}}}"))
+            self.patterns.append(regex.compile(f"(?b)(?<= )(?:{regex.escape(text)}){{e<={notice.edits}}}(?= )"))
         self.automaton = ahocorasick.Automaton()
         for seed, uses in seeds.items():
             self.automaton.add_word(seed, (len(seed), uses))
@@ -84,7 +84,7 @@ class Scanner:
                     out.append((notice, start + 1, start + 1 + len(notice.text), 0))
                 elif start + notice.edits >= done[n]:
                     low = max(0, done[n], start - notice.edits)
-                    match = self.patterns[n].search(line, low, start + len(notice.text) + notice.edits)
+                    match = self.patterns[n].search(line, low, start + len(notice.text) + notice.edits + 1)
                     if match:
                         done[n] = match.end()
                         out.append((notice, *match.span(), sum(match.fuzzy_counts)))

@@ -161,12 +161,14 @@ def test_token_files_hold_every_document_in_order(spark, docs, tmp_path):
 
 
 def test_license_notices_exact_and_misspelled(spark):
-    texts = [None, "CC-BY, all rights reserved. Cc by", "x Lisensed under the Apache Licence, Version 2.0", "accc by mit"]
+    texts = [None, "CC-BY, all rights reserved. Cc by", "x Lisensed under the Apache Licence, Version 2.0", "accc by mit",
+             "Small rights reserved", "Al rights reserved"]
     rows = license_scan.find_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
     found = by_id(license_scan.summary(rows))
     assert (found[1].n_base, found[1].first_word, found[1].last_word, found[1].base_labels) == (3, 0, 5, "cc-by,reserved")
     assert (found[2].n_base, found[2].labels) == (0, "apache-2.0") and 0.9 < found[2].score < 1
     assert (found[0].n_words, found[0].labels, found[3].n_base, found[3].score) == (0, "", 0, 0.0)
+    assert (found[4].labels, found[5].labels, found[5].n_base) == ("", "reserved", 0)
 
 
 def test_main_text_leaves_out_the_parts_around_the_article():
