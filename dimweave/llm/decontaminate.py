@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimweave.llm.text import extended, utf8_values, words
+from dimweave.llm.text import column, extended, unused_name, utf8_values, words
 from dimweave.sources.warehouse import durable
 
 #: Bytes of windows that one broadcast holds at most.
@@ -102,37 +102,37 @@ def item_windows(benchmark: DataFrame, item_id: str, text: str, window: int) ->
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id",
-                       item_text: str = "text", window: int = 10) -> DataFrame:
-    """``docs`` and a column ``contamination`` of ``n_words``, hit word ``spans`` and their ``items``.
+                       item_text: str = "text", window: int = 10, into: str = RESULT) -> DataFrame:
+    """``docs`` and a column ``into`` of ``n_words``, hit word ``spans`` and their ``items``.
 
     Words are lower-cased (A-Z) runs of ASCII letters and digits and non-ASCII characters. NULL
     and empty texts have no words and no hits, and so have all documents if ``benchmark`` has no
     words. An item without an id marks words but is not listed. ``spans`` are merged and count
     words from 0, end exclusive; ``items`` are distinct and sorted as text. A column of ``docs``
-    that is called ``contamination`` is replaced; the others stay, and so do repeated rows.
+    that is called ``into`` is replaced; the others stay, and so do repeated rows.
     """
     spark = docs.sparkSession
     windows = durable(item_windows(benchmark, item_id, item_text, window))
     size = windows.agg(F.sum(F.octet_length("words") + 32)).first()[0] or 0
     blocks = 1 + size // INDEX_BYTES
     block = F.pmod(F.xxhash64("words", "item"), F.lit(blocks))
-    docs = docs.drop(RESULT)
+    docs = docs.drop(into)
     position = docs.columns.index(text)
-    schema = extended(docs.schema, RESULT, RESULT_TYPE)
+    schema = extended(docs.schema, into, RESULT_TYPE)
     for number in range(blocks):
         index = spark.sparkContext.broadcast(WindowIndex(map(tuple, windows.where(block == number).collect())))
-        docs = docs.mapInArrow(_scanner(index, position), schema)
+        docs = docs.mapInArrow(_scanner(index, position, into), schema)
         if number + 1 < blocks:
             docs = durable(docs)
     return docs
 
 
-def _scanner(index, position: int):
+def _scanner(index, position: int, into: str):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns, names = batch.columns, batch.schema.names
             before = [None] * len(batch)
-            if names[-1] == RESULT:
+            if names[-1] == into:
                 before, columns, names = columns[-1].to_pylist(), columns[:-1], names[:-1]
             results = []
             for value, last in zip(utf8_values(batch.column(position)), before):
@@ -143,7 +143,7 @@ def _scanner(index, position: int):
                     items.update(last["items"])
                 results.append({"n_words": len(found), "spans": [{"start": s, "end": e} for s, e in spans],
                                 "items": sorted(items)})
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(results, _RESULT)], [*names, RESULT])
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(results, _RESULT)], [*names, into])
 
     return scan
 
@@ -167,14 +167,14 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, text: str = "text", ite
     """
     if remove not in ("documents", "spans"):
         raise ValueError(f"remove must be 'documents' or 'spans', not {remove!r}")
-    packed = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
-    found = find_contamination(packed, benchmark, "text", item_id, item_text, window)
+    into = unused_name(docs, RESULT)
+    found = find_contamination(docs, benchmark, text, item_id, item_text, window, into)
     if remove == "documents":
-        return found.where(F.size(f"{RESULT}.spans") == 0).select("row.*")
+        return found.where(F.size(f"{into}.spans") == 0).drop(into)
 
     @F.udf("string")
     def cut(value, spans):
         return cut_passages(value, [(s.start, s.end) for s in spans]) if spans else value
 
-    clean = cut("text", f"{RESULT}.spans")
-    return found.select(*(clean.alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns))
+    clean = cut(column(text), f"{into}.spans")
+    return found.select(*(clean.alias(c) if c == text else column(c) for c in docs.columns))

@@ -218,7 +218,7 @@ class StreamingEncoder:
             live.add(at - self.sizes[last[at]])
         return live.pop()
 
-    def _starts(self, data: np.ndarray) -> np.ndarray:
+    def _starts(self, data: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Where segments start: at each run of spaces, and before and after each line break."""
         space, line = data == 32, data == 10
         return np.flatnonzero((space[1:] & ~space[:-1]) | line[1:] | line[:-1]) + 1

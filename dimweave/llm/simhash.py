@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimweave.llm.components import connected_components, local_forest
-from dimweave.llm.text import extended, utf8_values
-from dimweave.sources.warehouse import durable
+from dimweave.llm.text import column, extended, unused_name, utf8_values
+from dimweave.sources.warehouse import durable, stored
 
 #: Blocks that a key is made of: more make keys more selective, and each fingerprint has more keys.
 KEY_BLOCKS = 2
@@ -168,14 +168,15 @@ def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     """The rows of ``docs`` without near duplicates: of each group the document with the smallest id.
 
     All columns are kept as they are, whatever their names. Of rows that repeat both id and
-    fingerprint one stays, and so does one row of a group whose ids are all NULL.
+    fingerprint one stays, and so does one row of a group whose ids are all NULL. The rows are
+    stored once with their fingerprints, so that no text is read by Python twice.
     """
-    packed = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.struct("*").alias("row"))
-    prints = durable(with_fingerprints(packed.select("doc_id", "text"), "text", shingle)
-                     .select("doc_id", "fingerprint"))
-    kept = (_groups(prints, distance).where("fingerprint = kept")
-            .select(F.col("fingerprint").alias("kept"), "component_id"))
-    rows = with_fingerprints(packed, "text", shingle).select("doc_id", "fingerprint", "row")
-    stay = rows.join(kept, (F.col("fingerprint") == F.col("kept")) & F.col("doc_id").eqNullSafe(F.col("component_id")))
+    into = unused_name(docs, "fingerprint")
+    rows = stored(with_fingerprints(docs, text, shingle, into))
+    own = rows.select(column(doc_id).alias("doc_id"), F.col(into).alias("fingerprint"))
+    kept = _groups(own, distance).where("fingerprint = kept").select("kept", "component_id")
+    packed = rows.select(F.col(into).alias("fingerprint"), column(doc_id).alias("doc_id"),
+                         F.struct(*map(column, docs.columns)).alias("row"))
+    stay = packed.join(kept, (F.col("fingerprint") == F.col("kept")) & F.col("doc_id").eqNullSafe(F.col("component_id")))
     repeat = F.row_number().over(Window.partitionBy("fingerprint", "doc_id").orderBy("fingerprint"))
     return stay.select("row", repeat.alias("repeat")).where("repeat = 1").select("row.*")

@@ -10,6 +10,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 #: Lower-cases A-Z and turns every ASCII character that is not a letter or digit into a space.
@@ -30,11 +32,12 @@ def words(text: bytes) -> list[bytes]:
     return text.translate(WORD_BYTES).split()
 
 
-def encode_pieces(texts: pa.Array, cuts: Callable[[np.ndarray], np.ndarray],
+def encode_pieces(texts: pa.Array, cuts: Callable[[np.ndarray, np.ndarray], np.ndarray],
                   codes_of: Callable[[list[str]], list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     """The codes of all ``texts`` in one array of bytes, and the bounds of each text's codes in it.
 
-    ``cuts`` tells where new pieces start in UTF-8 bytes, besides at the start of each text.
+    ``cuts`` gets the UTF-8 bytes of all texts and where each text ends, and tells where new pieces
+    start, besides at the start of each text.
     ``codes_of`` gets each different piece once. No text may be NULL.
     """
     texts = texts.cast(pa.large_string())
@@ -44,7 +47,7 @@ def encode_pieces(texts: pa.Array, cuts: Callable[[np.ndarray], np.ndarray],
         return data, np.zeros(len(bounds), np.int64)
     bounds = bounds - bounds[0]
     marks = np.zeros(len(data) + 1, dtype=bool)
-    marks[cuts(data)] = marks[bounds] = True
+    marks[cuts(data, bounds[1:])] = marks[bounds] = True
     starts = np.flatnonzero(marks[:-1])
     pieces = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data))
     coded = pieces.dictionary_encode()
@@ -53,6 +56,19 @@ def encode_pieces(texts: pa.Array, cuts: Callable[[np.ndarray], np.ndarray],
     return np.frombuffer(codes.buffers()[2] or b"", np.uint8), ends[np.searchsorted(starts, bounds)]
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``rows`` is called so."""
+    taken = {c.lower() for c in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def column(name: str) -> Column:
+    """The column of just this name, also if it holds dots."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def extended(schema: StructType, name: str, kind: str) -> StructType:
     """``schema`` and one more column, whose type is written as in SQL."""
     return StructType([*schema, *StructType.fromDDL(f"`{name}` {kind}")])

@@ -57,9 +57,13 @@ class PieceTokenizer:
         self.known: dict[str, bytes] = {}
         self.held = 0
 
-    def _starts(self, data: np.ndarray) -> np.ndarray:
-        """Spaces before other characters: a byte-level tokenizer always starts a new token there."""
-        spaces = np.flatnonzero(data[:-1] == 32) if self.cuts else np.empty(0, np.int64)
+    def _starts(self, data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Spaces before other characters of their text: a byte-level tokenizer always starts a new token there."""
+        if not self.cuts:
+            return np.empty(0, np.int64)
+        spaces = data == 32
+        spaces[ends[ends > 0] - 1] = False  # what follows there is another text
+        spaces = np.flatnonzero(spaces)
         after = data[spaces + 1]
         return spaces[(after > 32) & ~np.isin(after, _MAYBE_SPACE)]
 

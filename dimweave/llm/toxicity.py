@@ -20,13 +20,11 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimweave.llm.text import extended, utf8_values, words
+from dimweave.llm.text import column, extended, unused_name, utf8_values, words
 from dimweave.sources.warehouse import durable
 
-#: Labelled documents that the model is fitted on at most, chosen by a hash of their ids.
+#: Labelled documents that the model is fitted on at most, if not told otherwise.
 FIT_ROWS = 20_000
-#: Learned words and word beginnings that are kept at most, those seen in most places first.
-LEXICON_TERMS = 5_000
 #: Places (of 64 kinds) in toxic documents that a learned term needs, and its share of all places.
 LEAST_PLACES, LEAST_SHARE = 6, 0.9
 #: Bytes of the word beginnings that can become terms: inflected insults share them.
@@ -79,18 +77,18 @@ class ToxicityModel:
     share: float = 0.0
 
 
-def _featured(rows: DataFrame, lexicon: frozenset[bytes]) -> DataFrame:
-    """``rows`` with their last column, a text, replaced by a vector ``features``."""
-    kept = rows.schema[:-1]
+def _featured(rows: DataFrame, text: str, lexicon: frozenset[bytes]) -> DataFrame:
+    """``rows`` packed into a struct ``row``, and the vector ``features`` of their column ``text``."""
+    position, into = rows.columns.index(text), unused_name(rows, "features")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = [features(t, lexicon) for t in utf8_values(batch.column(len(kept)))]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(values, pa.list_(pa.float64()))],
-                                             [*batch.schema.names[:-1], "features"])
+            values = [features(t, lexicon) for t in utf8_values(batch.column(position))]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(values, pa.list_(pa.float64()))],
+                                             [*batch.schema.names, into])
 
-    measured = rows.mapInArrow(measure, extended(kept, "features", "array<double>"))
-    return measured.withColumn("features", array_to_vector("features"))
+    measured = rows.mapInArrow(measure, extended(rows.schema, into, "array<double>"))
+    return measured.select(F.struct(*map(column, rows.columns)).alias("row"), array_to_vector(into).alias("features"))
 
 
 def learn_lexicon(rows: DataFrame) -> frozenset[bytes]:
@@ -123,13 +121,12 @@ def learn_lexicon(rows: DataFrame) -> frozenset[bytes]:
         F.bit_count(F.bit_or("clean")).alias("clean"), F.bit_count(F.bit_or("toxic")).alias("toxic"))
     marked = terms.where((F.col("toxic") >= LEAST_PLACES)
                          & (F.col("toxic") >= LEAST_SHARE * (F.col("toxic") + F.col("clean"))))
-    best = marked.orderBy(F.desc("toxic"), "term").limit(LEXICON_TERMS).collect()
-    return frozenset(bytes(r["term"]) for r in best)
+    return frozenset(bytes(r["term"]) for r in marked.select("term").collect())
 
 
 def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
-        label: str = "toxic") -> ToxicityModel:
-    """Learns from the documents of ``labels(doc_id, label)``, ``FIT_ROWS`` of them at most.
+        label: str = "toxic", most_rows: int = FIT_ROWS) -> ToxicityModel:
+    """Learns from the documents of ``labels(doc_id, label)``, ``most_rows`` of them at most, chosen by a hash of their ids.
 
     Half of them give the lexicon, the others the trees and the calibration, so that none is
     judged by words learned from itself. Rows without id or label are left out; a document
@@ -137,12 +134,12 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
     """
     chosen = (labels.select(F.col(doc_id).alias("labelled"), (F.col(label) > 0).cast("int").alias("label")).dropna()
               .groupBy("labelled").agg(F.max("label").alias("label"))
-              .orderBy(F.xxhash64("labelled"), "labelled").limit(FIT_ROWS))
+              .orderBy(F.xxhash64("labelled"), "labelled").limit(most_rows))
     rows = docs.select(F.col(doc_id).alias("labelled"), F.col(text).alias("text")).join(F.broadcast(chosen), "labelled")
     part = F.pmod(F.xxhash64(F.lit(7), "labelled"), F.lit(10))
     rows = durable(rows.select(part.alias("part"), "label", "text"))
     lexicon = learn_lexicon(rows.where("part < 5").select("label", "text"))
-    measured = durable(_featured(rows.where("part >= 5"), lexicon))
+    measured = durable(_featured(rows.where("part >= 5"), "text", lexicon).select("row.part", "row.label", "features"))
     counts = {tuple(r)[:2]: r[2] for r in measured.groupBy(F.col("part") < 8, "label").count().collect()}
     if len(counts) < 4:
         every = sum(counts.values())
@@ -155,22 +152,25 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
     return ToxicityModel(lexicon, trees, calibration)
 
 
+def _judged(docs: DataFrame, model: ToxicityModel, text: str) -> DataFrame:
+    """``docs`` packed into a struct ``row``, and their ``score``. Each text goes to Python once."""
+    if model.trees is None:
+        return docs.select(F.struct("*").alias("row"), F.lit(model.share).alias("score"))
+    judged = model.trees.transform(_featured(docs, text, model.lexicon))
+    judged = model.calibration.transform(judged.select("row", vector_to_array("probability")[1].alias("raw")))
+    value = F.least(F.greatest(F.coalesce("score", F.lit(0.0)), F.lit(0.0)), F.lit(1.0))
+    return judged.select("row", value.alias("score"))
+
+
 def score(docs: DataFrame, model: ToxicityModel, text: str = "text", into: str = "score") -> DataFrame:
     """``docs`` and a double ``into`` from 0 to 1, which replaces a column of that name.
 
     NULL and empty texts are scored by the same model as texts without any words.
     """
-    if model.trees is None:
-        return docs.withColumn(into, F.lit(model.share))
-    kept = [c for c in docs.columns if c != into]
-    packed = docs.select(F.struct(*kept).alias("row"), F.col(text).alias("text"))
-    judged = model.trees.transform(_featured(packed, model.lexicon))
-    judged = judged.select("row", vector_to_array("probability")[1].alias("raw"))
-    value = F.least(F.greatest(F.coalesce("score", F.lit(0.0)), F.lit(0.0)), F.lit(1.0))
-    return model.calibration.transform(judged).select("row.*", value.alias(into))
+    judged = _judged(docs, model, text)
+    return judged.select(*(F.col("row")[c].alias(c) for c in docs.columns if c != into), F.col("score").alias(into))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, text: str = "text", threshold: float = 0.5) -> DataFrame:
     """The rows of ``docs`` that score below ``threshold``, with all their columns."""
-    packed = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
-    return score(packed, model).where(F.col("score") < threshold).select("row.*")
+    return _judged(docs, model, text).where(F.col("score") < threshold).select("row.*")
