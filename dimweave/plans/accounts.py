@@ -18,7 +18,7 @@ from dimweave.functions.conform import conform, parse_integer
 from dimweave.functions.fingerprint import fingerprint_of
 from dimweave.operators import reports, scd, splice_changes, versions
 from dimweave.plans.ledger import ledger_formats
-from dimweave.plans.dataset import ACCOUNT_KEY, FEED_EFFECTIVE, FEED_ORDER, LEDGER_SCHEMA, context, landed, provision
+from dimweave.plans.dataset import ACCOUNT_KEY, BY_FLAG, FEED_EFFECTIVE, FEED_ORDER, LEDGER_SCHEMA, context, landed, provision
 from dimweave.sources.warehouse import Warehouse, durable, split_copy
 
 DIM = "dw.account_dim"
@@ -48,16 +48,15 @@ def transactional(target: DataFrame, batch: DataFrame, ctx=None, **options) -> D
 # ------------------------------------------------------------------ loads
 def scd2_transactional(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the whole feed to the account dimension as dated Type 2 versions."""
-    wh = provision(spark, folder, dimensions=("account_dim",), declared={})
-    return load_feed(wh, context())
+    wh = provision(spark, folder, dimensions=("account_dim",), declared={}, partition_by=BY_FLAG)
+    return load_feed(wh, context()).select(*dimension(spark, folder).columns)
 
 
 def load_feed(wh: Warehouse, ctx, batch: DataFrame | None = None) -> DataFrame:
     """Transactional load of the feed (or ``batch``) into dw.account_dim, staged and logged."""
     rows = batch if batch is not None else wh.read(FEED)
-    result = transactional(wh.read(DIM), rows, ctx)
-    wh.overwrite_from_self(DIM, result, ctx.batch_id)
-    wh.record_load(DIM, ctx.batch_id, "TransactionWithType2", -1)
+    count = wh.merge_versions(DIM, lambda versions: transactional(versions, rows, ctx), ctx.batch_id, ctx.audit)
+    wh.record_load(DIM, ctx.batch_id, "TransactionWithType2", count)
     return wh.read(DIM)
 
 

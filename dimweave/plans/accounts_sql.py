@@ -199,11 +199,34 @@ SELECT acct_id, status, status_reason,
 FROM n, range(n.copies)
 """
 
-#: Without the surrogate key, whose values are free.
-POSTINGS_WITH_VERSION = f"""
-WITH p AS (SELECT DISTINCT posting_id, acct_id, posted_at, amount FROM ({CONVERTED_POSTINGS}))
+
+def postings_with_version(history: str) -> str:
+    """Each posting with the start of the version of ``history`` valid at its time, without the surrogate key."""
+    return f"""
+WITH p AS (SELECT DISTINCT posting_id, acct_id, posted_at, amount FROM ({CONVERTED_POSTINGS})), h AS ({history})
 SELECT p.posting_id, p.acct_id, max_by(a.startdate, (a.startdate, a.enddate)) AS version_start,
-       p.acct_id NOT IN (SELECT acct_id FROM account_dim) AS inferred, p.posted_at, p.amount
-FROM p LEFT JOIN account_dim a ON a.acct_id = p.acct_id AND a.startdate <= p.posted_at AND p.posted_at < a.enddate
+       p.acct_id NOT IN (SELECT acct_id FROM h) AS inferred, p.posted_at, p.amount
+FROM p LEFT JOIN h a ON a.acct_id = p.acct_id AND a.startdate <= p.posted_at AND p.posted_at < a.enddate
 GROUP BY ALL
 """
+
+
+POSTINGS_WITH_VERSION = postings_with_version("SELECT * FROM account_dim")
+
+RESTATED_POSTINGS = f"""
+SELECT o.posting_id, o.acct_id, o.posted_at, o.version_start AS old_start, n.version_start AS new_start, o.inferred AND NOT n.inferred AS resolved
+FROM ({POSTINGS_WITH_VERSION}) o JOIN ({postings_with_version(EVENTS_IN_HISTORY)}) n USING (posting_id)
+WHERE o.version_start IS DISTINCT FROM n.version_start OR o.inferred <> n.inferred
+"""
+
+MONTH_END_BALANCES = f"""
+WITH p AS (SELECT DISTINCT posting_id, acct_id, upper(currency) AS currency, posted_at, amount FROM ({CONVERTED_POSTINGS})),
+e AS (SELECT m AS month_end, timezone('UTC', date_trunc('month', m)::TIMESTAMP) AS first, timezone('UTC', (m + 1)::TIMESTAMP) AS next
+      FROM (VALUES (DATE '2024-01-31'), (DATE '2024-02-29'), (DATE '2024-03-31')) v(m)),
+b AS (SELECT month_end, next, acct_id, currency, count(*) FILTER (posted_at >= first) AS postings,
+             CAST(coalesce(sum(amount) FILTER (posted_at >= first), 0) AS DECIMAL(24,2)) AS turnover, CAST(sum(amount) AS DECIMAL(24,2)) AS balance
+      FROM e JOIN p ON posted_at < next GROUP BY month_end, next, acct_id, currency),
+s AS (SELECT acct_id, month_end, max_by(status, (startdate, enddate, status)) AS status
+      FROM e JOIN account_dim ON startdate < next AND next <= enddate GROUP BY acct_id, month_end)
+SELECT month_end, b.acct_id, currency, postings, turnover, balance, status FROM b LEFT JOIN s USING (acct_id, month_end)
+"""

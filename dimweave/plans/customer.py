@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from dimweave.context import AuditColumns, utc
 from dimweave.functions.conform import conform, parse_date, parse_number, parse_timestamp, to_text
 from dimweave.functions.fingerprint import fingerprint_of
-from dimweave.operators import changes, hybrid, reports, scd, undo_batch, versions
-from dimweave.plans.dataset import CUSTOMER_KEY, context, landed, provision
+from dimweave.operators import changes, erase_absent, hybrid, reports, scd, undo_batch, versions
+from dimweave.plans.dataset import BY_FLAG, CUSTOMER_KEY, context, landed, provision
 from dimweave.sources.warehouse import Warehouse, fresh_namespace, split_copy, work_root
 
 DIM = "dw.customer_dim"
@@ -162,36 +162,28 @@ def post_load_reconcile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ loads
-def _merge_and_publish(wh: Warehouse, table: str, result: DataFrame, batch_id: str) -> DataFrame:
-    wh.overwrite_from_self(table, result, batch_id)
-    wh.record_load(table, batch_id, "Type2", wh.read(table).count())
-    return wh.read(table)
+def _merge_and_publish(wh: Warehouse) -> DataFrame:
+    ctx = context()
+    rows = wh.merge_versions(DIM, lambda versions: scd.scd2(versions, wh.read(EXTRACT), CUSTOMER_KEY, ctx), ctx.batch_id)
+    wh.record_load(DIM, ctx.batch_id, "Type2", rows)
+    return wh.read(DIM)
 
 
 def scd2_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Type 2 merge of today's extract into the customer dimension, keeping full history."""
-    wh = provision(spark, folder, dimensions=("customer_dim",), declared={})
-    ctx = context()
-    result = scd.scd2(wh.read(DIM), wh.read(EXTRACT), CUSTOMER_KEY, ctx)
-    return _merge_and_publish(wh, DIM, result, ctx.batch_id)
+    wh = provision(spark, folder, dimensions=("customer_dim",), declared={}, partition_by=BY_FLAG)
+    return _merge_and_publish(wh).select(*dimension(spark, folder).columns)
 
 
 def scd2_merge_flag_partitioned(spark: SparkSession, folder: str) -> DataFrame:
-    """The Type 2 merge on a dimension stored partitioned by its current flag."""
-    wh = provision(spark, folder, dimensions=("customer_dim",), declared={},
-                   partition_by={DIM: ["currind"]})
-    ctx = context()
-    result = scd.scd2(wh.read(DIM), wh.read(EXTRACT), CUSTOMER_KEY, ctx)
-    out = _merge_and_publish(wh, DIM, result, ctx.batch_id)
-    return out.select(*dimension(spark, folder).columns)
+    """The Type 2 merge on a dimension stored partitioned by its current flag, which ``scd2_merge`` always does."""
+    return scd2_merge(spark, folder)
 
 
 def scd2_initial_load(spark: SparkSession, folder: str) -> DataFrame:
     """First Type 2 load of the extract into a new, empty dimension with the same definition."""
     wh = provision(spark, folder, dimensions=(), declared={DIM: dimension(spark, folder).schema})
-    ctx = context()
-    result = scd.scd2(wh.read(DIM), wh.read(EXTRACT), CUSTOMER_KEY, ctx)
-    return _merge_and_publish(wh, DIM, result, ctx.batch_id)
+    return _merge_and_publish(wh)
 
 
 def scd2_tracked_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -325,3 +317,21 @@ def dimension_compaction(spark: SparkSession, folder: str) -> DataFrame:
 def dimension_overlap_repair(spark: SparkSession, folder: str) -> DataFrame:
     """The customer dimension with each overlapping version ended where its successor starts."""
     return reports.repair_overlaps(dimension(spark, folder), CUSTOMER_KEY)
+
+
+#: What tells who a customer is; the other columns are kept for statistics.
+PERSONAL = ["full_name", "city", "signup_date", "last_seen"]
+
+
+def erase_departed_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Erase the personal data of customers missing from today's extract from all versions.
+
+    The staged copy that the table is replaced from holds erased rows only and is dropped afterwards.
+    """
+    wh = provision(spark, folder, dimensions=("customer_dim",), declared={})
+    return erase_departed(wh, converted_extract(spark, folder))
+
+
+def erase_departed(wh: Warehouse, present: DataFrame) -> DataFrame:
+    wh.overwrite_from_self(DIM, erase_absent(wh.read(DIM), present, CUSTOMER_KEY, PERSONAL, context()), "erase_departed")
+    return wh.read(DIM)

@@ -329,3 +329,14 @@ SELECT {', '.join(f'k.{c}' for c in BUSINESS)}, k.md5value, k.batchid,
        CASE WHEN c.n IS NULL THEN k.updatedate ELSE {AS_OF} END AS updatedate
 FROM kept k LEFT JOIN closed c ON c.n = k.n
 """
+
+_ERASED = "CAST(NULL AS VARCHAR) AS full_name, CAST(NULL AS VARCHAR) AS city, segment, credit_limit, CAST(NULL AS DATE) AS signup_date, " \
+          "CAST(NULL AS TIMESTAMPTZ) AS last_seen, branch_code"
+
+DEPARTED_ERASED = f"""
+WITH gone AS (SELECT cust_id, {_ERASED}, batchid, currind, startdate, enddate FROM customer_dim
+              WHERE cust_id NOT IN (SELECT CAST(cust_id AS BIGINT) FROM cust_extract))
+SELECT * FROM customer_dim WHERE cust_id IN (SELECT CAST(cust_id AS BIGINT) FROM cust_extract)
+UNION ALL
+SELECT {', '.join(BUSINESS)}, {customer_fingerprint()}, batchid, currind, startdate, enddate, {AS_OF} FROM gone
+"""

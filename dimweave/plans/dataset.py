@@ -20,6 +20,8 @@ BATCH_ID = "100"
 
 STAGED = ("branch_ref", "cust_extract", "acct_status_feed", "ledger_extract")
 DIMENSIONS = ("customer_dim", "account_dim")
+#: Current and closed versions in partitions of their own, so that merges leave the files of closed ones alone.
+BY_FLAG = {f"dw.{name}": ["currind"] for name in DIMENSIONS}
 
 BRANCH_SCHEMA = T.StructType([
     T.StructField("branch_code", T.StringType()),

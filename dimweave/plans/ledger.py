@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from dimweave.functions.conform import conform, convert, parse_date, parse_integer, parse_number, parse_timestamp
 from dimweave.plans import loads, quarantine
-from dimweave.plans.dataset import BRANCH_SCHEMA, LEDGER_SCHEMA, context, landed, provision
+from dimweave.plans.dataset import BRANCH_SCHEMA, BY_FLAG, LEDGER_SCHEMA, context, landed, provision
 
 LEDGER = "dw.ledger"
 BRANCH = "dw.branch"
@@ -138,12 +138,12 @@ def validate_load_specs(spark: SparkSession, folder: str) -> DataFrame:
 
 def multi_table_load(spark: SparkSession, folder: str) -> DataFrame:
     """Run every control-table job in seq order and report source and target row counts."""
-    wh = provision(spark, folder)
+    wh = provision(spark, folder, partition_by=BY_FLAG)
     report = loads.run_loads(wh, specs(spark, folder), context())
     return report.select("seq", "target", "strategy", "rows_in", "rows_out")
 
 
 def load_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Run every control-table job on its good source rows and report the problems of all others."""
-    wh = provision(spark, folder)
+    wh = provision(spark, folder, partition_by=BY_FLAG)
     return quarantine.run_with_quarantine(wh, specs(spark, folder), context())

@@ -188,8 +188,11 @@ def finished_loads(wh: Warehouse, specs: list[LoadSpec], ctx: LoadContext) -> se
     return done
 
 
-def apply_spec(wh: Warehouse, spec: LoadSpec, ctx: LoadContext, source: DataFrame | None = None) -> None:
-    """Convert the spec's source, or the given rows of it, load it into its target by its strategy and log the load."""
+def apply_spec(wh: Warehouse, spec: LoadSpec, ctx: LoadContext, source: DataFrame | None = None) -> int:
+    """Convert the spec's source, or the given rows of it, load it into its target by its strategy and log the load.
+
+    Returns the target's number of rows, which the writes count as they go.
+    """
     source = wh.read(spec.source) if source is None else source
     target = wh.read(spec.target)
     formats = spec.formats
@@ -197,22 +200,23 @@ def apply_spec(wh: Warehouse, spec: LoadSpec, ctx: LoadContext, source: DataFram
     if spec.strategy in ("Append", "TruncateLoad"):
         converted = conform(source, target.schema, formats, ctx.window_start)
         if spec.strategy == "Append":
-            wh.append_once(spec.target, converted, load, spec.strategy)
-        else:
-            wh.replace(spec.target, converted)
-            wh.record_load(spec.target, load, spec.strategy, wh.read(spec.target).count())
-        return
+            return wh.append_once(spec.target, converted, load, spec.strategy)
+        rows = wh.replace(spec.target, converted)
+        wh.record_load(spec.target, load, spec.strategy, rows)
+        return rows
+    tracked = list(spec.tracked) if spec.tracked else None
     if spec.strategy == "Type1":
         result = scd1(target, conform(source, target.schema, formats, ctx.window_start), list(spec.keys))
+        rows = wh.overwrite_from_self(spec.target, result, load)
     elif spec.strategy == "Type2":
-        result = scd2(target, source, list(spec.keys), ctx, tracked=list(spec.tracked) if spec.tracked else None,
-                      full=spec.load_type == "Full", formats=formats)
+        rows = wh.merge_versions(spec.target, lambda versions: scd2(
+            versions, source, list(spec.keys), ctx, tracked=tracked, full=spec.load_type == "Full", formats=formats), load, ctx.audit)
     else:
-        result = scd2_transactional(target, source, list(spec.keys), list(spec.order_by), ctx,
-                                    effective=spec.effective,
-                                    tracked=list(spec.tracked) if spec.tracked else None, formats=formats)
-    wh.overwrite_from_self(spec.target, result, load)
-    wh.record_load(spec.target, load, spec.strategy, wh.read(spec.target).count())
+        rows = wh.merge_versions(spec.target, lambda versions: scd2_transactional(
+            versions, source, list(spec.keys), list(spec.order_by), ctx, effective=spec.effective, tracked=tracked,
+            formats=formats), load, ctx.audit)
+    wh.record_load(spec.target, load, spec.strategy, rows)
+    return rows
 
 
 def run_loads(wh: Warehouse, specs: list[LoadSpec], ctx: LoadContext) -> DataFrame:
@@ -226,9 +230,7 @@ def run_loads(wh: Warehouse, specs: list[LoadSpec], ctx: LoadContext) -> DataFra
     done = finished_loads(wh, specs, ctx)
     for spec in sorted(specs, key=lambda s: s.seq):
         skipped = spec.seq in done
-        if not skipped:
-            apply_spec(wh, spec, ctx)
-        rows_out = wh.read(spec.target).count()
+        rows_out = wh.read(spec.target).count() if skipped else apply_spec(wh, spec, ctx)
         rows_in = wh.read(spec.source).count()
         report.append((spec.seq, spec.target, spec.strategy, rows_in, rows_out, skipped))
     return wh.spark.createDataFrame(report, REPORT_SCHEMA)

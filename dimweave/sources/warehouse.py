@@ -14,7 +14,8 @@ Writes:
   managed table under the warehouse root, then published from the staged copy; the staged
   copy is dropped only after the publish succeeded. If a run dies during the publish, a
   rerun finds the staged copy and publishes it again instead of recomputing.
-
+* ``merge_versions`` does the same for merges of versioned tables. Where the table is partitioned by
+  its current flag, files of closed versions are neither read nor rewritten.
 * ``apply_in_steps`` applies an ordered chain of loads, each to the previous one's result. Each
   step's result is written once, as a snapshot table, and logged before the next step reads it;
   only the last snapshot is published into the table. A rerun resumes after the last logged step.
@@ -27,12 +28,15 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dimweave.context import CURRENT_FLAG, AuditColumns
+
 LOG_TABLE = "load_log"
 LOG_SCHEMA = T.StructType([
     T.StructField("target", T.StringType()),
@@ -92,6 +96,13 @@ def split_copy(df: DataFrame, by: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def counted(df: DataFrame, write: Callable[[DataFrame], None]) -> int:
+    """Runs ``write`` on ``df`` and returns how many rows it wrote, counted on their way."""
+    seen = Observation()
+    write(df.observe(seen, F.count(F.lit(1)).alias("rows")))
+    return seen.get.get("rows", 0)
+
+
 def _ident(name: str) -> str:
     if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", name):
         raise ValueError(f"not a plain identifier: {name!r}")
@@ -187,13 +198,13 @@ class Warehouse:
         """Add rows to the table; earlier files are left as they are."""
         self._aligned(name, df).write.insertInto(self.table_name(name), overwrite=False)
 
-    def replace(self, name: str, df: DataFrame) -> None:
+    def replace(self, name: str, df: DataFrame) -> int:
         """Replace every row of the table, keeping its definition; old partitions are dropped.
 
-        ``df`` must not read from the table itself (see ``overwrite_from_self``).
+        ``df`` must not read from the table itself (see ``overwrite_from_self``). Returns the number of rows.
         """
-        (self._aligned(name, df).write.option("partitionOverwriteMode", "static")
-         .insertInto(self.table_name(name), overwrite=True))
+        return counted(self._aligned(name, df), lambda rows: rows.write.option("partitionOverwriteMode", "static")
+                       .insertInto(self.table_name(name), overwrite=True))
 
     def staged_name(self, name: str, batch_id: str) -> str:
         db, table = split_name(name)
@@ -204,34 +215,73 @@ class Warehouse:
         staged = self.staged_name(name, batch_id)
         return self.spark.catalog.tableExists(staged)
 
-    def overwrite_from_self(self, name: str, df: DataFrame, batch_id: str) -> None:
+    def overwrite_from_self(self, name: str, df: DataFrame, batch_id: str) -> int:
         """Replace a table with a result derived from it, through a durable staged copy.
 
         If an earlier run of this batch died with its copy complete, that copy is published:
         the table may be half replaced by then, so ``df`` could no longer be derived from it.
+        Returns the number of rows.
         """
         if not self.has_staged(name, batch_id):
             self.stage(name, df, batch_id)
-        self.publish_staged(name, batch_id)
+        return self.publish_staged(name, batch_id)
+
+    def merge_versions(self, name: str, derive: Callable[[DataFrame], DataFrame], batch_id: str,
+                       audit: AuditColumns | None = None) -> int:
+        """Apply a merge that closes and opens versions, and return the table's number of rows.
+
+        ``derive`` maps versions to their next state and must pass closed ones on as they are. If the table
+        is partitioned by its current flag, ``derive`` gets the current versions only. Those that it closes
+        are added to the closed ones, whose files stay, and the others replace the current ones. A load then
+        writes as much as there are current versions, however long the history is. Other tables are
+        replaced whole.
+
+        A run that died is taken up where it stopped: the staged copy knows how many closed versions there
+        were before it. One writer per table is assumed.
+        """
+        flag = (audit or AuditColumns()).flag
+        if [c.lower() for c in self.partition_columns(name)] != [flag.lower()]:
+            return self.overwrite_from_self(name, derive(self.read(name)), batch_id)
+        is_current = F.col(f"`{flag}`").eqNullSafe(CURRENT_FLAG)
+        staged = self.staged_name(name, batch_id)
+        if not self.has_staged(name, batch_id):
+            before = self.read(name).where(~is_current).count()  # of whole partitions: read from the files' footers
+            merged = self._aligned(name, derive(self.read(name).where(is_current)))
+            self._write_whole(staged, merged, {"closed_before": before})
+        notes = {r.key: r.value for r in self.spark.sql(f"SHOW TBLPROPERTIES {staged}").collect()}
+        before, rows = int(notes["closed_before"]), self.spark.table(staged)
+        now = self.read(name).where(~is_current).count()
+        if now == before:
+            self.append(name, rows.where(~is_current))
+        elif now != before + (added := rows.where(~is_current).count()):
+            raise RuntimeError(f"{name} holds {now} closed versions; expected {before} or {before + added} for batch {batch_id}")
+        columns = ", ".join(f"`{c}`" for c in rows.columns if c.lower() != flag.lower())
+        self.spark.sql(f"INSERT OVERWRITE TABLE {self.table_name(name)} PARTITION (`{flag}` = '{CURRENT_FLAG}') "
+                       f"SELECT {columns} FROM {staged} WHERE `{flag}` = '{CURRENT_FLAG}'")
+        self.spark.sql(f"DROP TABLE IF EXISTS {staged}")
+        return before + int(notes["rows"])
 
     def stage(self, name: str, df: DataFrame, batch_id: str) -> None:
         self._write_whole(self.staged_name(name, batch_id), self._aligned(name, df))
 
-    def _write_whole(self, table: str, df: DataFrame) -> None:
-        """Write a staging table that exists only once it is complete.
+    def _write_whole(self, table: str, df: DataFrame, notes: dict[str, object] | None = None) -> None:
+        """Write a staging table that exists only once it is complete, with its number of ``rows`` and ``notes``.
 
         Each attempt has a name of its own, so what a dead run left behind is never in the way.
         """
         self.ensure_database("staging")
         attempt = f"{table[:-1]}__{uuid.uuid4().hex}`"
-        df.write.format("parquet").saveAsTable(attempt)
+        rows = counted(df, lambda seen: seen.write.format("parquet").saveAsTable(attempt))
+        properties = ", ".join(f"'{k}' = '{v}'" for k, v in {"rows": rows, **(notes or {})}.items())
+        self.spark.sql(f"ALTER TABLE {attempt} SET TBLPROPERTIES ({properties})")
         self.spark.sql(f"DROP TABLE IF EXISTS {table}")
         self.spark.sql(f"ALTER TABLE {attempt} RENAME TO {table}")
 
-    def publish_staged(self, name: str, batch_id: str) -> None:
+    def publish_staged(self, name: str, batch_id: str) -> int:
         staged = self.staged_name(name, batch_id)
-        self.replace(name, self.spark.table(staged))
+        rows = self.replace(name, self.spark.table(staged))
         self.spark.sql(f"DROP TABLE IF EXISTS {staged}")
+        return rows
 
     def step_name(self, name: str, batch_id: str) -> str:
         db, table = split_name(name)
@@ -311,8 +361,8 @@ class Warehouse:
         log = self._log_rows(target)
         return log is not None and not log.filter(F.col("batch_id") == str(batch_id)).isEmpty()
 
-    def append_once(self, name: str, df: DataFrame, batch_id: str, strategy: str = "Append") -> None:
-        """Append ``df`` to a table exactly once per ``batch_id``, across crashes and reruns.
+    def append_once(self, name: str, df: DataFrame, batch_id: str, strategy: str = "Append") -> int:
+        """Append ``df`` to a table exactly once per ``batch_id``, across crashes and reruns; returns its number of rows.
 
         The rows are staged durably and the table's row count before the append is logged;
         then the rows are appended, the load is logged as finished and the staged copy dropped.
@@ -320,7 +370,7 @@ class Warehouse:
         tell whether the append already happened. One writer per table is assumed.
         """
         if self.loaded(name, batch_id):
-            return
+            return self.read(name).count()
         staged = self.staged_name(name, batch_id)
         if not self.has_staged(name, batch_id):
             self._write_whole(staged, self._aligned(name, df))
@@ -337,6 +387,7 @@ class Warehouse:
             raise RuntimeError(f"{name} holds {now} rows; expected {before} or {before + added} for batch {batch_id}")
         self.record_load(name, batch_id, strategy, before + added)
         self.spark.sql(f"DROP TABLE IF EXISTS {staged}")
+        return before + added
 
     def holds_batch(self, target: str, batch_column: str, batch_id: str) -> bool:
         """Whether the table has a version written by ``batch_id``."""

@@ -24,7 +24,7 @@ from dimweave.functions.conform import conform
 from dimweave.functions.compare import row_struct
 from dimweave.operators import reports
 from dimweave.plans import accounts
-from dimweave.plans.dataset import ACCOUNT_KEY, FEED_ORDER, LEDGER_SCHEMA, context, landed, provision
+from dimweave.plans.dataset import ACCOUNT_KEY, BY_FLAG, FEED_ORDER, LEDGER_SCHEMA, context, landed, provision
 from dimweave.plans.ledger import LEDGER, ledger_formats
 from dimweave.sources.warehouse import Warehouse
 
@@ -111,9 +111,9 @@ def stream_latest_status(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_status_to_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """The account dimension kept up to date by transactional Type 2 loads, micro-batch by micro-batch."""
-    wh = provision(spark, folder, dimensions=("account_dim",), declared={})
+    wh = provision(spark, folder, dimensions=("account_dim",), declared={}, partition_by=BY_FLAG)
     feed_to_dimension(wh, file_stream(spark, folder, "acct_status_feed"), _checkpoint(wh, "status_dimension"))
-    return wh.read(accounts.DIM)
+    return wh.read(accounts.DIM).select(*accounts.dimension(spark, folder).columns)
 
 
 def stream_ledger_append(spark: SparkSession, folder: str) -> DataFrame:

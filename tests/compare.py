@@ -27,6 +27,8 @@ def norm(value):
         return round(value, 6)
     if isinstance(value, decimal.Decimal):
         return str(value)
+    if isinstance(value, dict):
+        return tuple(sorted((k, norm(v)) for k, v in value.items()))
     if isinstance(value, (list, tuple)):
         return tuple(norm(v) for v in value)
     return value

@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same, duck
-from dimweave.plans import accounts, accounts_sql, ledger, ledger_sql
+from dimweave.plans import accounts, accounts_sql, facts, ledger, ledger_sql
 
 CASES = [
     (accounts.feed_dedup, accounts_sql.UNIQUE_FEED),
@@ -22,6 +22,8 @@ CASES = [
     (accounts.rehash_target, accounts_sql.REHASHED),
     (accounts.sink_overwrite_target, accounts_sql.SETTLED_FLAGS),
     (accounts.ledger_status_as_of_join, accounts_sql.POSTING_STATUS_AS_OF),
+    (facts.account_month_end_balances, accounts_sql.MONTH_END_BALANCES),
+    (facts.restate_ledger_facts, accounts_sql.RESTATED_POSTINGS),
     (ledger.conform_int, ledger_sql.POSTING_NUMBERS),
     (ledger.conform_double, ledger_sql.POSTING_AMOUNTS),
     (ledger.conform_custom_formats, ledger_sql.POSTING_DATES),

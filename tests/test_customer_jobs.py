@@ -29,6 +29,7 @@ CASES = [
     (customer.scd2_merge, customer_sql.TYPE2_MERGE),
     (customer.scd2_merge_flag_partitioned, customer_sql.TYPE2_MERGE),
     (customer.undo_load, customer_sql.FAULTY_LOAD_UNDONE),
+    (customer.erase_departed_customers, customer_sql.DEPARTED_ERASED),
     (customer.scd2_initial_load, customer_sql.TYPE2_INITIAL_LOAD),
     (customer.scd2_full_snapshot, customer_sql.TYPE2_FULL_SNAPSHOT),
     (customer.scd2_tracked_columns, customer_sql.TRACKED_CITY_SEGMENT),

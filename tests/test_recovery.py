@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from compare import spark_rows
+from dimweave.context import utc
 from dimweave.functions.conform import parse_date, parse_integer, parse_number
-from dimweave.operators import scd2_transactional
+from dimweave.operators import scd2, scd2_transactional
 from dimweave.plans import loads
 from dimweave.plans.dataset import context
 from dimweave.sources.warehouse import Warehouse, fresh_namespace
@@ -71,3 +72,60 @@ def test_a_change_without_effective_time_fails_the_load(spark):
     changes = spark.createDataFrame([(1, "Ulm", 1, None)], f"{SCHEMA}, n int, at timestamp")
     with pytest.raises(PySparkException, match="NULL in a change of key"):
         spark_rows(scd2_transactional(target, changes, ["id"], ["n"], context(), effective="at"))
+
+
+VERSIONED = "id bigint, city string, md5value string, batchid string, currind string, startdate timestamp, enddate timestamp, updatedate timestamp"
+
+
+def versioned_table(spark):
+    """Made-up versions, with flags that are neither current nor closed, partitioned by the flag."""
+    wh = Warehouse(spark, namespace=fresh_namespace())
+    old, later, end = utc(2020), utc(2021), utc(9999)
+    rows = [(1, "Ulm", "a", "1", "N", old, later, later), (1, "Bern", "b", "2", "Y", later, end, later), (2, "Linz", "c", "1", "Y", old, end, old),
+            (3, "Graz", "d", "1", None, old, later, old), (3, "Graz", "d", "1", "y", old, later, old), (4, None, "e", "1", "Y", old, end, old)]
+    wh.create_as("dw.t", spark.createDataFrame(rows, VERSIONED), ["currind"])
+    return wh
+
+
+def closed_files(wh):
+    return {f for f in wh.read("dw.t").where("NOT currind <=> 'Y'").inputFiles()}
+
+
+@pytest.mark.parametrize("full", [False, True])
+@pytest.mark.parametrize("stop", [None, "append", "INSERT", "DROP"])
+def test_merges_leave_files_of_closed_versions_alone_and_resume_where_they_stopped(spark, monkeypatch, full, stop):
+    wh = versioned_table(spark)
+    batch = spark.createDataFrame([] if full else [(1, "Rom"), (2, "Linz"), (5, "Wien")], SCHEMA)
+    def derive(versions):
+        return scd2(versions, batch, ["id"], context(), full=full)
+
+    expected, before = spark_rows(derive(wh.read("dw.t")).select(*wh.read("dw.t").columns)), closed_files(wh)
+    if stop:  # the run dies before that step
+        broken = Warehouse(spark, namespace=wh.namespace)
+        if stop == "append":
+            monkeypatch.setattr(broken, "append", lambda *_: 1 / 0)
+        else:
+            broken.spark = DiesAt(spark, stop)
+        with pytest.raises(ZeroDivisionError):
+            broken.merge_versions("dw.t", derive, "b")
+    assert wh.merge_versions("dw.t", derive, "b") == sum(expected.values())
+    assert spark_rows(wh.read("dw.t")) == expected
+    assert before <= closed_files(wh) and not wh.has_staged("dw.t", "b")
+
+
+class DiesAt:
+    """A session that fails at a statement starting with ``word``: the INSERT of current versions, or the DROP after it."""
+
+    inserted = False
+
+    def __init__(self, spark, word):
+        self.session, self.word = spark, word
+
+    def __getattr__(self, name):
+        return getattr(self.session, name)
+
+    def sql(self, text):
+        if text.startswith(self.word) and (self.word == "INSERT" or self.inserted):
+            raise ZeroDivisionError
+        self.inserted = text.startswith("INSERT")
+        return self.session.sql(text)
