@@ -24,7 +24,7 @@ from pyarrow import fs, ipc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 from dimweave.llm.text import encode_pieces
 from dimweave.sources.warehouse import durable
@@ -54,6 +54,9 @@ class PieceTokenizer:
         self.cuts = (before.get("type") == "ByteLevel" and before.get("use_regex", True)
                      and not before.get("add_prefix_space") and not parts.get("normalizer") and plain)
         self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        #: Which ids begin with a space; byte-level vocabularies write it as this letter.
+        self.spaced = np.zeros(max(self.tokenizer.get_vocab().values(), default=0) + 1, bool)
+        self.spaced[[i for token, i in self.tokenizer.get_vocab(with_added_tokens=False).items() if token[:1] == "Ġ"]] = True
         self.known: dict[str, bytes] = {}
         self.held = 0
 
@@ -72,13 +75,27 @@ class PieceTokenizer:
             self.known.clear()
             self.held = 0
         new = [piece for piece in pieces if piece not in self.known]
+        self.held += sum(map(len, new))
+        if self.cuts:
+            # Words after a single space are encoded as one text: each starts where an id has a space.
+            parted: tuple[list[str], list[str]] = [], []
+            for piece in new:
+                parted[piece[0] == " " and piece.count(" ") == 1 and piece[1:2].strip() != ""].append(piece)
+            new, joined = parted
+            for start in range(0, len(joined), 1000):
+                some = joined[start:start + 1000]
+                ids = np.array(self._encoded(["".join(some)])[0].ids, dtype=self.type)
+                bounds = [*(np.flatnonzero(self.spaced[ids]) * self.type.itemsize).tolist(), ids.nbytes]
+                codes = ids.tobytes()
+                self.known.update(zip(some, [codes[a:b] for a, b in zip(bounds, bounds[1:])], strict=True))
         for start in range(0, len(new), 5000):
             some = new[start:start + 5000]
-            for piece, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[piece] = np.array(found.ids, dtype=self.type).tobytes()
-                self.held += len(piece)
+            self.known.update(zip(some, [np.array(found.ids, dtype=self.type).tobytes() for found in self._encoded(some)]))
         return [self.known[piece] for piece in pieces]
 
+    def _encoded(self, texts: list[str]) -> list[Encoding]:
+        return self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, without special tokens, and the bounds of each text's ids."""
         codes, bounds = encode_pieces(texts, self._starts, self._codes)

@@ -160,6 +160,17 @@ def test_token_files_hold_every_document_in_order(spark, docs, tmp_path):
     assert token_files.read_documents(token_files.write_token_files(docs.limit(0), definition, f"file://{tmp_path}/n", 2)).count() == 0
 
 
+def test_pieces_encoded_together_have_the_ids_of_whole_texts():
+    with open(tokenizer_file("byte_bpe_50k.json")) as file:
+        definition = file.read()
+    plain, pieces, rng = Tokenizer.from_str(definition), token_files.PieceTokenizer(definition), np.random.default_rng(3)
+    signs = [" ", " ", " ", "\n", "\t", "\u3000", "\u00a0", "\x1c", "\x85", "a", "The", "'s", "12", "é", "Ġ", "확", "...", "<|endoftext|>"]
+    texts = ["".join(rng.choice(signs, rng.integers(0, 12))) for _ in range(20_000)]
+    ids, bounds = pieces.encode(pa.array(texts))
+    for text, start, end in zip(texts, bounds, bounds[1:]):
+        assert ids[start:end].tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_license_notices_exact_and_misspelled(spark):
     texts = [None, "CC-BY, all rights reserved. Cc by", "x Lisensed under the Apache Licence, Version 2.0", "accc by mit",
              "Small rights reserved", "Al rights reserved"]
