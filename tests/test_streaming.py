@@ -76,3 +76,8 @@ def test_latest_status_ignores_late_files(spark, small):
     land(raw.filter(F.col("event_ts") < cut), landing, "acct_status_feed_2")
     feed.latest_status(wh, feed.file_stream(spark, landing, "acct_status_feed"), feed.LATEST, checkpoint)
     assert spark_rows(wh.read(feed.LATEST)) == spark_rows(accounts.latest_status_per_account(spark, small))
+
+
+def test_status_stream_builds_the_dimension_of_the_batch_load(spark, small):
+    streamed = feed.stream_status_to_dimension(spark, small)
+    assert spark_rows(streamed.drop("batchid")) == spark_rows(accounts.scd2_transactional(spark, small).drop("batchid"))
