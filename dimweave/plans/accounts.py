@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from dimweave.context import CURRENT_FLAG, HISTORY_FLAG, OPEN_END, AuditColumns, timestamp_lit
 from dimweave.functions.conform import conform, parse_integer
 from dimweave.functions.fingerprint import fingerprint_of
-from dimweave.operators import reports, scd, splice_changes, versions
+from dimweave.operators import history_as_known, reports, scd, splice_changes, versions
 from dimweave.plans.ledger import ledger_formats
 from dimweave.plans.dataset import ACCOUNT_KEY, BY_FLAG, FEED_EFFECTIVE, FEED_ORDER, LEDGER_SCHEMA, context, landed, provision
 from dimweave.sources.warehouse import Warehouse, durable, split_copy
@@ -126,6 +126,15 @@ def sequence_versions(spark: SparkSession, folder: str) -> DataFrame:
     return seq.select("acct_id", "feed_id", "status", "status_reason", "event_ts", "currind", "startdate", "enddate")
 
 
+def account_status_as_known(spark: SparkSession, folder: str) -> DataFrame:
+    """Which status an account had at any time, as the feed told it up to any other time.
+
+    Answers audits: what a report of that day had to say, before later events corrected the history.
+    """
+    rows = unique_feed(spark, folder).select("feed_id", "acct_id", "status", "status_reason", "event_ts", "ingest_ts")
+    return history_as_known(rows, ACCOUNT_KEY, FEED_ORDER, FEED_EFFECTIVE, "ingest_ts").drop("event_ts", "ingest_ts")
+
+
 def _rewrite(spark: SparkSession, folder: str, derive) -> DataFrame:
     wh = provision(spark, folder, dimensions=("account_dim",), declared={})
     wh.overwrite_from_self(DIM, derive(wh.read(DIM)), "rewrite")

@@ -230,3 +230,18 @@ s AS (SELECT acct_id, month_end, max_by(status, (startdate, enddate, status)) AS
       FROM e JOIN account_dim ON startdate < next AND next <= enddate GROUP BY acct_id, month_end)
 SELECT month_end, b.acct_id, currency, postings, turnover, balance, status FROM b LEFT JOIN s USING (acct_id, month_end)
 """
+
+# Every later event of the account is tried as the next one: it is while no event between them is known.
+STATUS_AS_KNOWN = f"""
+WITH f AS (SELECT DISTINCT feed_id, acct_id, status, status_reason, event_ts, ingest_ts FROM acct_status_feed),
+o AS (SELECT *, row_number() OVER (PARTITION BY acct_id ORDER BY event_ts, feed_id) AS place FROM f),
+n AS (SELECT acct_id, place, event_ts AS valid_to, ingest_ts AS since FROM o
+      UNION ALL SELECT acct_id, max(place) + 1, {OPEN_END}, min(ingest_ts) FROM o GROUP BY acct_id),
+p AS (SELECT o.*, n.valid_to, greatest(n.since, o.ingest_ts) AS known_from,
+             coalesce(min(n.since) OVER (PARTITION BY o.feed_id ORDER BY n.place ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+                      {OPEN_END}) AS known_to
+      FROM o JOIN n ON o.acct_id = n.acct_id AND o.place < n.place)
+SELECT feed_id, acct_id, status, status_reason, event_ts AS valid_from, valid_to, min(known_from) AS known_from, max(known_to) AS known_to
+FROM p WHERE known_from < known_to AND event_ts < valid_to
+GROUP BY feed_id, acct_id, status, status_reason, event_ts, valid_to
+"""

@@ -12,6 +12,7 @@ CASES = [
     (accounts.scd2_transactional_no_effective, accounts_sql.TRANSACTIONAL_LOAD_AT_LOAD_TIME),
     (accounts.scd2_transactional_tracked_status, accounts_sql.TRANSACTIONAL_TRACKED_STATUS),
     (accounts.scd2_late_event_splice, accounts_sql.EVENTS_IN_HISTORY),
+    (accounts.account_status_as_known, accounts_sql.STATUS_AS_KNOWN),
     (accounts.sequence_versions, accounts_sql.FEED_VERSION_CHAIN),
     (accounts.latest_status_per_account, accounts_sql.LATEST_STATUS),
     (accounts.late_event_report, accounts_sql.LATE_EVENTS),
