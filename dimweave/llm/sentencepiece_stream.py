@@ -30,8 +30,8 @@ SPACE = "▁"
 #: A word after its spaces, or a line break. No piece reaches over a segment's ends, so all paths
 #: meet there, and the ids of a segment can be remembered.
 _SEGMENT = re.compile(f"{SPACE}+[^{SPACE}\\n]*|[^{SPACE}\\n]+|\\n")
-#: Characters of segments that a Python worker remembers, and the longest segment searched beside others.
-REMEMBERED, LONGEST = 3_000_000, 48
+#: Characters of segments that a Python worker remembers.
+REMEMBERED = 3_000_000
 #: Pairs of pieces that a Python worker remembers, as a power of two.
 PAIR_BITS = 22
 #: Texts that are encoded or decoded together.
@@ -81,6 +81,8 @@ class StreamingEncoder:
         self.longer.make_automaton()
         #: Judged pairs, each in the one place that its hash gives: the pair's number, then 1 if allowed.
         self.steps = np.full(1 << PAIR_BITS, -1, dtype=np.int64)
+        #: The same for one pair at a time.
+        self.allowed_step = lru_cache(maxsize=100_000)(self._stay_apart)
         #: Ids of segments met lately, and of those met before them: frequent ones are never forgotten.
         self.recent: dict[str, bytes] = {}
         self.earlier: dict[str, bytes] = {}
@@ -142,9 +144,9 @@ class StreamingEncoder:
         return True
 
     def search_all(self, segments: list[str]) -> list[bytes]:
-        """The ids of short segments, searched side by side: each round judges one boundary of all.
+        """The ids of segments that fit the window, searched side by side: each round judges one boundary of all.
 
-        A segment is hardly longer than the window, so its paths are followed back only at its end.
+        All paths meet at a segment's end, so they are followed back from there.
         """
         sizes = np.fromiter(map(len, segments), np.int64, len(segments))
         starts = np.cumsum(sizes + 1) - sizes - 1
@@ -177,14 +179,13 @@ class StreamingEncoder:
 
     def search(self, text: str) -> Iterator[bytes]:
         """The ids of ``text`` in order, each as soon as no later character can change it."""
-        sizes, most = self.sizes, 4 * self.widest
-        allowed = lru_cache(maxsize=100_000)(self._stay_apart)
+        sizes, allowed = self.sizes, self.allowed_step
         done = 0  # boundary up to which pieces are committed
         last = [UNKNOWN]  # last[k]: the piece that ends at boundary done + k, at first the one before it all
         for at, piece in self.endings.iter(text):
             end = at + 1 - done
             if end >= len(last):
-                if end > most and (meet := self._meeting(last)):
+                if end > self.widest and (meet := self._meeting(last)):
                     yield self._path(text, done, last, meet)
                     done, last, end = done + meet, last[meet:], end - meet
                 last.extend([UNKNOWN] * (end + 1 - len(last)))
@@ -211,12 +212,11 @@ class StreamingEncoder:
 
     def _meeting(self, last: list[int]) -> int:
         """The last boundary that the paths of all boundaries in the window share."""
-        live = set(range(len(last) - self.widest, len(last)))
-        while len(live) > 1:
-            at = max(live)
-            live.remove(at)
-            live.add(at - self.sizes[last[at]])
-        return live.pop()
+        live = (1 << len(last)) - (1 << len(last) - self.widest)  # one bit for each boundary
+        while live & (live - 1):
+            at = live.bit_length() - 1
+            live = live ^ 1 << at | 1 << at - self.sizes[last[at]]
+        return live.bit_length() - 1
 
     def _starts(self, data: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Where segments start: at each run of spaces, and before and after each line break."""
@@ -235,11 +235,11 @@ class StreamingEncoder:
                 new.append(segment)
             else:
                 self.recent[segment] = ids
-        short = [segment for segment in new if len(segment) <= LONGEST]
+        short = [segment for segment in new if len(segment) <= self.widest]
         if short:
             self.recent.update(zip(short, self.search_all([segment.replace(" ", SPACE) for segment in short])))
         for segment in new:
-            if len(segment) > LONGEST:
+            if len(segment) > self.widest:
                 self.recent[segment] = b"".join(self.search(segment.replace(" ", SPACE)))
         return [self.recent[segment] for segment in segments]
 
