@@ -53,11 +53,13 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for staged results, stream checkpoints and warehouse databases.
 
     It is the cluster's ``spark.checkpoint.dir``; a session without one falls back to its
-    warehouse directory, which a cluster also keeps on shared storage.
+    warehouse directory. On a cluster that must not be a local folder, which other machines do not see.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
+        if root.startswith(("file:", "/")) and not spark.conf.get("spark.master", "local").startswith("local"):
+            raise ValueError(f"{root} may be local to one machine: set spark.checkpoint.dir to a folder that all share")
     return root.rstrip("/")
 
 

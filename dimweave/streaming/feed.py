@@ -7,9 +7,9 @@ with ``availableNow`` so that a scheduled run processes what has arrived and sto
 * ``dedupe_feed`` drops redelivered copies with streaming deduplication on ``feed_id``; the
   seen ids live in the state store (use the RocksDB provider when they outgrow memory) and the
   Parquet file sink commits each micro-batch exactly once.
-* ``latest_status`` keeps a per-account "latest event" aggregate in the state store and
-  upserts the changed accounts into a table keyed by account; the merge keeps the greater
-  ``(event_ts, feed_id)``, so replaying a micro-batch changes nothing.
+* ``latest_status`` upserts each micro-batch into a table keyed by account; the merge keeps the
+  greatest ``(event_ts, feed_id)``, so replaying a micro-batch changes nothing and the table is all
+  the state there is.
 * ``feed_to_dimension`` applies each micro-batch as a transactional Type 2 load; rows dated at
   or before an account's current version are ignored, which makes a replayed batch a no-op.
 * ``append_ledger`` converts postings and appends them through the file sink, exactly once.
@@ -18,10 +18,8 @@ with ``availableNow`` so that a scheduled run processes what has arrived and sto
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dimweave.functions.conform import conform
-from dimweave.functions.compare import row_struct
 from dimweave.operators import reports
 from dimweave.plans import accounts
 from dimweave.plans.dataset import ACCOUNT_KEY, BY_FLAG, FEED_ORDER, LEDGER_SCHEMA, context, landed, provision
@@ -56,18 +54,13 @@ def dedupe_feed(stream: DataFrame, sink: str, checkpoint: str) -> None:
 
 
 def latest_status(wh: Warehouse, stream: DataFrame, table: str, checkpoint: str) -> None:
-    cols = ["acct_id", "feed_id", "status", "status_reason", "event_ts"]
-    others = cols[1:]
-    latest = (stream.groupBy("acct_id")
-              .agg(F.max_by(row_struct(others), row_struct(FEED_ORDER)).alias("__r"))
-              .select("acct_id", *[F.col("__r").getField(c).alias(c) for c in others]))
-
     def upsert(batch: DataFrame, epoch: int) -> None:
-        merged = reports.latest_per_key(wh.read(table).unionByName(batch), ACCOUNT_KEY, FEED_ORDER)
+        stored = wh.read(table)
+        merged = reports.latest_per_key(stored.unionByName(batch.select(stored.columns)), ACCOUNT_KEY, FEED_ORDER)
         wh.overwrite_from_self(table, merged, f"epoch{epoch}")
 
-    _run(latest.writeStream.outputMode("update").foreachBatch(upsert)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    _run(stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start())
 
 
 def feed_to_dimension(wh: Warehouse, stream: DataFrame, checkpoint: str) -> None:

@@ -1,5 +1,7 @@
 """Loads that stop midway and run again, several loads into one target, and rows that must not vanish."""
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from dimweave.functions.conform import parse_date, parse_integer, parse_number
 from dimweave.operators import scd2, scd2_transactional
 from dimweave.plans import loads
 from dimweave.plans.dataset import context
-from dimweave.sources.warehouse import Warehouse, fresh_namespace
+from dimweave.sources.warehouse import Warehouse, fresh_namespace, work_root
 
 SCHEMA = "id bigint, city string"
 
@@ -129,3 +131,20 @@ class DiesAt:
             raise ZeroDivisionError
         self.inserted = text.startswith("INSERT")
         return self.session.sql(text)
+
+
+@pytest.mark.parametrize("master,settings,expected", [
+    ("local[4]", {"spark.sql.warehouse.dir": "file:/home/me/warehouse"}, "file:/home/me/warehouse"),
+    ("yarn", {"spark.sql.warehouse.dir": "hdfs://names/warehouse/"}, "hdfs://names/warehouse"),
+    ("yarn", {"spark.sql.warehouse.dir": "file:/w", "spark.checkpoint.dir": "hdfs://names/work"}, "hdfs://names/work"),
+    ("yarn", {"spark.sql.warehouse.dir": "file:/home/me/warehouse"}, None),
+])
+def test_work_folder_is_shared_on_a_cluster(master, settings, expected):
+    # A stand-in for a session: the function only reads settings.
+    values = {"spark.master": master, **settings}
+    session = SimpleNamespace(conf=SimpleNamespace(get=lambda name, default=None: values.get(name, default)))
+    if expected is None:
+        with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+            work_root(session)
+    else:
+        assert work_root(session) == expected
