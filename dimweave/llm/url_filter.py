@@ -27,6 +27,9 @@ BITS = 9
 URLS = 2000
 #: The kinds of URLs that are counted.
 KINDS = ("accepted", "rejected")
+#: Runs whose weights every task holds, most frequent first. Any other run is less than one in so many
+#: of all runs, so no task of the join with the other weights gets many rows of one run.
+COMMON = 1 << 16
 #: Parts of a weight's whole number for 1.
 UNIT = float(1 << 32)
 #: Weight of the shorter contexts' estimate, in characters seen.
@@ -84,9 +87,9 @@ def _last(run: Column, size: int) -> Column:
 
 
 def _count_runs(rows: DataFrame) -> DataFrame:
-    """``(run, accepted, rejected)``: how often each run of ``rows(url, accepted)`` is in URLs of each kind.
+    """``(run, accepted, rejected, asked)``: how often each run of ``rows(url, accepted)`` is in URLs of each kind.
 
-    Runs of URLs whose ``accepted`` is NULL are listed, but not counted.
+    ``asked`` counts the URLs whose ``accepted`` is NULL.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -95,20 +98,20 @@ def _count_runs(rows: DataFrame) -> DataFrame:
                 kind = part.column(1).cast(pa.int64()).fill_null(-1).to_numpy(zero_copy_only=False)
                 owner, runs = _runs(list(utf8_values(part.column(0))))
                 found, at = np.unique(runs, return_inverse=True)
-                sums = [np.bincount(at[kind[owner] == k], minlength=len(found)) for k in (1, 0)]
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (found, *sums)], ["run", "accepted", "rejected"])
+                sums = [np.bincount(at[kind[owner] == k], minlength=len(found)) for k in (1, 0, -1)]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (found, *sums)], ["run", *KINDS, "asked"])
 
-    counted = rows.select("url", "accepted").mapInArrow(count, "run bigint, accepted bigint, rejected bigint")
+    counted = rows.select("url", "accepted").mapInArrow(count, "run bigint, accepted bigint, rejected bigint, asked bigint")
     return _summed(counted, F.col("run"))
 
 
 def _summed(counts: DataFrame, run: Column) -> DataFrame:
-    return counts.groupBy(run.alias("run")).agg(*[F.sum(kind).alias(kind) for kind in KINDS])
+    return counts.groupBy(run.alias("run")).agg(*[F.sum(c).alias(c) for c in (*KINDS, "asked")])
 
 
 @dataclass(frozen=True)
 class UrlModel:
-    """``counts(run, accepted, rejected)`` of all runs seen, and the threshold."""
+    """``counts(run, accepted, rejected, asked)`` of all runs seen, and the threshold."""
 
     counts: DataFrame
     threshold: float = 0.0
@@ -133,23 +136,28 @@ def _pair_chances(counts: DataFrame) -> DataFrame:
 
 
 def _weights(asked: DataFrame, counts: DataFrame) -> DataFrame:
-    """``(run, weight)`` for every run of ``asked`` and ``counts``: what its last byte adds to a URL's score.
+    """``(run, asked, weight)`` for every run of ``asked``: what its last byte adds to a URL's score.
 
-    Every different run is one row here, however many URLs hold it. Weights are whole numbers, so that
-    a URL's sum does not depend on the order of its rows.
+    Every different run is one row here, however many URLs hold it. Many of them share a context of two
+    bytes, but there are few such contexts, so their totals are broadcast. Weights are whole numbers, so
+    that a URL's sum does not depend on the order of its rows.
     """
     run = F.col("run")
-    rows = _summed(asked.unionByName(counts), run).withColumn("pair", _last(run, 2))
-    rows = rows.join(F.broadcast(_pair_chances(counts)), "pair")
+    context = _last(F.shiftright(run, BITS), 2)
+    totals = _summed(counts, context).select(run.alias("context"), *[F.col(kind).alias(f"{kind}_total") for kind in KINDS])
+    rows = _summed(asked.unionByName(counts), run).withColumns({"pair": _last(run, 2), "context": context})
+    rows = (rows.join(F.broadcast(_pair_chances(counts)), "pair").join(F.broadcast(totals), "context", "left")
+            .fillna(0, [f"{kind}_total" for kind in KINDS]))
     for order in range(2, ORDER + 1):
-        context = Window.partitionBy(_last(F.shiftright(run, BITS), order))
-        event = Window.partitionBy(_last(run, order + 1))
+        windows = {"seen": Window.partitionBy(_last(run, order + 1))}
+        if order > 2:
+            windows["total"] = Window.partitionBy(_last(F.shiftright(run, BITS), order))
         rows = rows.withColumns({f"{kind}_{role}": F.sum(kind).over(window) for kind in KINDS
-                                 for role, window in (("total", context), ("seen", event))})
+                                 for role, window in windows.items()})
         rows = rows.withColumns({f"{kind}_chance": (F.col(f"{kind}_seen") + SMOOTHING * F.col(f"{kind}_chance"))
                                  / (F.col(f"{kind}_total") + SMOOTHING) for kind in KINDS})
     weight = (F.log("accepted_chance") - F.log("rejected_chance")) * UNIT
-    return rows.select("run", F.round(weight).cast("long").alias("weight"))
+    return rows.where("asked > 0").select("run", "asked", F.round(weight).cast("long").alias("weight"))
 
 
 def fit(labelled: DataFrame) -> UrlModel:
@@ -184,28 +192,46 @@ def _threshold(steps: list[tuple[int, int, int]]) -> float:
     return float((best[len(best) // 2] - size - 0.5) / STEPS)
 
 
+def _common_weights(weights: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The ``COMMON`` most frequent runs in order, and their weights; a number above all runs ends them."""
+    found = weights.orderBy(F.desc("asked"), "run").limit(COMMON).toArrow()
+    runs = np.append(found.column("run").to_numpy(), np.iinfo(np.int64).max)
+    order = np.argsort(runs)
+    return runs[order], np.append(found.column("weight").to_numpy(), 0)[order]
+
+
 def score(rows: DataFrame, model: UrlModel, url: str = "url", into: str = "url_score") -> DataFrame:
     """``rows`` and the double ``into``, which replaces a column of that name; NULL and empty give 0.
 
     It is the difference of the log-likelihoods by byte, above 0 for URLs like the accepted. Each
-    different URL is scored once, by joining its runs with their weights.
+    different URL is scored once: its common runs where it is read, the others by a join with their weights.
     """
     kept = rows.drop(into)
     urls = durable(kept.select(F.col(url).alias("url")).where("url <> ''").distinct()
                    .withColumn("id", F.monotonically_increasing_id()))
+    asked = _count_runs(urls.withColumn("accepted", F.lit(None).cast("int")))
+    weights = durable(_weights(asked, model.counts))
+    common = rows.sparkSession.sparkContext.broadcast(_common_weights(weights))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, worth = common.value
         for batch in batches:
             for start in range(0, len(batch), URLS):
                 part = batch.slice(start, URLS)
                 owner, runs = _runs(list(utf8_values(part.column(0))))
-                yield pa.RecordBatch.from_arrays([part.column(1).take(pa.array(owner)), pa.array(runs)], ["id", "run"])
-
-    asked = _count_runs(urls.withColumn("accepted", F.lit(None).cast("int")))
-    sums = (urls.mapInArrow(split, "id bigint, run bigint").join(_weights(asked, model.counts), "run")
-            .groupBy("id").agg(F.sum("weight").alias("weight")))
-    scores = urls.join(sums, "id").select(F.col("url").alias("\0url"),
-                                          (F.col("weight") / UNIT / F.octet_length("url")).alias("\0score"))
+                at = np.searchsorted(known, runs)
+                other = known[at] != runs
+                sums = np.add.reduceat(np.where(other, 0, worth[at]), np.flatnonzero(np.diff(owner, prepend=-1)))
+                ends = np.cumsum(np.bincount(owner[other], minlength=len(part)))
+                others = pa.ListArray.from_arrays(pa.array([0, *ends], pa.int32()), pa.array(runs[other]))
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(sums), others], ["url", "id", "weight", "others"])
+
+    parts = durable(urls.mapInArrow(split, "url string, id bigint, weight bigint, others array<bigint>"))
+    others = (parts.select("id", F.explode("others").alias("run")).join(weights.select("run", "weight"), "run")
+              .groupBy("id").agg(F.sum("weight").alias("more")))
+    total = F.col("weight") + F.coalesce("more", F.lit(0))
+    scores = parts.join(others, "id", "left").select(F.col("url").alias("\0url"),
+                                                     (total / UNIT / F.octet_length("url")).alias("\0score"))
     return (kept.join(scores, kept[url] == scores["\0url"], "left")
             .select(kept["*"], F.coalesce(scores["\0score"], F.lit(0.0)).alias(into)))
 

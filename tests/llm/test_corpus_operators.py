@@ -250,7 +250,9 @@ def test_urls_without_a_rule_are_judged_by_what_they_look_like(spark):
     assert odd == {-1: ("", "", None), -2: ("", "", None), -3: ("a.bad.com", "/x", "bad.com/x"), -4: ("com", "", None)}
 
 
-def test_url_scores_are_those_of_exact_counts(spark):
+@pytest.mark.parametrize("common", [0, 1000, url_filter.COMMON])
+def test_url_scores_are_those_of_exact_counts(spark, monkeypatch, common):
+    monkeypatch.setattr(url_filter, "COMMON", common)
     # The URLs are made up: random letters, so that there are many different runs.
     rng = np.random.default_rng(7)
     urls = ["".join(map(chr, rng.integers(97, 123, 40))) + "é/" * (i % 2) for i in range(1500)]
