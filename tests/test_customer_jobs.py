@@ -48,3 +48,19 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, small, job, sql):
     assert_same(job(spark, small), duck(small), sql)
+
+
+@pytest.mark.parametrize("job", [customer.scd4_mini_dimension, customer.scd5_current_profile])
+def test_written_base_and_profiles_join_back_to_whole_customers(spark, small, monkeypatch, job):
+    made, provision = [], customer.provision
+    monkeypatch.setattr(customer, "provision", lambda *args, **options: made.append(provision(*args, **options)) or made[0])
+    job(spark, small)
+    base, profiles = made[0].read("dw.customer_base"), made[0].read("dw.customer_profile")
+    assert not {"segment", "credit_limit"} & set(base.columns)
+    assert profiles.select("profile_key").distinct().count() == profiles.count()
+    if job is customer.scd4_mini_dimension:
+        base = base.join(made[0].read("dw.customer_profile_map"), "cust_id")
+    else:
+        base = base.withColumnRenamed("current_profile_key", "profile_key")
+    whole = base.join(profiles, "profile_key").select(*customer_sql.BUSINESS)
+    assert_same(whole, duck(small), f"SELECT DISTINCT * FROM ({customer_sql.TYPE1_UPSERT})")
