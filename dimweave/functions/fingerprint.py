@@ -4,7 +4,7 @@ Each business column is encoded, in table order, as ``<length>:<text>``, or ``~`
 parts are joined with ``|`` and hashed with MD5 (32 lower-case hex digits of the UTF-8 bytes).
 The length prefix keeps ``('a', NULL)`` apart from ``(NULL, 'a')`` and ``('a|b', 'c')`` apart
 from ``('a', 'b|c')``. Text forms: integers as digits, decimals with their scale, dates as
-``yyyy-MM-dd``, timestamps as ``yyyy-MM-dd HH:mm:ss.SSSSSS`` in the session time zone,
+``yyyy-MM-dd``, timestamps as ``yyyy-MM-dd HH:mm:ss.SSSSSS`` in UTC whatever the session's time zone,
 floating values in Spark's shortest round-trip form, binary as hex, nested values as JSON,
 maps as their entries in key order.
 
@@ -24,6 +24,15 @@ NULL_MARK = "~"
 SEPARATOR = "|"
 
 
+def _time_text(col: Column, dtype: T.DataType) -> Column:
+    """A time with six decimals; one with a time zone is first moved to UTC."""
+    if isinstance(dtype, T.TimestampType):
+        col = F.timestamp_add("MICROSECOND", F.unix_micros(col), F.lit("1970-01-01").cast("timestamp_ntz"))
+    text = col.cast("string")
+    whole, decimals = (F.split_part(text, F.lit("."), F.lit(part)) for part in (1, 2))
+    return F.concat(whole, F.lit("."), F.rpad(decimals, 6, "0"))
+
+
 def value_text(col: Column, dtype: T.DataType) -> Column:
     """Canonical text of one value for fingerprinting."""
     if isinstance(dtype, T.StringType):
@@ -31,13 +40,13 @@ def value_text(col: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.DateType):
         return F.date_format(col, "yyyy-MM-dd")
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.date_format(col, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+        return _time_text(col, dtype)
     if isinstance(dtype, T.BinaryType):
         return F.lower(F.hex(col))
     if isinstance(dtype, T.MapType):
-        return F.to_json(ordered_entries(col))
+        return F.to_json(ordered_entries(col), {"timeZone": "UTC"})
     if isinstance(dtype, (T.ArrayType, T.StructType)):
-        return F.to_json(col)
+        return F.to_json(col, {"timeZone": "UTC"})
     return col.cast("string")
 
 

@@ -1,5 +1,6 @@
 """Golden cases for the load strategies, with small rows built here (odd rows included)."""
 
+import hashlib
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -299,6 +300,23 @@ def test_change_detection_partitions_the_batch(spark):
     assert touched.count() + untouched.count() == current.count()
 
 
+def test_fingerprint_of_times_is_the_same_in_every_time_zone(spark):
+    # 05:30 and 06:30 UTC are both 01:30 in New York on the day its summer time ends.
+    micros = [(1730611800123000,), (1730615400123000,), (253402300799000000,), (-1500000,), (None,)]
+    texts = ["2024-11-03 05:30:00.123000", "2024-11-03 06:30:00.123000", "9999-12-31 23:59:59.000000", "1969-12-31 23:59:58.500000"]
+    zone, found = spark.conf.get("spark.sql.session.timeZone"), []
+    try:
+        for name in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            times = spark.createDataFrame(micros, "m bigint").select(F.timestamp_micros("m").alias("at"))
+            nested = times.select(F.array("at").alias("all"), F.create_map(F.lit("at"), "at").alias("named"))
+            found.append([[r[0] for r in df.select(fingerprint_of(df.schema.fields)).collect()] for df in (times, nested)])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert found[0] == found[1] == found[2]
+    assert found[0][0] == [hashlib.md5(text.encode()).hexdigest() for text in [*(f"26:{t}" for t in texts), "~"]]
+
+
 def test_type3_applied_twice_equals_once(spark):
     target = spark.createDataFrame([(1, "A", None), (2, "B", None)], "id int, seg string, prev_seg string")
     batch = spark.createDataFrame([(1, "a"), (3, "C")], "id int, seg string")
