@@ -100,3 +100,29 @@ def test_steps_resume_from_the_last_logged_snapshot(spark, small):
     assert wh.loaded_batches(accounts.DIM) == {"s3"}
     assert not spark.catalog.tableExists(wh.step_name(accounts.DIM, "s1"))
     assert not spark.catalog.tableExists(wh.step_name(accounts.DIM, "s3"))
+
+
+def test_days_write_only_versions_of_changed_accounts_and_resume(spark, small, monkeypatch):
+    rows = day_feed(spark, small, 4)
+    # Accounts without a number, made up for the test, are one account.
+    rows = rows.unionByName(rows.orderBy("feed_id").limit(3).withColumn("acct_id", F.lit(None).cast("bigint")).withColumn("feed_id", -F.col("feed_id")))
+    expected = spark_rows(looped_days(accounts.dimension(spark, small), rows))
+    wh = provision(spark, small, dimensions=("account_dim",), declared={})
+    wh.create_as("stage.test_feed", rows)
+    log, written = wh.record_load, []
+
+    def stopping(name, batch_id, *args, **options):
+        log(name, batch_id, *args, **options)
+        state = spark.table(wh.step_name(accounts.DIM, "changes"))
+        written.append(state.count())
+        if len(written) == 3:
+            raise RuntimeError("the run dies")
+
+    monkeypatch.setattr(wh, "record_load", stopping)
+    with pytest.raises(RuntimeError, match="dies"):
+        accounts.replay_by_day(wh, "stage.test_feed", "ingest_ts")
+    assert written[-1] <= accounts.dimension(spark, small).count() + 2 * rows.count()
+    assert wh.loaded_batches(accounts.DIM) == set()
+    monkeypatch.setattr(wh, "record_load", log)
+    assert spark_rows(accounts.replay_by_day(wh, "stage.test_feed", "ingest_ts")) == expected
+    assert not spark.catalog.tableExists(wh.step_name(accounts.DIM, "changes"))
