@@ -516,3 +516,11 @@ def test_transactional_load_compares_maps_by_their_entries(spark):
     out = scd.scd2_transactional(target, batch, ["id"], ["n"], CTX, effective="ts")
     got = sorted((r["id"], r["m"], r["currind"]) for r in out.collect() if r["id"] == 1 and r["currind"] == "Y")
     assert got == [(1, {"a": "1"}, "Y")] and out.count() == 3 and out.schema["m"].dataType == schema["m"].dataType
+
+
+def test_no_range_of_a_key_holds_more_rows_than_a_task_can_order_in_memory(spark):
+    batch = spark.range(600_000).select(F.lit(1).alias("id"), F.col("id").alias("seq"))
+    found = skew.find_hot_keys(batch, ["id"], ["seq"], partitions=8)
+    assert found is not None
+    sizes = skew.in_ranges(batch, found, F.col("seq")).groupBy(skew.BUCKET).count().agg(F.max("count")).first()[0]
+    assert sizes < skew.MIN_HOT_ROWS
