@@ -46,10 +46,12 @@ def splice_changes(target: DataFrame, changes: DataFrame, keys: list[str], order
     carried = changes.withColumns({AT: _c(dated).cast(T.TimestampType()), ORDER: row_struct(order_cols or [dated])})
     incoming = conform(carried, business_schema(target, a), formats, ctx.window_start, keep=[AT, ORDER])
     undated = F.raise_error(F.lit(f"{dated} is NULL in a change")).cast("boolean")
-    incoming = with_entries(incoming.where(F.when(F.col(AT).isNull(), undated).otherwise(True)), maps).distinct()
+    # Keys are measured before repeats go, which takes no shuffle of whole changes.
+    raw = incoming.where(F.when(F.col(AT).isNull(), undated).otherwise(True))
+    incoming = with_entries(raw, maps).distinct()
 
-    profile = skew.key_profile(incoming, keys)
-    touched = skew.measured_keys(incoming, keys, profile=profile)
+    profile = skew.key_profile(raw, keys)
+    touched = skew.measured_keys(raw, keys, profile=profile)
     untouched, versions = None, target
     if touched is not None:
         untouched = skew.attach(target, touched, keys, [], "left_anti")
@@ -61,7 +63,7 @@ def splice_changes(target: DataFrame, changes: DataFrame, keys: list[str], order
     timeline = versions.withColumns({AT: _c(a.start), IS_CHANGE: F.lit(False)}).unionByName(
         incoming.withColumn(IS_CHANGE, F.lit(True)), allowMissingColumns=True)
     order = [AT, IS_CHANGE, a.end, ORDER, *[n for n in names if n not in keys], a.fingerprint, a.batch, a.flag, a.updated]
-    hot = skew.find_hot_keys(incoming, keys, [AT], min_rows=hot_key_rows, profile=profile) if split_hot_keys else None
+    hot = skew.find_hot_keys(raw, keys, [AT], min_rows=hot_key_rows, profile=profile) if split_hot_keys else None
     in_order = Window.partitionBy(*[_c(k) for k in keys], F.col(skew.BUCKET)).orderBy(*[_c(c) for c in order])
     seen = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # A frame that reaches back in reverse order is cheaper than one that reaches ahead.
@@ -69,32 +71,39 @@ def splice_changes(target: DataFrame, changes: DataFrame, keys: list[str], order
     ahead = in_reverse.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     is_change, row = F.col(IS_CHANGE), row_struct(names)
 
-    # Rows of one time share a range, so a range holds all that the first step looks at.
-    dealt = skew.in_ranges(timeline, hot, F.col(AT))
-    started = F.last(F.when(~is_change, F.col(AT)), ignorenulls=True).over(seen)
-    new = dealt.withColumn("__started", started).where(~is_change | ~F.col(AT).eqNullSafe(F.col("__started"))).drop("__started")
-
-    beside = skew.with_borrowed(new, hot, order).withColumn("__repeats", row.eqNullSafe(F.lag(row).over(in_order)))
-    kept = beside.where(~F.col(skew.BORROWED) & ~(is_change & F.col("__repeats"))).drop("__repeats", skew.BORROWED)
-
-    # Repeated versions stand side by side; all take what follows the last of them.
-    whole = row_struct([*names, *a.names(), IS_CHANGE])
-    ends_group = ~whole.eqNullSafe(F.lag(whole).over(in_reverse))
-    follower = F.struct(F.lag(AT).over(in_reverse).alias("at"), F.lag(IS_CHANGE).over(in_reverse).alias("is_change"))
-    closed = (skew.with_borrowed(kept, hot, order)
-              .withColumn("__follower", F.when(is_change | ends_group, follower))
-              .withColumn("__next", F.last("__follower", ignorenulls=True).over(ahead)).where(~F.col(skew.BORROWED)))
-    next_at = F.col("__next.at")
-    moved = ~is_change & F.coalesce(F.col("__next.is_change"), F.lit(False))
-    flag = F.when(is_change & next_at.isNull(), F.lit(CURRENT_FLAG)).when(is_change | moved, F.lit(HISTORY_FLAG))
-    audit = {
-        a.fingerprint: F.when(is_change, fingerprint_of(biz.fields)).otherwise(_c(a.fingerprint)),
-        a.batch: F.when(is_change, F.lit(ctx.batch_id)).otherwise(_c(a.batch)),
-        a.flag: flag.otherwise(_c(a.flag)),
-        a.start: F.col(AT),
-        a.end: F.when(is_change, F.coalesce(next_at, ctx.open_end_lit())).when(moved, F.least(_c(a.end), next_at)).otherwise(_c(a.end)),
-        a.updated: F.when(is_change | moved, ctx.as_of_lit()).otherwise(_c(a.updated)),
-    }
-    out = closed.select(*[_c(n) for n in names], *[value.alias(n) for n, value in audit.items()])
+    def spliced(part: DataFrame, ranges: skew.HotKeys | None) -> DataFrame:
+        # Rows of one time share a range, so a range holds all that the first step looks at.
+        dealt = skew.in_ranges(part, ranges, F.col(AT))
+        started = F.last(F.when(~is_change, F.col(AT)), ignorenulls=True).over(seen)
+        new = dealt.withColumn("__started", started).where(~is_change | ~F.col(AT).eqNullSafe(F.col("__started"))).drop("__started")
+
+        beside = skew.with_borrowed(new, ranges, order).withColumn("__repeats", row.eqNullSafe(F.lag(row).over(in_order)))
+        kept = beside.where(~F.col(skew.BORROWED) & ~(is_change & F.col("__repeats"))).drop("__repeats", skew.BORROWED)
+
+        # Repeated versions stand side by side; all take what follows the last of them.
+        whole = row_struct([*names, *a.names(), IS_CHANGE])
+        ends_group = ~whole.eqNullSafe(F.lag(whole).over(in_reverse))
+        follower = F.struct(F.lag(AT).over(in_reverse).alias("at"), F.lag(IS_CHANGE).over(in_reverse).alias("is_change"))
+        closed = (skew.with_borrowed(kept, ranges, order)
+                  .withColumn("__follower", F.when(is_change | ends_group, follower))
+                  .withColumn("__next", F.last("__follower", ignorenulls=True).over(ahead)).where(~F.col(skew.BORROWED)))
+        next_at = F.col("__next.at")
+        moved = ~is_change & F.coalesce(F.col("__next.is_change"), F.lit(False))
+        flag = F.when(is_change & next_at.isNull(), F.lit(CURRENT_FLAG)).when(is_change | moved, F.lit(HISTORY_FLAG))
+        audit = {
+            a.fingerprint: F.when(is_change, fingerprint_of(biz.fields)).otherwise(_c(a.fingerprint)),
+            a.batch: F.when(is_change, F.lit(ctx.batch_id)).otherwise(_c(a.batch)),
+            a.flag: flag.otherwise(_c(a.flag)),
+            a.start: F.col(AT),
+            a.end: F.when(is_change, F.coalesce(next_at, ctx.open_end_lit())).when(moved, F.least(_c(a.end), next_at)).otherwise(_c(a.end)),
+            a.updated: F.when(is_change | moved, ctx.as_of_lit()).otherwise(_c(a.updated)),
+        }
+        return closed.select(*[_c(n) for n in names], *[value.alias(n) for n, value in audit.items()])
+
+    if hot is None:
+        out = spliced(timeline, None)
+    else:  # apart, so that the steps on rows of other keys share one shuffle
+        cold, warm = (skew.attach(timeline, hot.bounds, keys, [], how) for how in ("left_anti", "left_semi"))
+        out = spliced(cold, None).unionByName(spliced(warm, hot))
     out = with_maps(out, maps).select(*[_c(c) for c in target.columns])
     return out if untouched is None else untouched.unionByName(out)
