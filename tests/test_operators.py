@@ -524,3 +524,23 @@ def test_no_range_of_a_key_holds_more_rows_than_a_task_can_order_in_memory(spark
     assert found is not None
     sizes = skew.in_ranges(batch, found, F.col("seq")).groupBy(skew.BUCKET).count().agg(F.max("count")).first()[0]
     assert sizes < skew.MIN_HOT_ROWS
+
+
+def test_tasks_of_a_transactional_load_do_not_grow_with_the_batch(spark, monkeypatch):
+    for module in (scd, skew):
+        monkeypatch.setattr(module, "ROWS_PER_TASK", 200)
+    batch = spark.range(8_000).select((F.col("id") % 2_000).cast("int").alias("id"), F.col("id").cast("string").alias("state"),
+                                      F.col("id").alias("seq"), F.timestamp_seconds(F.lit(1_707_523_200) + F.col("id")).alias("ts"))
+    loaded = scd.scd2_transactional(accounts(spark), batch, ["id"], ["seq"], CTX, effective="ts")
+    assert loaded.count() == 8_003
+    assert loaded.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 600
+
+
+@pytest.mark.parametrize("options", [{}, {"split_hot_keys": False}, {"hot_key_rows": 2}])
+def test_copies_of_a_change_count_once_unless_their_times_differ(spark, options):
+    change = (1, "B", 1, datetime(2024, 2, 10))
+    load = lambda changes: scd.scd2_transactional(
+        accounts(spark), spark.createDataFrame(changes, "id int, state string, seq int, ts timestamp"), ["id"], ["seq"], CTX, effective="ts", **options)
+    assert rows(load([change] * 5), TX_COLS) == rows(load([change]), TX_COLS)
+    with pytest.raises(PySparkException, match="share key and order"):
+        load([change, change, (1, "B", 1, datetime(2024, 2, 11))]).collect()
