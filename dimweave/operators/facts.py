@@ -98,10 +98,11 @@ def point_facts(facts: DataFrame, dimension: DataFrame, ids: list[str], keys: li
     """
     a = audit or AuditColumns()
     keys, ids = resolve(facts, keys), resolve(facts, ids)
+    # Dealt by member once, for the copies here and for the order by time that follows.
     versions = dimension.select(
         *[_c(c).alias(k) for c, k in zip(resolve(dimension, keys), keys)], _c(key), INFERRED,
         F.when(F.col(INFERRED), timestamp_lit(NEVER)).otherwise(_c(a.start)).alias(a.start),
-        F.when(F.col(INFERRED), timestamp_lit(FOREVER)).otherwise(_c(a.end)).alias(a.end)).distinct()
+        F.when(F.col(INFERRED), timestamp_lit(FOREVER)).otherwise(_c(a.end)).alias(a.end)).repartition(*[_c(k) for k in keys]).distinct()
     dated = facts.withColumn("__time", F.coalesce(_c(at).cast("timestamp"), timestamp_lit(NEVER)))
     found = as_of_join(dated, versions, keys, "__time", [key, INFERRED, a.start, a.end], a, **options)
     others = [c for c in facts.columns if c not in ids]

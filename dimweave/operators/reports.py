@@ -18,6 +18,7 @@ from dimweave.context import AuditColumns, timestamp_lit
 from dimweave.functions.compare import resolve, row_struct
 from dimweave.operators import skew
 from dimweave.operators.versions import business_names, is_current
+from dimweave.sources.warehouse import stored
 
 
 def _c(name: str) -> Column:
@@ -245,13 +246,16 @@ def as_of_join(facts: DataFrame, versions: DataFrame, keys: list[str], at: str,
         w = (Window.partitionBy(*[_c(k) for k in keys + extra_partition])
              .orderBy(F.col("__t").asc_nulls_first(), "__side", *in_version_order)
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        return both.withColumn("__m", F.last("__v", ignorenulls=True).over(w)).filter(F.col("__side") == 1)
+        # Facts, and the versions that overlap their successor: only these can matter to facts of later versions.
+        overlapping = F.col("__t").isNotNull() & F.col("__v.__overlaps")
+        return both.withColumn("__m", F.last("__v", ignorenulls=True).over(w)).filter((F.col("__side") == 1) | overlapping)
 
     hot = None
     if split_hot_keys:
         hot = skew.find_hot_keys(facts.withColumn(at, _c(at).cast(T.TimestampType())), keys, [at], min_rows=hot_key_rows or skew.MIN_HOT_ROWS)
     if hot is None:
-        seen = matched(ver.unionByName(fac), [])
+        # Versions are dealt by key already. Facts dealt alike can join them without another shuffle.
+        seen = matched(ver.unionByName(fac.repartition(*[_c(k) for k in keys])), [])
     else:
         cold_f, hot_f = skew.split_rows(fac, hot)
         cold_v, hot_v = skew.split_rows(ver, hot)
@@ -272,7 +276,10 @@ def as_of_join(facts: DataFrame, versions: DataFrame, keys: list[str], at: str,
             F.col("__carry").alias("__v"), F.lit(None).cast(T.TimestampType()).alias("__t"),
             F.lit(0).alias("__side"), skew.BUCKET)
         hot_seen = matched(hot_v.unionByName(seeds).unionByName(hot_f), [skew.BUCKET]).drop(skew.BUCKET)
-        seen = matched(cold_v.unionByName(cold_f), []).unionByName(hot_seen)
+        seen = matched(cold_v.unionByName(cold_f.repartition(*[_c(k) for k in keys])), []).unionByName(hot_seen)
+    # Stored, so that facts and versions are ordered once, not again for the overlaps.
+    matches = stored(seen.select(*[_c(c) for c in fact_cols], "__t", "__side", F.when(F.col("__side") == 1, F.col("__m")).otherwise(F.col("__v")).alias("__m")))
+    seen = matches.filter(F.col("__side") == 1)
 
     t = F.col("__t")
     valid = t.isNotNull() & (t < F.col("__m.__end")) & (F.col("__m.__start") <= t)
@@ -286,9 +293,9 @@ def as_of_join(facts: DataFrame, versions: DataFrame, keys: list[str], at: str,
             .agg(F.count(F.lit(1)).alias("__copies")))
     from_window = zone.filter(valid & ~F.col("__m.__overlaps")).select(
         *[_c(c) for c in fact_cols], "__copies", *[F.col("__m").getField(c).alias(c) for c in take])
-    overlapping = marked.filter("__overlaps").select(
-        *[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)],
-        *[F.col(c).alias(f"__take_{c}") for c in take], "__start", "__end")
+    overlapping = matches.filter(F.col("__side") == 0).select(
+        *[_c(k).alias(f"__k{i}") for i, k in enumerate(keys)],
+        *[F.col("__m").getField(c).alias(f"__take_{c}") for c in take], "__m.__start", "__m.__end")
     cond = F.col("__t").isNotNull() & (F.col("__start") <= F.col("__t")) & (F.col("__t") < F.col("__end"))
     for i, k in enumerate(keys):
         cond = cond & _c(k).eqNullSafe(F.col(f"__k{i}"))

@@ -48,7 +48,7 @@ def splice_changes(target: DataFrame, changes: DataFrame, keys: list[str], order
     undated = F.raise_error(F.lit(f"{dated} is NULL in a change")).cast("boolean")
     # Keys are measured before repeats go, which takes no shuffle of whole changes.
     raw = incoming.where(F.when(F.col(AT).isNull(), undated).otherwise(True))
-    incoming = with_entries(raw, maps).distinct()
+    incoming = with_entries(raw, maps)
 
     profile = skew.key_profile(raw, keys)
     touched = skew.measured_keys(raw, keys, profile=profile)
@@ -59,9 +59,11 @@ def splice_changes(target: DataFrame, changes: DataFrame, keys: list[str], order
     versions = with_entries(versions, maps)
     biz = business_schema(versions, a)
 
-    # Versions come before changes of the same time, so that those already loaded see them.
-    timeline = versions.withColumns({AT: _c(a.start), IS_CHANGE: F.lit(False)}).unionByName(
-        incoming.withColumn(IS_CHANGE, F.lit(True)), allowMissingColumns=True)
+    def timeline(versions: DataFrame, changes: DataFrame) -> DataFrame:
+        # Versions come before changes of the same time, so that those already loaded see them.
+        return versions.withColumns({AT: _c(a.start), IS_CHANGE: F.lit(False)}).unionByName(
+            changes.withColumn(IS_CHANGE, F.lit(True)), allowMissingColumns=True)
+
     order = [AT, IS_CHANGE, a.end, ORDER, *[n for n in names if n not in keys], a.fingerprint, a.batch, a.flag, a.updated]
     hot = skew.find_hot_keys(raw, keys, [AT], min_rows=hot_key_rows, profile=profile) if split_hot_keys else None
     in_order = Window.partitionBy(*[_c(k) for k in keys], F.col(skew.BUCKET)).orderBy(*[_c(c) for c in order])
@@ -100,10 +102,15 @@ def splice_changes(target: DataFrame, changes: DataFrame, keys: list[str], order
         }
         return closed.select(*[_c(n) for n in names], *[value.alias(n) for n, value in audit.items()])
 
-    if hot is None:
-        out = spliced(timeline, None)
+    # Copies of a change stand side by side, where all but the first are dropped as repeats. Only hot keys can have
+    # very many; theirs are combined before they are shuffled.
+    if not split_hot_keys:
+        out = spliced(timeline(versions, incoming.distinct()), None)
+    elif hot is None:
+        out = spliced(timeline(versions, incoming), None)
     else:  # apart, so that the steps on rows of other keys share one shuffle
-        cold, warm = (skew.attach(timeline, hot.bounds, keys, [], how) for how in ("left_anti", "left_semi"))
-        out = spliced(cold, None).unionByName(spliced(warm, hot))
+        (cold, cold_in), (warm, warm_in) = ([skew.attach(part, hot.bounds, keys, [], how) for part in (versions, incoming)]
+                                            for how in ("left_anti", "left_semi"))
+        out = spliced(timeline(cold, cold_in), None).unionByName(spliced(timeline(warm, warm_in.distinct()), hot))
     out = with_maps(out, maps).select(*[_c(c) for c in target.columns])
     return out if untouched is None else untouched.unionByName(out)

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import types as T
 
 from dimweave.context import OPEN_END, LoadContext, utc
-from dimweave.operators import scd, versions
+from dimweave.operators import reports, scd, versions
 from dimweave.plans import accounts, customer
 
 CTX = LoadContext(utc(2024, 4, 1), "100")
@@ -47,6 +47,12 @@ def test_transactional_plan(spark, small):
     assert exchanges(plan) == 2
 
 
+def test_as_of_join_orders_facts_and_versions_once(spark, small):
+    postings = accounts.postings(spark, small).select("posting_id", "acct_id", "posted_at")
+    found = reports.as_of_join(postings, accounts.dimension(spark, small), ["acct_id"], "posted_at", ["status"])
+    assert "Window" not in plan_text(found)
+
+
 def test_scans_prune_and_push_down(spark, small):
     df = customer.filter_current(spark, small).select("cust_id", "segment")
     plan = df._jdf.queryExecution().executedPlan().toString()
